@@ -1,0 +1,23 @@
+"""Telling new rows from redelivered ones."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_arrivals(stream: DataFrame, time_column: str | None = None, max_lateness: str | None = None) -> DataFrame:
+    """Each distinct row once, in the batch that first brings it. For queries in update mode.
+
+    `dropDuplicates` would shuffle every copy of a row to one task. This is an aggregation, so copies
+    are combined where they are read. A row is new while the only batch that it was seen in is this one.
+
+    By default no row is too late, and the state keeps them all. With `max_lateness`, such as "7 days",
+    rows that far behind the newest `time_column` leave the state, and any that still come are dropped.
+    """
+    keyed = stream
+    if max_lateness:
+        keyed = stream.withColumn("_event_time", F.col(time_column).cast("timestamp"))
+        keyed = keyed.withWatermark("_event_time", max_lateness)
+    # In a stream this is the time of the batch, which stays the same when the batch is replayed.
+    copies = keyed.withColumn("_batch", F.current_timestamp()).groupBy(*keyed.columns)
+    seen = copies.agg((F.min("_batch") == F.max("_batch")).alias("_is_new"))
+    return seen.where("_is_new").select(*stream.columns)
