@@ -1,20 +1,23 @@
 """Parent-pointer trees of any depth, with unknown parents and loops.
 
-All operators jump pointers: each pass composes the links found so far with themselves, so the number
-of passes grows with the logarithm of the depth. They take `links`, one row per `node` with its `parent`.
+All operators jump pointers. Each node's row describes a number of levels, `covered`, and points to
+the `next` ancestor beyond them. A pass follows those pointers a few times and multiplies what is
+covered, so the number of passes grows with the logarithm of the depth. They take `links`, one row per
+`node` with its `parent`.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import or_zero
-from lakeferry.operators.joins import lacking_match, lookup
-from lakeferry.workspace import concurrently, materialize
+from lakeferry.operators.joins import lookup
+from lakeferry.workspace import materialize
 
-# Each pass multiplies the length of chain covered by this. More means fewer checkpoints, more joins.
-GROWTH_PER_PASS = 5
+# More hops per pass mean fewer checkpoints, and more joins between them.
+HOPS_PER_PASS = 5
+_HOPS = [f"hop{number}" for number in range(HOPS_PER_PASS)]
 
 
 def find_tops(links: DataFrame) -> DataFrame:
@@ -23,100 +26,101 @@ def find_tops(links: DataFrame) -> DataFrame:
     Returns `node`, `top` (a struct of the whole row of the last node reached) and `depth` (the steps
     to it). Both are null for nodes in or below a loop.
     """
-    climbing = links.select(
-        "node", F.struct(*links.columns).alias("top"), F.lit(0).alias("depth"), F.col("parent").alias("next")
-    )
+    climbing = links.select("node", F.struct("*").alias("top"), F.lit(0).alias("depth"), F.col("parent").alias("next"))
     arrived, covered = climbing.limit(0), 1
     while True:
-        known = arrived.unionByName(climbing).select("node", F.struct("top", "depth", "next").alias("above"))
-        for _ in range(GROWTH_PER_PASS - 1):
-            climbing = lookup(climbing, known, {"next": "node"}).select(
+        moved = materialize(
+            _walk(climbing, arrived.union(climbing)).select(
                 "node",
-                F.coalesce("above.top", "top").alias("top"),
-                (F.col("depth") + or_zero(F.col("above.depth") + 1)).alias("depth"),
-                "above.next",
+                F.coalesce(*reversed(_along("top"))).alias("top"),
+                (sum(or_zero(depth + 1) for depth in _along("depth")) - 1).alias("depth"),
+                "next",
             )
-        moved, covered = materialize(climbing), covered * GROWTH_PER_PASS
-        finished = moved.where(F.col("next").isNull())
-        arrived, climbing = arrived.unionByName(finished), moved.where(F.col("next").isNotNull())
+        )
+        covered *= HOPS_PER_PASS
+        finished, climbing = moved.where(F.isnull("next")), moved.where(F.isnotnull("next"))
+        arrived = arrived.union(finished)
         # Depths have no gaps: if no chain ended this far out, those still climbing never will.
         if finished.where(F.col("depth") == covered - 2).isEmpty():
             return arrived.drop("next").unionByName(climbing.select("node"), allowMissingColumns=True)
 
 
 def descendants(links: DataFrame, roots: DataFrame) -> DataFrame:
-    """The distinct pairs of a `root` from `roots` and a `node` at or below it.
+    """The distinct pairs of a known `root` from `roots` and a `node` at or below it.
 
-    The work follows the size of the answer; the ancestors of other nodes are never listed.
+    Only pairs of the answer are ever kept; the ancestors of other nodes aren't listed.
     """
-    starts = lookup(roots.select("root").distinct(), links.select("node"), {"root": "node"}, "left_semi")
-    pairs = starts.select("root", F.col("root").alias("node"))
-    jumps = links.select(F.col("node").alias("lower"), F.col("parent").alias("upper")).dropna()
+    pairs = roots.select("root", F.col("root").alias("node"), F.lit(0).alias("depth")).distinct()
+    jumps, covered = links.select("node", F.col("parent").alias("next")), 1
     while True:
-        below = lookup(jumps, pairs, {"upper": "node"}, "inner").select("root", F.col("lower").alias("node"))
-        onward = jumps.select("lower", F.col("upper").alias("beyond"))
-        doubled = lookup(jumps, onward, {"upper": "lower"}, "inner").select(
-            "lower", F.col("beyond").alias("upper")
-        )
-        found, jumps = concurrently(
-            links.sparkSession, materialize, [lacking_match(below, pairs, ["root", "node"]), doubled]
-        )
-        if found.isEmpty():
-            return pairs
-        pairs = pairs.unionByName(found)
+        walks = _walk(jumps, jumps)
+        below = lookup(_stops(walks, covered), pairs, {"stop": "node"}, "inner")
+        depth = F.min(F.col("depth") + F.col("distance")).alias("depth")
+        pairs = materialize(below.groupBy("root", "node").agg(depth))
+        covered *= HOPS_PER_PASS
+        if pairs.where(F.col("depth") == covered - 1).isEmpty():
+            return pairs.drop("depth")
+        jumps = materialize(walks.select("node", "next"))
 
 
 def subtree_totals(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Per `node`, the totals of the non-null `measures` of `links` over itself and all nodes below it.
 
     Partial totals are handed up along the jumps, so a pass moves a few rows per node and not one per
-    ancestor. Every node of a loop lies above all of the loop and whatever hangs from it, once.
+    ancestor. That would count rows in a loop again and again. So each loop is named by the `least` id
+    in it, and its nodes all get the total of whatever leads into it.
     """
+    sums = [F.sum(name).cast(links.schema[name].dataType).alias(name) for name in measures]
     state = links.select(
         "node", F.col("parent").alias("next"), F.col("node").alias("least"), F.lit(0).alias("height"), *measures
     )
     covered = 1
     while True:
-        state, covered = materialize(_hand_up(state, measures, covered)), covered * GROWTH_PER_PASS
-        # Heights have no gaps: if none falls just short of the reach, the full ones are in loops.
+        state = materialize(_hand_up(state, covered, measures, sums))
+        covered *= HOPS_PER_PASS
+        # Heights have no gaps: if none falls just short of what is covered, the full ones are in loops.
         in_loop = F.col("height") == covered - 1
-        if state.where((F.col("height") == covered - 2) | (in_loop & F.col("relabelled"))).isEmpty():
+        if state.where((F.col("height") == covered - 2) | (in_loop & F.col("renamed"))).isEmpty():
             break
     loops = state.where(in_loop).select("node", F.col("least").alias("loop"))
-    own = links.select("node", *measures).join(state.select("node", "next"), "node")
-    loop_totals = (
-        lookup(own, loops, {"next": "node"}, "inner").groupBy("loop").agg(*_sums(links, measures))
-    )
+    leading_in = lookup(state.select("node", "next"), loops, {"next": "node"}, "inner")
+    loop_totals = links.join(leading_in, "node").groupBy("loop").agg(*sums)
     trees = state.where(~in_loop).select("node", *measures)
     return trees.unionByName(lookup(loops, loop_totals, ["loop"]).drop("loop"))
 
 
-def _hand_up(state: DataFrame, measures: Sequence[str], covered: int) -> DataFrame:
-    """One pass of `subtree_totals`.
+def _hand_up(state: DataFrame, covered: int, measures: Sequence[str], sums: Sequence[Column]) -> DataFrame:
+    """One pass of `subtree_totals`: totals and `height` come from below a node, `least` from above it."""
+    least = F.least(*_along("least"))
+    own = F.struct("next", least.alias("least"), (least != F.col("hop0.least")).alias("renamed"))
+    handed = _stops(_walk(state, state.select("node", "next", "least")), covered).select(
+        F.col("stop").alias("node"),
+        F.when(F.col("distance") == 0, own).alias("own"),
+        (F.col("hop0.height") + F.col("distance")).alias("height"),
+        *(f"hop0.{name}" for name in measures),
+    )
+    gathered = handed.groupBy("node").agg(F.max("own").alias("own"), F.max("height").alias("height"), *sums)
+    return gathered.select("node", "own.*", "height", *measures)
 
-    A node's row describes `covered` levels: the totals and `height` of those below it, the `least`
-    id of those above it, which ends up naming its loop, and the `next` ancestor beyond them.
+
+def _walk(rows: DataFrame, known: DataFrame) -> DataFrame:
+    """Follow each row's `next` pointer through `known`.
+
+    Gives its `node`, the row itself and those reached as the structs `_HOPS`, which are null from where
+    the chain ends, and the `next` pointer of the last.
     """
-    known = state.select("node", F.struct("next", "least").alias("above"))
-    walks = state.withColumns({"stops": F.array("node"), "label": F.col("least")})
-    for _ in range(GROWTH_PER_PASS - 1):
-        reached = F.when(F.col("above").isNotNull(), F.col("next"))
-        step = {
-            "stops": F.array_append("stops", reached),
-            "least": F.least("least", "above.least"),
-            "next": F.col("above.next"),
-        }
-        walks = lookup(walks, known, {"next": "node"}).withColumns(step).drop("above")
-    handed = walks.select("*", F.posexplode("stops").alias("hop", "stop")).dropna(subset=["stop"])
-    is_own = F.col("hop") == 0
-    return handed.groupBy(F.col("stop").alias("node")).agg(
-        F.max(F.when(is_own, F.col("next"))).alias("next"),
-        F.max(F.when(is_own, F.col("least"))).alias("least"),
-        F.bool_or(is_own & (F.col("least") != F.col("label"))).alias("relabelled"),
-        F.max(F.col("height") + F.col("hop").cast("bigint") * covered).alias("height"),
-        *_sums(state, measures),
-    )
+    walks = rows.select("node", "next", F.struct("*").alias("hop0"))
+    for hop in _HOPS[1:]:
+        reached = known.select("node", F.struct("*").alias(hop))
+        walks = lookup(walks, reached, {"next": "node"}).withColumn("next", F.col(hop)["next"])
+    return walks
+
+
+def _along(field: str) -> list[Column]:
+    return [F.col(hop)[field] for hop in _HOPS]
 
 
-def _sums(rows: DataFrame, measures: Sequence[str]) -> list:
-    return [F.sum(name).cast(rows.schema[name].dataType).alias(name) for name in measures]
+def _stops(walks: DataFrame, covered: int) -> DataFrame:
+    """Each walk once per node that it visits: the `stop`, at a `distance` in levels."""
+    visits = walks.select("*", F.posexplode(F.array(*_along("node"))).alias("hops", "stop"))
+    return visits.where(F.isnotnull("stop")).withColumn("distance", F.col("hops").cast("bigint") * covered)

@@ -9,7 +9,7 @@ hinted, so a side is broadcast only if Spark finds it small enough.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Keys = Sequence[str] | Mapping[str, str]
@@ -51,6 +51,6 @@ def _distinct_keys(table: DataFrame, on: Keys) -> DataFrame:
     return table.select(*_pairs(on).values()).distinct()
 
 
-def _typed_like(rows: DataFrame, pairs: Mapping[str, str], hidden: Mapping[str, str]) -> list:
+def _typed_like(rows: DataFrame, pairs: Mapping[str, str], hidden: Mapping[str, str]) -> list[Column]:
     """The table's keys in the types of the rows' keys, since equal numbers of two types hash apart."""
     return [F.col(hidden[other]).try_cast(rows.schema[own].dataType) for own, other in pairs.items()]

@@ -46,8 +46,7 @@ def upsert(target: DataFrame, staged: DataFrame, keys: Sequence[str], order: Seq
     """Update or insert the last staged row in `order` of every key without nulls."""
     winners = latest_per_key(staged.dropna(subset=list(keys)), keys, order)
     winners = winners.select(*(name for name in staged.columns if name in target.columns))
-    updated = apply_updates(target, winners, keys).drop("updated")
-    return updated.unionByName(lacking_match(winners, target, keys), allowMissingColumns=True)
+    return insert_new(apply_updates(target, winners, keys).drop("updated"), winners, keys)
 
 
 def differences(

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import or_zero
-from lakeferry.workspace import materialize
+from lakeferry.workspace import materialize, report_frame
 
 
 def in_sequence(
@@ -47,11 +47,17 @@ def in_sequence(
     return joined.withColumns(mended).select(*rows.columns, *mended)
 
 
-def with_fresh_ids(rows: DataFrame, existing: DataFrame, id_column: str, order: Sequence[str]) -> DataFrame:
-    """Give new rows consecutive ids above all those of `existing`; the same on every attempt."""
+def with_fresh_ids(rows: DataFrame, existing: DataFrame, id_column: str) -> DataFrame:
+    """Give new rows consecutive ids above all those of `existing`, without shuffling them."""
+    stored = materialize(rows.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    # Rows are numbered consecutively within their partition, so one shift per partition closes the gaps.
+    shifts, given = [], 0
+    for number, first_row, size in stored.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect():
+        shifts.append({"_slice": number, "_shift": given + 1 - first_row})
+        given += size
+    shifted = stored.join(F.broadcast(report_frame(rows.sparkSession, shifts, "_slice int, _shift bigint")), "_slice")
     greatest = existing.agg(or_zero(F.max(id_column))).scalar()
-    numbered = in_sequence(rows, [], order, id_column)
-    return numbered.withColumn(id_column, F.col(id_column) + greatest)
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift") + greatest).alias(id_column))
 
 
 def _seams(numbered: DataFrame, place: str) -> DataFrame:

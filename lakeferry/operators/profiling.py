@@ -1,6 +1,6 @@
 """Profiles of large tables from mergeable sketches of a fixed size."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import exactly
@@ -14,7 +14,7 @@ _QUANTILE_SKETCH_SIZE = 16384
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per column, in one scan: exact row and null counts and the approximate number of distinct values."""
 
-    def profile(name: str):
+    def profile(name: str) -> Column:
         value = exactly(name)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
         return F.struct(

@@ -35,9 +35,9 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def manifests_of(messages: DataFrame, *topics: str) -> DataFrame:
-    """The topics' manifests with their ids, `sent_at`, `filename` and `src_path`; redeliveries stay."""
-    decoded = decode_messages(messages.where(F.col("topic").isin(*topics)))
+def manifests_of(messages: DataFrame, topic: str) -> DataFrame:
+    """A topic's manifests with their ids, `sent_at`, `filename` and `src_path`; redeliveries stay."""
+    decoded = decode_messages(messages.where(F.col("topic") == topic))
     return decoded.where(F.isnotnull("filename")).select(*MESSAGE_ID, "sent_at", "filename", "src_path")
 
 

@@ -9,9 +9,11 @@ from lakeferry.sources.databases import Database
 from lakeferry.sources.formats import DELIMITED, PARQUET, write_dataset
 
 
-def land_query(database: Database, sql: str, parameters: Mapping[str, object], path: str) -> DataFrame:
+def land_query(
+    database: Database, sql: str, parameters: Mapping[str, object], path: str, split_column: str | None = None
+) -> DataFrame:
     """Run a caller's query in the database, replace `path` by its result as text, and read that back."""
-    return write_dataset(database.query(sql, parameters), path, DELIMITED)
+    return write_dataset(database.query(sql, parameters, split_column), path, DELIMITED)
 
 
 def land_in_ranges(

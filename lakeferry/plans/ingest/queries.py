@@ -11,6 +11,7 @@ from lakeferry.operators.merge import union_all
 from lakeferry.operators.profiling import even_id_ranges, profile_columns
 from lakeferry.plans.ingest import catalog
 from lakeferry.plans.ingest.extract import Extraction
+from lakeferry.plans.ingest.inspection import inspect_upload
 from lakeferry.plans.ingest.lateness import missed_versions
 from lakeferry.plans.ingest.marks import LoadWindow
 from lakeferry.plans.ingest.upload import SourceSystem, upload
@@ -21,18 +22,25 @@ from lakeferry.sources.warehouse import scratch_warehouse
 from lakeferry.workspace import concurrently, scratch_path
 
 WEEK = LoadWindow(datetime(2024, 6, 22), datetime(2024, 6, 29))
+CORE = SourceSystem("core", MSSQL, WEEK.start, allow="core.%", deny="%.TEMP%")
+ERP = SourceSystem("erp", POSTGRES, WEEK.start, allow="erp.%")
 
 
 def raw_upload_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload the SQL Server schema `core` without its temporary tables; one outcome per table."""
-    system = SourceSystem("core", MSSQL, WEEK.start, allow="core.%", deny="%.TEMP%")
-    return _upload(spark, data_dir, system).drop("text_chars", "error_description")
+    return _upload(spark, data_dir, CORE, scratch_path(spark, "raw")).drop("text_chars", "error_description")
 
 
 def raw_upload_postgres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upload the PostgreSQL schema `erp`; one outcome per table."""
-    system = SourceSystem("erp", POSTGRES, WEEK.start, allow="erp.%")
-    return _upload(spark, data_dir, system).drop("schema_name", "target_path", "qc_count")
+    return _upload(spark, data_dir, ERP, scratch_path(spark, "raw")).drop("schema_name", "target_path", "qc_count")
+
+
+def raw_upload_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upload the schema `core`, then check what lies in the lake against the catalog that the run saved."""
+    root = scratch_path(spark, "raw")
+    _upload(spark, data_dir, CORE, root)
+    return inspect_upload(spark, CORE, WEEK.end, root)
 
 
 def catalog_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,6 +150,6 @@ def operation_log_entity(log: DataFrame) -> Entity:
     return catalog.describe_table("core", "operation_log", log.schema, declared)
 
 
-def _upload(spark: SparkSession, data_dir: str, system: SourceSystem) -> DataFrame:
+def _upload(spark: SparkSession, data_dir: str, system: SourceSystem, root: str) -> DataFrame:
     tables = TableFolder(spark, data_dir)
-    return upload(tables, tables["column_catalog"], system, WEEK.end, scratch_path(spark, "raw"))
+    return upload(tables, tables["column_catalog"], system, WEEK.end, root)

@@ -10,7 +10,8 @@ from lakeferry.operators.control import verify_control_count
 from lakeferry.plans.ingest.extract import Extraction
 from lakeferry.sources.entities import Entity, Source
 from lakeferry.sources.formats import PARQUET, read_dataset
-from lakeferry.sources.snapshots import Check, SnapshotStore, Tables
+from lakeferry.sources.snapshots import Check, SnapshotStore
+from lakeferry.sources.tables import Tables
 from lakeferry.workspace import concurrently
 
 _MIRRORED = "copy"

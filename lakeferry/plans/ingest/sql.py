@@ -69,6 +69,46 @@ SELECT schema_name, entity_name, load_method,
        if(bool_and(readable) OVER (), TIMESTAMP '2024-06-29', TIMESTAMP '2024-06-22') AS mark_after
 FROM entities LEFT JOIN sources ON name = lower(entity_name)"""
 
+RAW_UPLOAD_POSTGRES = """
+WITH catalogued AS (
+    FROM column_catalog
+    WHERE scan_date = (SELECT max(scan_date) FROM column_catalog) AND dialect = 'postgres' AND table_schema = 'erp'),
+sources AS (
+    SELECT 'erp_items' AS table_name, count(*) AS landed_rows FROM erp_items
+    UNION ALL SELECT 'master_nodes', count(*) FROM master_nodes),
+texts AS (
+    SELECT 'erp_items' AS table_name, name AS column_name, value FROM (UNPIVOT erp_items ON doc_type, remark)
+    UNION ALL
+    SELECT 'master_nodes', name, value FROM (UNPIVOT master_nodes ON node_kind, node_code, node_name, division)),
+entities AS (
+    SELECT table_name, sum(length(if(data_type IN ('character varying', 'nvarchar'),
+                                     translate(value, chr(10) || chr(13), ''), value))) AS chars
+    FROM catalogued LEFT JOIN texts USING (table_name, column_name) GROUP BY table_name)
+SELECT table_name AS entity_name, 'FULL' AS load_method, landed_rows,
+       if(landed_rows IS NULL, NULL, coalesce(chars, 0))::BIGINT AS text_chars,
+       if(landed_rows IS NULL, 'FAILURE', 'COMPLETE') AS status,
+       if(landed_rows IS NULL, format('erp.{0}: the source has nothing named {0}', table_name), NULL)
+           AS error_description,
+       if(bool_and(landed_rows IS NOT NULL) OVER (), TIMESTAMP '2024-06-29', TIMESTAMP '2024-06-22') AS mark_after
+FROM entities LEFT JOIN sources USING (table_name)"""
+
+_NULLS_PER_COLUMN = " UNION ALL ".join(
+    f"SELECT '{table}' AS source, * FROM (UNPIVOT (SELECT count(*) - count(COLUMNS(*)) FROM {rows}) ON COLUMNS(*))"
+    for table, rows in (
+        ("operation_log", f"({EXTRACT_DELTA})"),
+        *((table, table) for table in ("baselines", "promos", "promo_lines", "queue_entries")),
+    )
+)
+
+RAW_UPLOAD_QUALITY = f"""
+WITH violations AS (
+    SELECT table_schema AS schema_name, table_name AS entity_name, sum(value)::BIGINT AS found
+    FROM column_catalog JOIN ({_NULLS_PER_COLUMN}) ON source = lower(table_name) AND name = lower(column_name)
+    WHERE scan_date = (SELECT max(scan_date) FROM column_catalog) AND is_nullable = 'NO' GROUP BY ALL)
+SELECT schema_name, entity_name, true AS landed, true AS header_ok, landed_rows AS good_rows, 0::BIGINT AS bad_rows,
+       qc_count, coalesce(found, 0) AS null_violations, null_violations = 0 AS passed
+FROM ({RAW_UPLOAD_RUN}) LEFT JOIN violations USING (schema_name, entity_name)"""
+
 CATALOG_SCAN = """
 SELECT scan_date AS update_date, table_schema AS schema_name, table_name, column_name AS field_name,
        ordinal_position AS field_position, data_type AS field_type,

@@ -1,5 +1,5 @@
 """Jobs on the files in the lake.
 
 They take a listing: one row per entry with `file_path`, `is_dir`, `size_bytes`, `modified_at` and
-the text in `body`. One job therefore covers all sites, days and entities at once.
+the text in `body`, as `sources.files` makes it. One job therefore covers all sites, days and entities at once.
 """

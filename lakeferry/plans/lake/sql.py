@@ -52,7 +52,8 @@ counted AS (
            count(*) FILTER (good) AS good_rows, count(*) FILTER (NOT good) AS bad_rows,
            max(stated) FILTER (good) AS qc_count, coalesce(list(DISTINCT stated) FILTER (good), [0]) AS all_stated,
            coalesce(sum(gaps) FILTER (good), 0)::BIGINT AS gaps
-    FROM extracts LEFT JOIN expected USING (file_path) LEFT JOIN judged USING (file_path) GROUP BY ALL)
+    FROM extracts LEFT JOIN expected USING (file_path) LEFT JOIN judged USING (file_path)
+    WHERE load_date IS NOT NULL GROUP BY ALL)
 SELECT file_path, header_ok, good_rows, bad_rows, qc_count, CASE WHEN header_ok THEN gaps END AS null_violations,
        header_ok AND bad_rows = 0 AND gaps = 0 AND all_stated = [good_rows] AS passed
 FROM counted"""

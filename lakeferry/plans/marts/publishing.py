@@ -12,8 +12,8 @@ from lakeferry.plans.audit.trail import AuditedRun
 from lakeferry.sources.databases import Database
 from lakeferry.sources.dated import write_day
 from lakeferry.sources.formats import DELIMITED, read_dataset, write_dataset
-from lakeferry.sources.snapshots import Tables
 from lakeferry.sources.storage import Folder
+from lakeferry.sources.tables import Tables
 from lakeferry.workspace import concurrently, materialize
 
 KEEP_DAYS = 14
@@ -39,19 +39,19 @@ class Publisher:
         with AuditedRun(self.spark, self.root, name, self.run_time, KEEP_DAYS) as run, run.output(dataset, path):
             rows = build()
             stored = write_day(rows, path, self.run_time.date()) if dated else write_dataset(rows, path, DELIMITED)
-            return stored if self.database is None else load_table(self.database, name, stored)
+            if self.database is None:
+                return stored
+            load_table(self.database, name, stored)
+        # Not every database has Spark's widest types.
+        return self.database.read(name).select(*(exactly(field.name).cast(field.dataType) for field in stored.schema))
 
     def publish_from_list(
-        self,
-        name: str,
-        list_file: str,
-        read_table: Callable[[str], DataFrame],
-        transform: Callable[[Tables], DataFrame],
+        self, name: str, list_file: str, read: Callable[[str], DataFrame], transform: Callable[[Tables], DataFrame]
     ) -> DataFrame:
         """Land the tables that `list_file` names, one per line, and publish `transform` of the landed copies."""
 
         def land(table: str) -> DataFrame:
-            return write_dataset(read_table(table), f"{self.root}/landed/{table}.csv", DELIMITED)
+            return write_dataset(read(table), f"{self.root}/landed/{table}.csv", DELIMITED)
 
         def build() -> DataFrame:
             names = read_table_list(self.spark, list_file)
@@ -83,11 +83,10 @@ def publish_staging(database: Database, loads: Sequence[StagingLoad]) -> None:
     concurrently(database.spark, publish, loads)
 
 
-def load_table(database: Database, table: str, rows: DataFrame) -> DataFrame:
-    """Replace a table's rows, creating it only if it is missing, and read them back in their own types."""
+def load_table(database: Database, table: str, rows: DataFrame) -> None:
+    """Replace a table's rows, creating it only if it is missing."""
     database.create_table(table, rows.schema)
     database.replace_rows(table, rows)
-    return database.read(table).select(*(exactly(field.name).cast(field.dataType) for field in rows.schema))
 
 
 def read_table_list(spark: SparkSession, path: str) -> list[str]:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.values import or_zero
 from lakeferry.operators.joins import lookup
-from lakeferry.plans.marts import erp, master_data, volumes
+from lakeferry.plans.marts import definitions, erp, master_data, volumes
 from lakeferry.plans.marts.publishing import Publisher
 from lakeferry.sources.databases import target_database
-from lakeferry.sources.snapshots import Tables
 from lakeferry.sources.storage import Folder
-from lakeferry.sources.tables import TableFolder, read_table
+from lakeferry.sources.tables import TableFolder, Tables, read_table
 from lakeferry.workspace import scratch_path
 
 RUN_TIME = datetime(2024, 6, 30, 22, 30)
@@ -21,23 +20,17 @@ YEAR_START = date(2024, 1, 1)
 
 def customer_master_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the food division's customers, one per code."""
-    return _to_database(spark).publish(
-        "CUSTOMERS", lambda: master_data.customers_in_division(_nodes(spark, data_dir), "food")
-    )
+    return definitions.CUSTOMERS.publish(TableFolder(spark, data_dir), _publisher(spark))
 
 
 def material_master_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the products that are in use."""
-    tables = TableFolder(spark, data_dir)
-    return _to_database(spark).publish(
-        "MATERIALS",
-        lambda: master_data.materials_in_use(tables["master_nodes"], tables["baselines"], tables["erp_items"]),
-    )
+    return definitions.MATERIALS.publish(TableFolder(spark, data_dir), _publisher(spark))
 
 
 def shipto_client_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return every delivery point's nearest client."""
-    return _to_lake(spark).publish("SHIPTO_CLIENTS", lambda: master_data.map_delivery_points(_nodes(spark, data_dir)))
+    return definitions.SHIPTO_CLIENTS.publish(TableFolder(spark, data_dir), _publisher(spark))
 
 
 def hierarchy_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +40,7 @@ def hierarchy_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_list_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish list prices as validity ranges."""
-    return _to_database(spark).publish("PRICE_LIST", lambda: erp.price_list(_items(spark, data_dir)))
+    return definitions.PRICE_LIST.publish(TableFolder(spark, data_dir), _publisher(spark))
 
 
 def deliveries_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,24 +50,17 @@ def deliveries_at_list_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_delivery_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the day's mart of ordered, delivered and open quantities."""
-    return _to_lake(spark).publish("ORDERS_DELIVERY", lambda: erp.order_fulfilment(_items(spark, data_dir)), dated=True)
+    return definitions.ORDERS_DELIVERY.publish(TableFolder(spark, data_dir), _publisher(spark))
 
 
 def rolling_volumes_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and publish the day's mart of weekly volumes with four-week totals."""
-    return _to_database(spark).publish(
-        "ROLLING_VOLUMES", lambda: volumes.rolling_volumes(_items(spark, data_dir), YEAR_START), dated=True
-    )
+    return definitions.ROLLING_VOLUMES.publish(TableFolder(spark, data_dir), _publisher(spark))
 
 
 def year_end_estimate_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each product's yearly volume: deliveries up to the run date, and the baseline after it."""
-
-    def build() -> DataFrame:
-        baselines = read_table(spark, data_dir, "baselines")
-        return volumes.year_end_estimate(_items(spark, data_dir), baselines, RUN_TIME.date())
-
-    return _to_database(spark).publish("YEAR_END_ESTIMATE", build)
+    return definitions.YEAR_END_ESTIMATE.publish(TableFolder(spark, data_dir), _publisher(spark))
 
 
 def volume_trend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,7 +75,7 @@ def hierarchy_volume_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def listed_tables_build_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the three tables of a list file and publish `orders_by_market` of them."""
-    publisher = _to_database(spark)
+    publisher = _publisher(spark)
     settings = Folder(spark, f"{publisher.root}/settings")
     settings.create_text("tables.txt", "customer\nnation\norders\n")
     return publisher.publish_from_list(
@@ -113,11 +99,7 @@ def orders_by_market(tables: Tables) -> DataFrame:
     )
 
 
-def _to_lake(spark: SparkSession) -> Publisher:
-    return Publisher(spark, scratch_path(spark, "marts"), RUN_TIME)
-
-
-def _to_database(spark: SparkSession) -> Publisher:
+def _publisher(spark: SparkSession) -> Publisher:
     return Publisher(spark, scratch_path(spark, "marts"), RUN_TIME, target_database(spark))
 
 

@@ -72,7 +72,7 @@ def _changes(feed: DataFrame, baselines: DataFrame, run_time: datetime) -> dict[
         timestamp(run_time).alias("last_modified_date"),
     ]
     changed = lookup(active, winners, BASELINE_KEY, "inner").where(~F.col("input_qty").eqNullSafe(F.col("qty")))
-    new = with_fresh_ids(lacking_match(winners, active, BASELINE_KEY), baselines, "baseline_id", BASELINE_KEY)
+    new = with_fresh_ids(lacking_match(winners, active, BASELINE_KEY), baselines, "baseline_id")
     return {
         UPDATES: changed.select("baseline_id", *touched),
         INSERTS: new.select("baseline_id", *BASELINE_KEY, *touched, F.lit(0).alias("disabled")),

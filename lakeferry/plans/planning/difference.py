@@ -1,4 +1,4 @@
-"""The daily report of how planned quantities have moved, which demand planners work from."""
+"""The daily report of how planned quantities have moved since the day before."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

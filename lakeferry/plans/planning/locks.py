@@ -56,7 +56,7 @@ def select_and_lock(store: SnapshotStore, handler_id: str, run_time: datetime) -
     selection = flag_match(affected, foreign_locks, ["promo_id"], "taken").select(*affected.columns, state)
     store.commit({SELECTION: selection})
     unlocked = lacking_match(locked_promotions(store), entries.where(is_own_lock(handler_id)), ["promo_id"])
-    new_locks = with_fresh_ids(unlocked, entries, "entry_id", ["promo_id"]).withColumns(
+    new_locks = with_fresh_ids(unlocked, entries, "entry_id").withColumns(
         {
             "queue_name": F.lit(LOCK),
             "handler_id": F.lit(handler_id),

@@ -11,15 +11,18 @@ from lakeferry.operators.joins import having_match
 from lakeferry.operators.merge import apply_updates
 from lakeferry.plans.audit.error_log import append_errors
 from lakeferry.plans.audit.trail import AuditedRun
+from lakeferry.plans.marts.publishing import load_table
 from lakeferry.plans.planning.archive import archive_day
 from lakeferry.plans.planning.baselines import apply_pending_files, recalculate_flagged
 from lakeferry.plans.planning.difference import DIFFERENCES, roll_forward, store_differences
 from lakeferry.plans.planning.locks import locked_promotions, release_locks, select_and_lock
-from lakeferry.plans.planning.promotions import add_missing_products, calculate_parameters
+from lakeferry.plans.planning.promotions import RESULTS, add_missing_products, calculate_parameters
 from lakeferry.plans.planning.quantities import plan_from_baselines
 from lakeferry.plans.planning.queues import INCIDENT, close_entries, is_open
-from lakeferry.sources.snapshots import SnapshotStore, Tables
-from lakeferry.sources.tables import TableFolder
+from lakeferry.sources.databases import Database
+from lakeferry.sources.snapshots import SnapshotStore
+from lakeferry.sources.tables import Tables
+from lakeferry.workspace import concurrently, materialize
 
 INPUT_TABLES = ("queue_entries", "baseline_feed", "baselines", "master_nodes", "promos", "promo_lines")
 KEEP_DAYS = 14
@@ -40,14 +43,16 @@ def recalculate_promotions(store: SnapshotStore, promos: DataFrame) -> None:
 class NightRun:
     """One night's work on the store's own copies of the `inputs`.
 
-    `calculate` gets the store and the locked promotions, and must be harmless to repeat.
+    `calculate` gets the store and the locked promotions, and must be harmless to repeat. With a `database`,
+    the night's changes are also loaded into its staging tables, `TEMP_<table>`, while the locks are held.
     """
 
-    inputs: TableFolder | Tables
+    inputs: Tables
     store: SnapshotStore
     run_time: datetime
     handler_id: str
     calculate: Callable[[SnapshotStore, DataFrame], object] = recalculate_promotions
+    database: Database | None = None
 
     def run(self) -> DataFrame:
         """Do the steps that this night still lacks, and return its differences in planned quantity.
@@ -77,6 +82,7 @@ class NightRun:
             "snapshot updated inputs": lambda: self._keep_as("updated"),
             "select and lock": lambda: select_and_lock(store, self.handler_id, self.run_time),
             "calculate and publish": lambda: self.calculate(store, self._locked()),
+            "load staging tables": self._load_staging_tables,
             "release locks": lambda: release_locks(store, self.handler_id, self.run_time),
             "store differences": lambda: store_differences(store),
             "roll values forward": lambda: roll_forward(store),
@@ -92,7 +98,7 @@ class NightRun:
         return self.store.note("night", {}).get(run_id, [])
 
     def _snapshot_inputs(self) -> None:
-        tables = {name: self.inputs[name] for name in INPUT_TABLES}
+        tables = dict(concurrently(self.store.spark, lambda name: (name, self.inputs[name]), INPUT_TABLES))
         lines = tables["promo_lines"].withColumn("plan_qty", F.col("plan_qty").cast(_PLANNED_QUANTITY))
         self.store.commit({**tables, "promo_lines": lines})
         self._keep_as("received")
@@ -103,6 +109,16 @@ class NightRun:
     def _locked(self) -> DataFrame:
         return having_match(self.store["promos"], locked_promotions(self.store), ["promo_id"])
 
+    def _load_staging_tables(self) -> None:
+        """Changes are taken against the night's first snapshot, so they cover all its attempts."""
+        if self.database is None:
+            return
+        store = self.store
+        outputs = {name: store[name].subtract(store[f"received/{name}"]) for name in ("baselines", "promo_lines")}
+        outputs |= {name: store[name] for name in RESULTS if name in store}
+        for name, rows in outputs.items():
+            load_table(self.database, f"TEMP_{name.upper()}", materialize(rows))
+
     def _close_incidents(self) -> None:
         entries = close_entries(self.store["queue_entries"], is_open(INCIDENT), self.run_time)
         self.store.commit({"queue_entries": entries})

@@ -17,6 +17,7 @@ NEW_LINES = "new_product_lines"
 PRODUCT_RESULTS = "product_results"
 SUPPORT_RESULTS = "support_results"
 PROMO_RESULTS = "promo_results"
+RESULTS = (PRODUCT_RESULTS, SUPPORT_RESULTS, PROMO_RESULTS)
 
 EDITABLE_TERMS = ("promo_name", "mechanic", "discount_pct", "uplift_pct", "start_date", "end_date")
 BASES = ("plan", "actual")
@@ -33,7 +34,7 @@ def missing_product_lines(promos: DataFrame, lines: DataFrame, nodes: DataFrame)
     """A new, empty line for each product under a promotion's tree node that it has no active line for."""
     key = ["promo_id", "product_id"]
     ranges = lookup(promos, products_under(nodes, promos), ["product_node_id"], "inner").select(*key)
-    missing = with_fresh_ids(lacking_match(ranges, active_lines(lines, PRODUCT), key), lines, "line_id", key)
+    missing = with_fresh_ids(lacking_match(ranges, active_lines(lines, PRODUCT), key), lines, "line_id")
     return missing.withColumns({"line_kind": F.lit(PRODUCT), "disabled": F.lit(0)})
 
 

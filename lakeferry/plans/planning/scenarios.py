@@ -21,7 +21,8 @@ from lakeferry.plans.planning.family import (
     active_lines,
     is_live,
 )
-from lakeferry.sources.snapshots import SnapshotStore, Tables
+from lakeferry.sources.snapshots import SnapshotStore
+from lakeferry.sources.tables import Tables
 from lakeferry.workspace import materialize
 
 REJECTED = "rejected_copies"

@@ -10,8 +10,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Multi-step jobs compile far more than the default 100 plans, many of them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader per session, tasks compile each plan anew and look its classes up remotely.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -36,9 +36,9 @@ def scratch_database(spark: SparkSession) -> Database:
         return scratch_warehouse(spark)
     home = f"{folder.removeprefix('file:')}/derby-{spark.sparkContext.applicationId}"
     spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.file", f"{home}.log")
-    # Derby gives each user a schema of its own.
-    user = {"user": f"U{uuid.uuid4().hex[:24]}"}
-    return JdbcDatabase(spark, f"jdbc:derby:{home};create=true", user, max_precision=31)
+    # Derby gives each user a schema of its own. It cannot compare text of unlimited length.
+    options = {"user": f"U{uuid.uuid4().hex[:24]}", "pushDownPredicate": "false"}
+    return JdbcDatabase(spark, f"jdbc:derby:{home};create=true", options, max_precision=31)
 
 
 def target_database(spark: SparkSession) -> Database:

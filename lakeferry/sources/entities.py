@@ -1,5 +1,6 @@
 """Source tables as their catalog describes them."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 
@@ -36,11 +37,12 @@ DIALECTS = {dialect.name: dialect for dialect in (MSSQL, POSTGRES)}
 
 
 class SourceColumn(NamedTuple):
-    """A column with its type and size in the source database."""
+    """A column with its type and size in the source database, and whether that forbids nulls."""
 
     name: str
     source_type: str
     size: int | None = None
+    required: bool = False
 
 
 @dataclass(frozen=True)
@@ -52,7 +54,7 @@ class Entity:
     name: str
     columns: tuple[SourceColumn, ...]
 
-    def spelling_in(self, names: list[str], name: str) -> str:
+    def spelling_in(self, names: Collection[str], name: str) -> str:
         """How `names` spells a catalogued name, by the dialect's rule on case."""
         if name in names:
             return name

@@ -56,15 +56,22 @@ class JdbcDatabase:
         """
         whole = self.spark.read.jdbc(self._url, table, properties=self._options)
         numbers = [field.name for field in whole.schema if isinstance(field.dataType, IntegralType)]
-        if split_column is None and not numbers:
+        ranges = ranges or self.max_connections
+        if ranges == 1 or not (split_column or numbers):
             return whole
-        predicates = self._even_ranges(table, quoted(split_column or numbers[0]), ranges or self.max_connections)
+        predicates = self._even_ranges(table, quoted(split_column or numbers[0]), ranges)
         parts = self.spark.read.jdbc(self._url, table, predicates=predicates, properties=self._options)
         return parts.coalesce(self.max_connections)
 
-    def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """The result of a query in the database's own SQL, with `:name` markers for parameters."""
-        return self.read(f"({bind_parameters(sql, parameters or {})}) result")
+    def query(
+        self, sql: str, parameters: Mapping[str, object] | None = None, split_column: str | None = None
+    ) -> DataFrame:
+        """The result of a query in the database's own SQL, with `:name` markers for parameters.
+
+        With a `split_column`, the query runs once per range of it, so it must give the same rows each time.
+        """
+        result = f"({bind_parameters(sql, parameters or {})}) result"
+        return self.read(result, split_column, ranges=None if split_column else 1)
 
     def read_entity(self, entity: Entity) -> DataFrame:
         """A catalogued table. Offset timestamps become text in the database, where they still have one."""
@@ -72,9 +79,10 @@ class JdbcDatabase:
             f"CAST(CAST({quoted(name)} AS {source_type}(7)) AS VARCHAR(34)) AS {quoted(name)}"
             if source_type in entity.dialect.offset_types
             else quoted(name)
-            for name, source_type, _ in entity.columns
+            for name, source_type, *_ in entity.columns
         )
-        return self.read(f"(SELECT {', '.join(columns)} FROM {quoted(entity.schema)}.{quoted(entity.name)}) entity")
+        table = f"{quoted(entity.schema)}.{quoted(entity.name)}"
+        return self.read(f"(SELECT {', '.join(columns)} FROM {table}) entity")
 
     def create_table(self, table: str, schema: StructType, index: str | None = None) -> None:
         """Create an empty table unless it exists. A new one may get an index on one column."""
@@ -122,7 +130,7 @@ class JdbcDatabase:
         Spark's own ranges are of equal width, which leaves most rows in one if values are uneven.
         """
         low, high = self._select(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
-        if low == high or ranges == 1:
+        if low == high:
             return ["1 = 1"]
         low, width = int(low), int(high - low) // (ranges * _BUCKETS_PER_RANGE) + 1
         buckets = f"SELECT (CAST({column} AS BIGINT) - ({low})) / {width} AS bucket FROM {table}"

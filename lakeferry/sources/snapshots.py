@@ -8,18 +8,19 @@ folders stay, because running readers may still use them.
 
 import json
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakeferry.functions.values import exactly
 from lakeferry.sources.formats import PARQUET, read_dataset, write_dataset
 from lakeferry.sources.storage import Folder
-from lakeferry.sources.tables import TableFolder
+from lakeferry.sources.tables import TableFolder, Tables
 from lakeferry.workspace import concurrently, scratch_path
 
-Tables = Mapping[str, DataFrame]
 Check = Callable[[Tables], object]
 
 
@@ -29,7 +30,7 @@ class SnapshotStore:
     A table that was never stored is read from `inputs`, which are themselves never written to.
     """
 
-    def __init__(self, spark: SparkSession, root: str, inputs: TableFolder | Tables | None = None):
+    def __init__(self, spark: SparkSession, root: str, inputs: Tables | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self._inputs = {} if inputs is None else inputs
@@ -41,15 +42,23 @@ class SnapshotStore:
         return name in self._current()["tables"]
 
     def __getitem__(self, name: str) -> DataFrame:
-        stored = self._current()["tables"].get(name)
-        if stored is None:
-            return self._inputs[name]
-        paths = [f"{self.root}/{folder}" for folder in stored["parts"].values()]
+        parts = self.parts(name)
+        return self.read_parts(name, parts) if parts else self._inputs[name]
+
+    def parts(self, name: str) -> list[str]:
+        """The names of the parts that make up a table; none if it was never stored."""
+        return list(self._current()["tables"].get(name, {}).get("parts", ()))
+
+    def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
+        """The rows in some parts of a stored table."""
+        stored = self._current()["tables"][name]
+        paths = [f"{self.root}/{stored['parts'][part]}" for part in parts]
         return read_dataset(self.spark, paths, stored["format"], StructType.fromJson(stored["schema"]))
 
-    def folders(self, name: str) -> list[str]:
-        """The folders, relative to the root, that hold a stored table's current rows."""
-        return list(self._current()["tables"][name]["parts"].values())
+    def folders_in_use(self) -> set[str]:
+        """The paths of all current parts. Housekeeping must spare these, and may erase their siblings."""
+        tables = self._current()["tables"].values()
+        return {f"{self.root}/{folder}" for table in tables for folder in table["parts"].values()}
 
     def note(self, key: str, default: Any = None) -> Any:
         """A value that an earlier commit noted."""
@@ -62,37 +71,40 @@ class SnapshotStore:
         *,
         notes: Mapping[str, Any] | None = None,
         part: str | None = None,
+        instead_of: Collection[str] = (),
         data_format: str = PARQUET,
         check: Check | None = None,
     ) -> Tables:
         """Replace some tables, extend others and take notes, all at once or not at all.
 
         Appended rows are stored without rewriting the table, with null in the columns they lack.
-        They take the place of rows appended earlier under the same `part` name. `check` sees the
-        written rows before they become current and can veto by raising. They are also returned.
+        They take the place of rows appended earlier under the same `part` name, and of the parts named in
+        `instead_of`. `check` sees the written rows before they become current and can veto by raising.
+        They are also returned.
         """
-        replace, append = dict(replace or {}), dict(append or {})
-        for name in [name for name in append if name not in self]:
-            replace[name] = self._after_inputs(name, append.pop(name))
+        replace, append = replace or {}, append or {}
+        if unstored := {name: self._inputs[name] for name in append if name not in self and name in self._inputs}:
+            self.commit(unstored)
         state, version = self._current(), self._version + 1
+        extended = {name: state["tables"][name] for name in append if name in state["tables"]}
         part = part or f"v{version:06d}"
         leaf = f"{part}-{uuid.uuid4().hex[:8]}"
+        incoming = {**replace, **append}
 
         def write(name: str) -> DataFrame:
-            if name in replace:
-                return write_dataset(replace[name], f"{self.root}/{name}/{leaf}", data_format)
-            rows = self[name].limit(0).unionByName(append[name], allowMissingColumns=True)
-            return write_dataset(rows, f"{self.root}/{name}/{leaf}", state["tables"][name]["format"])
+            path, stored = f"{self.root}/{name}/{leaf}", extended.get(name)
+            if stored is None:
+                return write_dataset(incoming[name], path, data_format)
+            return write_dataset(_shaped(incoming[name], StructType.fromJson(stored["schema"])), path, stored["format"])
 
-        names = [*replace, *append]
-        written = dict(zip(names, concurrently(self.spark, write, names)))
+        written = dict(zip(incoming, concurrently(self.spark, write, incoming)))
         if check:
             check(written)
         tables = dict(state["tables"])
         for name, rows in written.items():
-            kept = tables[name] if name in append else {"format": data_format, "parts": {}}
-            parts = {**kept["parts"], part: f"{name}/{leaf}"}
-            tables[name] = {**kept, "parts": parts, "schema": rows.schema.jsonValue()}
+            kept = extended.get(name, {"format": data_format, "parts": {}})
+            parts = {key: folder for key, folder in kept["parts"].items() if key not in instead_of}
+            tables[name] = {**kept, "parts": {**parts, part: f"{name}/{leaf}"}, "schema": rows.schema.jsonValue()}
         self._switch(version, {"tables": tables, "notes": {**state["notes"], **(notes or {})}})
         return written
 
@@ -102,10 +114,6 @@ class SnapshotStore:
         copies = {target: state["tables"][source] for source, target in names.items()}
         self._switch(self._version + 1, {**state, "tables": {**state["tables"], **copies}})
 
-    def _after_inputs(self, name: str, rows: DataFrame) -> DataFrame:
-        known = self._inputs.names() if isinstance(self._inputs, TableFolder) else self._inputs
-        return self._inputs[name].unionByName(rows, allowMissingColumns=True) if name in known else rows
-
     def _current(self) -> dict:
         newest = self._version
         while _pointer_name(newest + 1) in self._pointers:
@@ -128,5 +136,14 @@ def scratch_store(spark: SparkSession, data_dir: str | None = None) -> SnapshotS
     return SnapshotStore(spark, scratch_path(spark, "store"), TableFolder(spark, data_dir) if data_dir else None)
 
 
+def _shaped(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in a table's columns and types, followed by any columns that are new to it."""
+    known = (
+        (exactly(field.name) if field.name in rows.columns else F.lit(None)).cast(field.dataType).alias(field.name)
+        for field in schema
+    )
+    return rows.select(*known, *(exactly(name) for name in rows.columns if name not in schema.names))
+
+
 def _pointer_name(version: int) -> str:
     return f"{version:09d}.json"

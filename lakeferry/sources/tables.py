@@ -1,5 +1,7 @@
 """A folder that holds each table as `<name>.parquet`."""
 
+from collections.abc import Iterator, Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lakeferry.sources.entities import Entity
@@ -8,28 +10,36 @@ from lakeferry.sources.storage import Folder
 
 _SUFFIX = ".parquet"
 
+Tables = Mapping[str, DataFrame]
+
 
-class TableFolder:
+class TableFolder(Tables):
     """Read-only tables by name: `tables["promos"]`. A table's files are listed once, on first use."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
+        self._folder = Folder(spark, path)
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = read_dataset(self.spark, f"{self.path}/{name}{_SUFFIX}")
+            if name not in self:
+                raise KeyError(f"{self._folder.path} has no table {name}")
+            self._opened[name] = read_dataset(self.spark, self._folder / f"{name}{_SUFFIX}")
         return self._opened[name]
 
-    def names(self) -> list[str]:
-        """The names of all tables."""
-        files = Folder(self.spark, self.path).names()
-        return [name.removesuffix(_SUFFIX) for name in files if name.endswith(_SUFFIX)]
+    def __contains__(self, name: object) -> bool:
+        return f"{name}{_SUFFIX}" in self._folder
+
+    def __iter__(self) -> Iterator[str]:
+        return (name.removesuffix(_SUFFIX) for name in self._folder.names() if name.endswith(_SUFFIX))
+
+    def __len__(self) -> int:
+        return sum(1 for _ in self)
 
     def read_entity(self, entity: Entity) -> DataFrame:
         """The table of the entity's name, in whatever schema the catalog lists it."""
-        return self[entity.spelling_in(self.names(), entity.name)]
+        return self[entity.spelling_in(self, entity.name)]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

@@ -29,8 +29,10 @@ class Warehouse:
         """The table. Its files split by themselves, so `split_column` and `ranges` aren't needed."""
         return self.spark.table(self.table_name(table))
 
-    def query(self, sql: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
-        """The result of Spark SQL with `:name` markers for parameters."""
+    def query(
+        self, sql: str, parameters: Mapping[str, object] | None = None, split_column: str | None = None
+    ) -> DataFrame:
+        """The result of Spark SQL with `:name` markers for parameters. It needs no `split_column` either."""
         return self.spark.sql(sql, dict(parameters or {}))
 
     def create_table(self, table: str, schema: StructType, index: str | None = None) -> None:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 
@@ -12,14 +13,15 @@ from lakeferry.sources.snapshots import SnapshotStore
 class BatchTable:
     """A stored table that a stream adds one part to per batch, so that a batch costs only its own size.
 
-    `merge` folds the rows of any parts into one per key, in whatever order they came. Reading applies
-    it, and so does compaction once there are `max_parts`. Without `merge`, rows simply accumulate.
+    `merge` folds the rows of any parts into one per key, in whatever order they came; without it, rows
+    simply accumulate. Whenever there are `fan_in` parts of one generation, they become one part of the
+    next. So parts stay few, and a row is rewritten only a logarithmic number of times.
     """
 
     store: SnapshotStore
     name: str
     merge: Callable[[DataFrame], DataFrame] | None = None
-    max_parts: int = 64
+    fan_in: int = 32
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
@@ -27,17 +29,23 @@ class BatchTable:
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch's rows and return them as stored. A replayed batch replaces its own part."""
-        progress = f"last_batch/{self.name}"
+        part = _part_name(0, batch_id)
         # Only the start of a later batch proves that the last part won't be replayed, and can be folded in.
-        if self.store.note(progress) != batch_id and self._has_too_many_parts():
-            self.store.commit({self.name: self.read()})
-        written = self.store.commit(
-            append={self.name: self._merged(rows)}, part=f"batch{batch_id:06d}", notes={progress: batch_id}
-        )
-        return written[self.name]
-
-    def _has_too_many_parts(self) -> bool:
-        return bool(self.merge) and self.name in self.store and len(self.store.folders(self.name)) >= self.max_parts
+        if part not in self.store.parts(self.name):
+            self._fold_parts(batch_id)
+        return self.store.commit(append={self.name: self._merged(rows)}, part=part)[self.name]
+
+    def _fold_parts(self, batch_id: int) -> None:
+        for generation in count():
+            parts = [part for part in self.store.parts(self.name) if part.startswith(_part_name(generation))]
+            if len(parts) < self.fan_in:
+                return
+            folded = self._merged(self.store.read_parts(self.name, parts))
+            self.store.commit(append={self.name: folded}, part=_part_name(generation + 1, batch_id), instead_of=parts)
 
     def _merged(self, rows: DataFrame) -> DataFrame:
         return self.merge(rows) if self.merge else rows
+
+
+def _part_name(generation: int, batch_id: int | str = "") -> str:
+    return f"gen{generation}-batch{batch_id}"

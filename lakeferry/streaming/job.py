@@ -19,7 +19,7 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """Keeps `table` current from a stream with the DDL schema `input_columns`, exactly once across restarts."""
+    """Keeps `table` current from streams with the DDL schema `input_columns`, exactly once across restarts."""
 
     input_columns: str
 
@@ -27,7 +27,7 @@ class StreamJob(ABC):
         self.table = table
 
     @abstractmethod
-    def transform(self, stream: DataFrame) -> DataFrame:
+    def transform(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the work."""
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -38,17 +38,17 @@ class StreamJob(ABC):
         """The outcome as of the last finished batch."""
         return self.table.read()
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
         """Resume from the saved progress, with a batch `every` so often or else only until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
-            self.transform(stream)
+            self.transform(*streams)
             .writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.table.store.root}/_progress/{self.table.name}")
             .trigger(**trigger)
             .foreachBatch(self.store_batch)
         )
-        with _state_settings(stream.sparkSession):
+        with _state_settings(self.table.store.spark):
             return writer.start()
 
 

@@ -47,9 +47,9 @@ class ManifestConsumer(StreamJob):
 class ReplyMatcher(StreamJob):
     """Pairs outgoing manifests with the replies that follow `within` a time, whichever arrives first.
 
-    It takes both topics in one stream, such as the union of their streams. A stream-stream join would
-    have to choose between dropping late messages and searching ever more state. Here past manifests lie
-    in a stored table, of which each batch reads only the stretch of time that it touches.
+    A stream-stream join would have to choose between dropping late messages and searching ever more
+    state, and would give all messages of a file name to one task. Here past manifests lie in a stored
+    table, of which each batch reads only the stretch of time that it touches.
     """
 
     input_columns = MESSAGE_COLUMNS
@@ -60,8 +60,9 @@ class ReplyMatcher(StreamJob):
         self._within = within
         self._max_lateness = max_lateness
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(manifests_of(stream, OUTGOING, INCOMING).drop("src_path"), "sent_at", self._max_lateness)
+    def transform(self, outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
+        manifests = manifests_of(outgoing, OUTGOING).union(manifests_of(incoming, INCOMING))
+        return first_arrivals(manifests.drop("src_path"), "sent_at", self._max_lateness)
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """A pair belongs to the batch that brings the later of its two messages."""

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeferry.plans.exchange.manifests import INCOMING, OUTGOING
 from lakeferry.sources.snapshots import scratch_store
 from lakeferry.sources.tables import read_table
 from lakeferry.streaming.baselines import BaselineUpsert
@@ -21,31 +22,33 @@ def manifest_stream_consume(spark: SparkSession, data_dir: str) -> DataFrame:
     def log_batch(messages: DataFrame, batch_id: int) -> None:
         _log.info("batch %d brought %d new messages", batch_id, messages.count())
 
-    return replay(read_table(spark, data_dir, "topic_messages"), ManifestConsumer(scratch_store(spark), log_batch))
+    return replay(ManifestConsumer(scratch_store(spark), log_batch), read_table(spark, data_dir, "topic_messages"))
 
 
 def stream_manifest_reply_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outgoing manifests paired with the replies that followed within six hours."""
-    return replay(read_table(spark, data_dir, "topic_messages"), ReplyMatcher(scratch_store(spark)))
+    messages = read_table(spark, data_dir, "topic_messages")
+    topics = (messages.where(messages.topic == topic) for topic in (OUTGOING, INCOMING))
+    return replay(ReplyMatcher(scratch_store(spark)), *topics)
 
 
 def stream_baseline_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baselines after all inbound lines."""
     job = BaselineUpsert(scratch_store(spark))
     job.seed(read_table(spark, data_dir, "baselines"))
-    return replay(read_table(spark, data_dir, "baseline_feed"), job)
+    return replay(job, read_table(spark, data_dir, "baseline_feed"))
 
 
 def stream_operation_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of the operations that aren't deleted."""
-    return replay(read_table(spark, data_dir, "operation_log"), CurrentOperations(scratch_store(spark)))
+    return replay(CurrentOperations(scratch_store(spark)), read_table(spark, data_dir, "operation_log"))
 
 
 def stream_hourly_control_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operation log's control counts per hour."""
-    return replay(read_table(spark, data_dir, "operation_log"), HourlyControlCounts(scratch_store(spark)))
+    return replay(HourlyControlCounts(scratch_store(spark)), read_table(spark, data_dir, "operation_log"))
 
 
 def stream_run_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status board after all audit events."""
-    return replay(read_table(spark, data_dir, "run_events"), RunStatusBoard(scratch_store(spark)))
+    return replay(RunStatusBoard(scratch_store(spark)), read_table(spark, data_dir, "run_events"))

@@ -1,4 +1,6 @@
-"""Replaying a table through a streaming job, to backfill its stored table or to try it out."""
+"""Replaying tables through a streaming job, to backfill its stored table or to try it out."""
+
+from itertools import accumulate, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,33 +9,43 @@ from pyspark.sql.types import StructType
 from lakeferry.sources.formats import write_dataset
 from lakeferry.sources.storage import Folder, unglobbed
 from lakeferry.streaming.job import StreamJob
+from lakeferry.workspace import scratch_path
 
 _DEALING_SEED = 1
 
 
-def replay(table: DataFrame, job: StreamJob, batches_per_start: tuple[int, ...] = (1, 2)) -> DataFrame:
-    """Stream all rows of `table` through a new `job`, and return its result.
+def replay(job: StreamJob, *tables: DataFrame, batches_per_start: tuple[int, ...] = (1, 2)) -> DataFrame:
+    """Feed all rows of the tables, one stream each, through a new `job`, and return its result.
 
     Rows are dealt to the batches at random, so that they come late, out of order and apart from their
     copies. The job is started once per entry of `batches_per_start`, and stops after that many.
     """
-    spark, schema = table.sparkSession, StructType.fromDDL(job.input_columns)
-    rows, folder = table.to(schema), Folder(spark, f"{job.table.store.root}/replay")
-    dealt = rows.withColumn("waiting", F.floor(F.rand(_DEALING_SEED) * sum(batches_per_start)))
-    dealt.write.partitionBy("waiting").parquet(folder.path)
-    delivered = 0
-    for batches in batches_per_start:
-        files = [_deliver(folder, number, rows) for number in range(delivered, delivered + batches)]
-        delivered += batches
-        reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max(files))
-        job.start(reader.parquet(f"{unglobbed(folder.path)}/delivered-*")).awaitTermination()
+    schema = StructType.fromDDL(job.input_columns)
+    feeds = [_Feed(table.to(schema), sum(batches_per_start)) for table in tables]
+    for first, stop in pairwise(accumulate(batches_per_start, initial=0)):
+        job.start(*(feed.deliver(range(first, stop)) for feed in feeds)).awaitTermination()
     return job.result()
 
 
-def _deliver(folder: Folder, number: int, rows: DataFrame) -> int:
-    """Show one batch's files to the stream, and return how many they are."""
-    waiting, delivered = f"waiting={number}", f"delivered-{number}"
-    if waiting not in folder:
-        write_dataset(rows.limit(0), folder / waiting)
-    folder.rename(waiting, delivered)
-    return sum(name.startswith("part-") for name in Folder(rows.sparkSession, folder / delivered).names())
+class _Feed:
+    """A table written as numbered batches of files, which a stream sees only once they are delivered."""
+
+    def __init__(self, rows: DataFrame, batches: int):
+        self._rows = rows
+        self._spark = rows.sparkSession
+        self._folder = Folder(self._spark, scratch_path(self._spark, "replay"))
+        dealt = rows.withColumn("waiting", F.floor(F.rand(_DEALING_SEED) * batches))
+        dealt.write.partitionBy("waiting").parquet(self._folder.path)
+
+    def deliver(self, numbers: range) -> DataFrame:
+        """Deliver more batches, and return the stream of all delivered so far."""
+        files_per_batch = max(map(self._deliver_one, numbers))
+        reader = self._spark.readStream.schema(self._rows.schema).option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(f"{unglobbed(self._folder.path)}/delivered-*")
+
+    def _deliver_one(self, number: int) -> int:
+        waiting, delivered = f"waiting={number}", f"delivered-{number}"
+        if waiting not in self._folder:
+            write_dataset(self._rows.limit(0), self._folder / waiting)
+        self._folder.rename(waiting, delivered)
+        return sum(name.startswith("part-") for name in Folder(self._spark, self._folder / delivered).names())

@@ -1,4 +1,4 @@
-"""Comparing Spark's results with DuckDB's."""
+"""Comparing Spark's results with expected rows and with DuckDB's."""
 
 import math
 from collections import Counter
@@ -9,6 +9,22 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 
+def rows_of(result: DataFrame, *columns: str) -> Counter:
+    """The rows, or just some of their columns, as a multiset of tuples."""
+    return Counter(_tuples((result.select(*columns) if columns else result).toArrow()))
+
+
+def assert_rows(result: DataFrame, *expected: tuple) -> None:
+    """Exactly these rows, in any order."""
+    assert rows_of(result) == Counter(expected), f"found {sorted(rows_of(result).elements(), key=repr)}"
+
+
+def final_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution settled on."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a folder's tables."""
     with duckdb.connect() as connection:
