@@ -88,7 +88,7 @@ def extract_delta_listed(spark: SparkSession, data_dir: str) -> DataFrame:
     def land(name: str) -> DataFrame:
         entity = catalog.describe_table("core", name, tables[name].schema)
         extraction = Extraction.of(entity, ("promos", "baselines"), "last_modified_date")
-        landed = extraction.land(tables, root, WEEK).withColumnRenamed(CONTROL_COLUMN, "qc_count")
+        landed = extraction.land(tables, root, WEEK).rows.withColumnRenamed(CONTROL_COLUMN, "qc_count")
         return landed.select(
             F.lit(name).alias("entity_name"),
             landed[0].alias("row_id"),

@@ -32,17 +32,13 @@ def check_extracts(listing: DataFrame, column_listing: DataFrame, lake_root: str
         "required",
         "lines",
     )
-    lines = headed.withColumn("line", F.explode_outer("lines")).withColumn(
-        "fields", evaluated_once(F.split("line", FIELD_SEPARATOR))
-    )
-    stated = F.when(F.size("fields") == F.col("width"), parse_digits(F.try_element_at("fields", F.lit(-1))))
-    gaps = F.size(F.filter("required", lambda place: F.get("fields", place) == ""))
-    counts = lines.groupBy("file_path", "header_ok").agg(
-        F.count(stated).alias("good_rows"),
-        (F.count("line") - F.count(stated)).alias("bad_rows"),
-        F.max(stated).alias("qc_count"),
-        F.min(stated).alias("least_stated"),
-        or_zero(F.sum(F.when(stated.isNotNull(), gaps))).alias("gaps"),
+    by_file = _judged_lines(headed).groupBy("file_path", "header_ok")
+    counts = by_file.agg(
+        F.count("stated").alias("good_rows"),
+        (F.count_if("is_line") - F.count("stated")).alias("bad_rows"),
+        F.max("stated").alias("qc_count"),
+        F.min("stated").alias("least_stated"),
+        or_zero(F.sum(F.when(F.isnotnull("stated"), F.col("gaps")))).alias("gaps"),
     )
     good_rows, header_ok = F.col("good_rows"), F.col("header_ok")
     counts_agree = (or_zero("qc_count") == good_rows) & (or_zero("least_stated") == good_rows)
@@ -54,6 +50,19 @@ def check_extracts(listing: DataFrame, column_listing: DataFrame, lake_root: str
     ).drop("least_stated", "gaps")
 
 
+def _judged_lines(files: DataFrame) -> DataFrame:
+    """Per line, the count `stated` if it is good, and its empty required fields. A file without any keeps a row."""
+    lines = files.withColumn("line", F.explode_outer("lines"))
+    stated = F.when(F.size("fields") == F.col("width"), parse_digits(F.try_element_at("fields", F.lit(-1))))
+    return lines.withColumn("fields", evaluated_once(F.split("line", FIELD_SEPARATOR))).select(
+        "file_path",
+        "header_ok",
+        F.isnotnull("fields").alias("is_line"),
+        stated.alias("stated"),
+        F.size(F.filter("required", lambda place: F.get("fields", place) == "")).alias("gaps"),
+    )
+
+
 def _with_scan_date(files: DataFrame, column_listing: DataFrame) -> DataFrame:
     """Add the scan in force on the load date. The list of scans has at most one entry per day."""
     scans = files.withColumn("scans", column_listing.agg(F.collect_set("scan_date")).scalar())

@@ -13,8 +13,8 @@ from lakeferry.operators.ordering import with_fresh_ids
 from lakeferry.plans.planning.feed import ARRIVAL_ORDER, BASELINE_KEY, rejected_lines, valid_lines
 from lakeferry.plans.planning.queues import is_pending_file
 from lakeferry.sources.snapshots import SnapshotStore
-from lakeferry.workspace import materialize
 
+INCOMING = "baseline_incoming"
 UPDATES = "baseline_updates"
 INSERTS = "baseline_inserts"
 QUARANTINE = "baseline_quarantine"
@@ -29,7 +29,9 @@ def apply_pending_files(store: SnapshotStore, run_time: datetime) -> None:
     entries, baselines = store["queue_entries"], store["baselines"]
     pending = entries.where(is_pending_file())
     feed = having_match(store["baseline_feed"], pending, {"file_id": "entry_id"})
-    store.commit(_changes(feed, baselines, run_time))
+    # Stored, their size is known, so a small night's lines are broadcast and the baselines not shuffled.
+    store.commit({INCOMING: latest_per_key(valid_lines(feed), BASELINE_KEY, ARRIVAL_ORDER)})
+    store.commit(_changes(store[INCOMING].drop(*ARRIVAL_ORDER), baselines, run_time))
     if pending.isEmpty():
         return
     updated = apply_updates(baselines, store[UPDATES], ["baseline_id"]).drop("updated")
@@ -62,9 +64,8 @@ def recalculate_flagged(store: SnapshotStore) -> int:
     return pending_count
 
 
-def _changes(feed: DataFrame, baselines: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
-    """What the feed changes in active rows, and the rows that it adds for keys without one."""
-    winners = materialize(latest_per_key(valid_lines(feed), BASELINE_KEY, ARRIVAL_ORDER).drop(*ARRIVAL_ORDER))
+def _changes(winners: DataFrame, baselines: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
+    """What the winning lines change in active rows, and the rows that they add for keys without one."""
     active = baselines.where(is_active())
     touched = [
         F.col("qty").alias("input_qty"),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import is_active, timestamp
+from lakeferry.operators.merge import update_where
 from lakeferry.plans.planning.queues import COPY_TASK, in_queue, record_outcomes
 from lakeferry.sources.formats import write_dataset
 from lakeferry.sources.snapshots import SnapshotStore, Tables
@@ -22,8 +23,8 @@ def serve_copy_tasks(store: SnapshotStore, root: str, run_time: datetime) -> Dat
     """Copy the tables to `root/<client>_<run time>` for each active task, and record the outcomes.
 
     The source is extracted once and each copy is a parallel write of that extract. A client's folder
-    appears whole or not at all, and one failure spares the other clients. Returns each task's
-    `task_id`, `success` and `folder`.
+    appears whole or not at all, and one failure spares the other clients. Only failed tasks stay
+    active. Returns each task's `task_id`, `success` and `folder`.
     """
     spark, entries = store.spark, store["queue_entries"]
     tasks = entries.where(in_queue(COPY_TASK) & is_active()).select(
@@ -40,7 +41,9 @@ def serve_copy_tasks(store: SnapshotStore, root: str, run_time: datetime) -> Dat
     success = F.isnotnull("folder") & ~F.col("folder").isin(failed)
     if requested:
         outcomes = tasks.withColumns({"success": success, "event_time": timestamp(run_time)})
-        store.commit({"queue_entries": record_outcomes(entries, outcomes).drop("marked")})
+        served = F.col("marked") & (F.col("success") == 1)
+        recorded = update_where(record_outcomes(entries, outcomes), served, {"disabled": F.lit(1)})
+        store.commit({"queue_entries": recorded.drop("marked")})
     return tasks.select(
         F.col("entry_id").alias("task_id"),
         success.cast("int").alias("success"),
@@ -60,9 +63,10 @@ def _copy(tables: Tables, target: Folder, name: str) -> bool:
     if name in target:
         return True
     try:
-        with target.staged(name) as draft:
+        with target.draft() as draft:
             for table, rows in tables.items():
-                write_dataset(rows, f"{draft}/{table}")
+                write_dataset(rows, target / f"{draft}/{table}")
+            target.rename(draft, name)
     except Exception:
         _log.exception("the copy %s failed", name)
         return False

@@ -5,6 +5,7 @@ asked for, the mean seen there takes over as its examples accumulate. Training i
 exact sums, so the same examples give the same model however they are partitioned.
 """
 
+import logging
 from dataclasses import dataclass
 from datetime import date
 from typing import Self
@@ -23,6 +24,8 @@ TEST_ERROR = "response_test_error"
 # The number of examples that the mechanic's line counts for beside those seen at one discount.
 LINE_WEIGHT = 1
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class ResponseModel:
@@ -93,7 +96,7 @@ def response_examples(promos: DataFrame, lines: DataFrame, test_from: date) -> D
 def train_and_score(store: SnapshotStore, test_from: date) -> DataFrame:
     """Fit on promotions that started before `test_from`, save the model, and score all lines with it.
 
-    The mean absolute error on later promotions is noted in the store as `response_test_error`.
+    The mean absolute error on later promotions is logged, and noted in the store as `response_test_error`.
     """
     examples = response_examples(store["promos"], store["promo_lines"], test_from)
     ResponseModel.fit(examples.where(F.col("split") == "train")).save(store)
@@ -102,6 +105,7 @@ def train_and_score(store: SnapshotStore, test_from: date) -> DataFrame:
     error = F.avg(F.abs(F.col("predicted_ratio") - F.col("actual_ratio"))).alias("mean_absolute_error")
     tested = store[PREDICTIONS].where(F.col("split") == "test").agg(F.count("*").alias("rows"), error)
     store.commit(notes={TEST_ERROR: tested.first().asDict()})
+    _log.info("test error of the response model: %s", store.note(TEST_ERROR))
     return store[PREDICTIONS]
 
 

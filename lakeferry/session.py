@@ -11,6 +11,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Multi-step jobs compile far more than the default 100 plans, many of them repeatedly.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # With a class loader per session, tasks compile each plan anew and look its classes up remotely.

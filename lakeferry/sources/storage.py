@@ -51,23 +51,26 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Add a control file, which appears whole or not at all."""
-        with self.staged(name) as draft, closing(self._fs.create(self._make_path(draft), False)) as stream:
-            stream.write(text.encode())
+        with self.draft() as draft:
+            with closing(self._fs.create(self._make_path(self / draft), False)) as stream:
+                stream.write(text.encode())
+            self.rename(draft, name)
 
     @contextmanager
-    def staged(self, name: str) -> Iterator[str]:
-        """Yield a new hidden path to fill, which becomes `name` on success and is dropped on failure."""
-        draft = f"_draft-{uuid.uuid4().hex}"
+    def draft(self) -> Iterator[str]:
+        """Yield a new hidden name to fill and then `rename`. What is still under it afterwards is dropped."""
+        name = f"_draft-{uuid.uuid4().hex}"
         try:
-            yield self / draft
-            self.rename(draft, name)
-        except BaseException:
-            self._fs.delete(self._make_path(self / draft), True)
-            raise
+            yield name
+        finally:
+            self._fs.delete(self._make_path(self / name), True)
 
     def rename(self, old: str, new: str) -> None:
-        """Give a child a name that no other has."""
-        if new in self or not self._fs.rename(self._make_path(self / old), self._make_path(self / new)):
+        """Move a child to a relative path that is still free."""
+        target = self._make_path(self / new)
+        if "/" in new:
+            self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(self._make_path(self / old), target):
             raise FileExistsError(self / new)
 
     def _children(self) -> list:

@@ -59,8 +59,9 @@ class FolderTopic:
             "msg_key",
             "msg_value",
         )
-        with self._folder.staged(f"{number:09d}") as draft:
-            write_dataset(records, draft)
+        with self._folder.draft() as draft:
+            write_dataset(records, self._folder / draft)
+            self._folder.rename(draft, f"{number:09d}")
 
     def read(self) -> DataFrame:
         """All messages."""

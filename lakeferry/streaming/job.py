@@ -55,7 +55,11 @@ class StreamJob(ABC):
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Keep state off the heap unless the session says otherwise. A query copies its settings as it starts."""
-    unset = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    settings = dict(_STATE_SETTINGS)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and the default 200 would swamp one machine.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
     for key, value in unset.items():
         spark.conf.set(key, value)
     try:

@@ -4,8 +4,10 @@ from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeferry.plans.audit.reports import audit_entities, audit_runs, derive_marks
 from lakeferry.plans.audit.trail import read_trail
@@ -83,6 +85,21 @@ def test_inspection_finds_missing_and_damaged_extracts(spark, shop, root):
     )
 
 
+def test_an_extract_that_fails_midway_leaves_nothing_and_spares_the_earlier_one(spark, frame, tmp_path):
+    sound = frame("id int", (1,), (2,))
+    failing = sound.withColumn("id", F.when(F.col("id") == 2, F.raise_error("link down")).otherwise(F.col("id")))
+    extraction = Extraction(describe_table("s", "t", sound.schema))
+
+    def land(rows):
+        return extraction.land(SimpleNamespace(spark=spark, read_entity=lambda entity: rows), str(tmp_path))
+
+    earlier = land(sound)
+    with pytest.raises(Exception, match="link down"):
+        land(failing)
+    assert_rows(earlier.rows, (1, 2), (2, 2))
+    assert [path.name for path in tmp_path.iterdir()] == ["s"]
+
+
 def test_an_entity_cannot_land_outside_its_folder(tables, root):
     with pytest.raises(ValueError, match="no place"):
         Extraction(describe_table("..", "promos", tables["promos"].schema)).land(tables, root)

@@ -130,6 +130,7 @@ def test_a_failed_copy_leaves_nothing_and_spares_other_clients(spark, frame, tab
     served = fan_out.serve_copy_tasks(store, f"{root}/clients", RUN_TIME)
     assert rows_of(served, "success") == {(0,): 1, (1,): 1}
     assert rows_of(store["queue_entries"], "entry_id", "success") == rows_of(served, "task_id", "success")
+    assert rows_of(store["queue_entries"], "success", "disabled") == {(0, 0): 1, (1, 1): 1}
     assert [path.name for path in Path(root, "clients").iterdir()] == [served.dropna().first().folder]
 
 

@@ -53,8 +53,8 @@ def test_the_slower_of_two_writers_is_refused(spark, frame, store):
 
 
 def test_a_draft_that_fails_leaves_nothing(spark, tmp_path):
-    with pytest.raises(ZeroDivisionError), Folder(spark, str(tmp_path)).staged("result") as draft:
-        Path(draft).write_text("half")
+    with pytest.raises(ZeroDivisionError), Folder(spark, str(tmp_path)).draft() as draft:
+        Path(tmp_path, draft).write_text("half")
         raise ZeroDivisionError
     assert list(tmp_path.iterdir()) == []
 
