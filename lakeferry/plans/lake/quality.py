@@ -8,7 +8,7 @@ from lakeferry.functions.paths import LAKE_ROOT
 from lakeferry.functions.values import or_zero
 from lakeferry.operators.control import CONTROL_COLUMN
 from lakeferry.operators.joins import lookup
-from lakeferry.plans.lake.extracts import split_bodies
+from lakeferry.plans.lake.extracts import split_bodies, spread_large_files
 from lakeferry.plans.lake.layout import extract_files
 from lakeferry.sources.formats import FIELD_SEPARATOR
 
@@ -30,6 +30,7 @@ def check_extracts(listing: DataFrame, column_listing: DataFrame, lake_root: str
         F.coalesce(F.col("header") == F.col("expected_header"), F.lit(False)).alias("header_ok"),
         F.size(F.split("header", FIELD_SEPARATOR)).alias("width"),
         "required",
+        "size_bytes",
         "lines",
     )
     by_file = _judged_lines(headed).groupBy("file_path", "header_ok")
@@ -52,7 +53,7 @@ def check_extracts(listing: DataFrame, column_listing: DataFrame, lake_root: str
 
 def _judged_lines(files: DataFrame) -> DataFrame:
     """Per line, the count `stated` if it is good, and its empty required fields. A file without any keeps a row."""
-    lines = files.withColumn("line", F.explode_outer("lines"))
+    lines = spread_large_files(files.select("*", F.posexplode_outer("lines").alias("line_no", "line")))
     stated = F.when(F.size("fields") == F.col("width"), parse_digits(F.try_element_at("fields", F.lit(-1))))
     return lines.withColumn("fields", evaluated_once(F.split("line", FIELD_SEPARATOR))).select(
         "file_path",

@@ -164,6 +164,8 @@ def _files() -> list[dict]:
         **dict.fromkeys(("bare.csv", "/plain.csv", "/m/#MAINTENANCE/old/#MAINTENANCE/new", "/m/#MAINTENANCE/oldest")),
     }
     files = [{"file_path": path, "body": body and body.replace("|", "\x01")} for path, body in bodies.items()]
+    for claimed_large in files[::2]:
+        claimed_large["size_bytes"] = 2**40
     folder = {"file_path": "/m/#MAINTENANCE/old", "is_dir": True, "modified_at": datetime(2024, 6, 28, 23, 59)}
     return [{"is_dir": False, "size_bytes": 5, "modified_at": datetime(2024, 6, 29), **row} for row in (*files, folder)]
 
