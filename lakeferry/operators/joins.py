@@ -1,4 +1,4 @@
-"""Many-to-one joins whose hot keys adaptive execution can always split.
+"""Equi-joins whose hot keys adaptive execution can always split.
 
 Spark splits a skewed join partition only if both inputs come straight from a shuffle and no later
 step counts on the join's partitioning. Joining to an aggregate of the same key, or grouping by that
@@ -16,7 +16,7 @@ Keys = Sequence[str] | Mapping[str, str]
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
-    """Give each row the other columns of its match in `table`. Null keys match nothing.
+    """Give each row the other columns of its match, or matches, in `table`. Null keys match nothing.
 
     `on` names the key columns, or maps their names in `rows` to those in `table`.
     """

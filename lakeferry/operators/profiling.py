@@ -1,30 +1,37 @@
 """Profiles of large tables from mergeable sketches of a fixed size."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lakeferry.functions.values import exactly
+from lakeferry.functions.values import exactly, or_zero
 from lakeferry.workspace import report_frame
 
-# Sketch sizes: 0.6% standard error for distinct counts, 0.02% rank error for quantiles.
+# Sketch sizes: 0.6% standard error for distinct counts, under 0.1% rank error for quantiles.
 _DISTINCT_SKETCH_BITS = 15
-_QUANTILE_SKETCH_SIZE = 16384
+_QUANTILE_SKETCH_SIZE = 4096
+_PARTITIONS_PER_MERGE = 512
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per column, in one scan: exact row and null counts and the approximate number of distinct values."""
 
-    def profile(name: str) -> Column:
+    def partial(name: str) -> Column:
         value = exactly(name)
         sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _DISTINCT_SKETCH_BITS)
+        counts = F.count("*").alias("rows"), F.count_if(value.isNull()).alias("nulls")
+        return F.struct(*counts, sketch.alias("sketch")).alias(name)
+
+    def whole(name: str) -> Column:
+        parts = exactly(name)
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.hll_sketch_estimate(sketch).alias("approx_distinct"),
+            or_zero(F.sum(parts["rows"])).alias("row_count"),
+            or_zero(F.sum(parts["nulls"])).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(parts["sketch"])).alias("approx_distinct"),
         )
 
-    return table.agg(F.array(*map(profile, table.columns)).alias("columns")).select(F.inline("columns"))
+    partials = _by_neighbouring_partitions(table).agg(*map(partial, table.columns))
+    return partials.agg(F.array(*map(whole, table.columns)).alias("columns")).select(F.inline("columns"))
 
 
 def even_id_ranges(table: DataFrame, id_column: str, ranges: int) -> DataFrame:
@@ -34,7 +41,7 @@ def even_id_ranges(table: DataFrame, id_column: str, ranges: int) -> DataFrame:
     """
     ids = table.select(exactly(id_column).cast("bigint").alias("id")).dropna()
     upper_ids = _quantiles(ids, ranges)
-    range_no = F.size(F.filter(F.lit(upper_ids), lambda upper_id: upper_id < F.col("id"))) + 1
+    range_no = sum(((F.col("id") > upper_id).cast("int") for upper_id in upper_ids), F.lit(1))
     counts = ids.groupBy(range_no.alias("range_no")).agg(F.count("*").alias("row_count"))
     bounds = [
         {"range_no": number, "lower_id": lower_id, "upper_id": upper_id}
@@ -45,7 +52,15 @@ def even_id_ranges(table: DataFrame, id_column: str, ranges: int) -> DataFrame:
 
 
 def _quantiles(ids: DataFrame, count: int) -> list[int | None]:
-    sketch = F.kll_sketch_agg_bigint("id", _QUANTILE_SKETCH_SIZE)
+    partials = _by_neighbouring_partitions(ids).agg(
+        F.kll_sketch_agg_bigint("id", _QUANTILE_SKETCH_SIZE).alias("sketch"), F.max("id").alias("id")
+    )
+    sketch = F.kll_merge_agg_bigint("sketch", _QUANTILE_SKETCH_SIZE)
     quantiles = F.kll_sketch_get_quantile_bigint(sketch, F.lit([(k + 1) / count for k in range(count)]))
-    cuts, greatest = ids.agg(F.when(F.count("*") > 0, quantiles), F.max("id")).first()
+    cuts, greatest = partials.agg(F.when(F.count("*") > 0, quantiles), F.max("id")).first()
     return [*cuts[:-1], greatest] if cuts else [None] * count
+
+
+def _by_neighbouring_partitions(rows: DataFrame) -> GroupedData:
+    """A first level of merging, so that no task gets the sketches of every partition of a huge table."""
+    return rows.groupBy(F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE).alias("_merge_group"))

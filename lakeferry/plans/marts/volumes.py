@@ -1,6 +1,7 @@
 """Volumes over time and up the customer tree. All take `items`, the ERP's `current_items`."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -67,8 +68,8 @@ def trend_forecast(items: DataFrame, start: date, history_weeks: int, last_week:
     )
     middle = (history_weeks - 1) / 2
     spread = history_weeks * (history_weeks**2 - 1) / 12
-    total, moment = F.sum("volume").cast("double"), F.sum(F.col("volume") * F.col("week")).cast("double")
-    slope = (moment - middle * total) / spread
+    total = F.sum("volume").cast("double")
+    slope = F.sum(F.col("volume") * (F.col("week") - F.lit(Decimal(middle)))).cast("double") / spread
     fitted = weekly.groupBy("product_id").agg(
         F.count("*").cast("int").alias("active_weeks"),
         (total / history_weeks - slope * middle).alias("intercept"),

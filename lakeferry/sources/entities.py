@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import datetime
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,10 +66,18 @@ class Entity:
         raise LookupError(f"{self.schema}.{self.name}: the source has nothing named {name}")
 
 
+class ChangedBetween(NamedTuple):
+    """The rows whose `column` lies from `start` to `end`, both included."""
+
+    column: str
+    start: datetime
+    end: datetime
+
+
 class Source(Protocol):
     """Anything that catalogued tables can be extracted from."""
 
     spark: SparkSession
 
-    def read_entity(self, entity: Entity) -> DataFrame:
-        """The table's rows, with offset timestamps as text."""
+    def read_entity(self, entity: Entity, changed: ChangedBetween | None = None) -> DataFrame:
+        """The table's rows, with offset timestamps as text. Those that aren't `changed` may be left out."""

@@ -21,6 +21,7 @@ DELIMITED = "delimited"
 CSV = "csv"
 FORMATS = (PARQUET, DELIMITED, CSV)
 
+_SPARK_FILES = ("part-", "_SUCCESS", "_temporary", "spark-staging")
 _SEPARATORS = {DELIMITED: FIELD_SEPARATOR, CSV: ","}
 # Null in a table of one column, whose empty line readers would skip. Text like it gets one more backslash.
 _LONE_NULL = r"\N"
@@ -41,7 +42,7 @@ def write_dataset(rows: DataFrame, path: str, data_format: str = PARQUET) -> Dat
     A path that holds anything but a dataset is refused.
     """
     spark = rows.sparkSession
-    strangers = [name for name in Folder(spark, path).names() if not name.startswith(("part-", "_", "."))]
+    strangers = [name for name in Folder(spark, path).names() if not name.lstrip(".").startswith(_SPARK_FILES)]
     if strangers:
         raise FileExistsError(f"{path} is not a dataset: it holds {strangers[0]}")
     if data_format == PARQUET:

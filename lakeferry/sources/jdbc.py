@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DecimalType, IntegralType, StructType
 
 from lakeferry.operators.control import require_count
-from lakeferry.sources.entities import Entity
+from lakeferry.sources.entities import ChangedBetween, Entity
 from lakeferry.workspace import report_frame
 
 _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
 _BUCKETS_PER_RANGE = 128
 _LOAD_ATTEMPTS = 3
+# COUNT(*) has only 32 bits in SQL Server.
+_ROW_COUNT = "SUM(CAST(1 AS BIGINT)) AS n"
 # A `:name` marker, or a stretch of SQL in which a colon is no marker: literal, identifier, comment, cast.
 _MARKER = re.compile(r"""'[^']*'|"[^"]*"|--[^\n]*|/\*.*?\*/|::|:([A-Za-z_]\w*)""", re.DOTALL)
 
@@ -47,7 +49,7 @@ class JdbcDatabase:
 
     def count(self, table: str) -> int:
         """The row count that the database itself reports."""
-        return self._select(f"SELECT SUM(CAST(1 AS BIGINT)) AS n FROM {table}").first()[0] or 0
+        return int(self._select(f"SELECT {_ROW_COUNT} FROM {table}").first()[0] or 0)
 
     def read(self, table: str, split_column: str | None = None, ranges: int | None = None) -> DataFrame:
         """Read a table in ranges of a whole-number column, by default its first one.
@@ -73,8 +75,11 @@ class JdbcDatabase:
         result = f"({bind_parameters(sql, parameters or {})}) result"
         return self.read(result, split_column, ranges=None if split_column else 1)
 
-    def read_entity(self, entity: Entity) -> DataFrame:
-        """A catalogued table. Offset timestamps become text in the database, where they still have one."""
+    def read_entity(self, entity: Entity, changed: ChangedBetween | None = None) -> DataFrame:
+        """A catalogued table. Offset timestamps become text in the database, where they still have an offset.
+
+        The database picks the `changed` rows before that, so it can use an index, and only they are split.
+        """
         columns = (
             f"CAST(CAST({quoted(name)} AS {source_type}(7)) AS VARCHAR(34)) AS {quoted(name)}"
             if source_type in entity.dialect.offset_types
@@ -82,6 +87,8 @@ class JdbcDatabase:
             for name, source_type, *_ in entity.columns
         )
         table = f"{quoted(entity.schema)}.{quoted(entity.name)}"
+        if changed:
+            table += f" WHERE {quoted(changed.column)} BETWEEN {_literal(changed.start)} AND {_literal(changed.end)}"
         return self.read(f"(SELECT {', '.join(columns)} FROM {table}) entity")
 
     def create_table(self, table: str, schema: StructType, index: str | None = None) -> None:
@@ -125,7 +132,7 @@ class JdbcDatabase:
         return self.spark.read.jdbc(self._url, f"({sql}) summary", properties=self._options)
 
     def _even_ranges(self, table: str, column: str, ranges: int) -> list[str]:
-        """Conditions that every row meets exactly one of, cut along a histogram taken in the database.
+        """Conditions that every row meets exactly one of, cut along a small histogram taken in the database.
 
         Spark's own ranges are of equal width, which leaves most rows in one if values are uneven.
         """
@@ -135,8 +142,7 @@ class JdbcDatabase:
         low, width = int(low), int(high - low) // (ranges * _BUCKETS_PER_RANGE) + 1
         buckets = f"SELECT (CAST({column} AS BIGINT) - ({low})) / {width} AS bucket FROM {table}"
         histogram = self._select(
-            f"SELECT bucket, SUM(CAST(1 AS BIGINT)) AS n FROM ({buckets}) buckets "
-            "WHERE bucket IS NOT NULL GROUP BY bucket"
+            f"SELECT bucket, {_ROW_COUNT} FROM ({buckets}) buckets WHERE bucket IS NOT NULL GROUP BY bucket"
         )
         cuts = [low + bucket * width for bucket in _even_cuts(sorted(histogram.collect()), ranges)]
         if not cuts:

@@ -18,7 +18,7 @@ class Folder:
     """A folder, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
         self._make_path = spark._jvm.org.apache.hadoop.fs.Path
         self._own = self._make_path(self.path)
         self._fs = self._own.getFileSystem(spark._jsc.hadoopConfiguration())

@@ -4,7 +4,7 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeferry.sources.entities import Entity
+from lakeferry.sources.entities import ChangedBetween, Entity
 from lakeferry.sources.formats import read_dataset
 from lakeferry.sources.storage import Folder
 
@@ -37,8 +37,8 @@ class TableFolder(Tables):
     def __len__(self) -> int:
         return sum(1 for _ in self)
 
-    def read_entity(self, entity: Entity) -> DataFrame:
-        """The table of the entity's name, in whatever schema the catalog lists it."""
+    def read_entity(self, entity: Entity, changed: ChangedBetween | None = None) -> DataFrame:
+        """The table of the entity's name, in whatever schema. Spark pushes filters down to it by itself."""
         return self[entity.spelling_in(self, entity.name)]
 
 

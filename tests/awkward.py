@@ -224,6 +224,8 @@ def _promos() -> list[dict]:
 
 
 def _lines() -> list[dict]:
+    """Unusual links and budgets, then corrections that point to the ids just beyond the greatest."""
+
     def line(kind: str, promo: int | None, parent: int | None = None, **values) -> dict:
         links = {"promo_id": promo, "parent_line_id": parent}
         return {"line_kind": kind, **{name: FIRST_ID + to for name, to in links.items() if to is not None}, **values}
@@ -238,4 +240,5 @@ def _lines() -> list[dict]:
         *(line("support", promo, budget) for promo, budget in ((0, 0), (1, 0), (2, 0), (1, 1), (3, 1), (4, 1), (3, 2))),
         *(line("product", promo, product_id=FIRST_ID + 39) for promo in (0, 1, 2)),
     ]
-    return _numbered("line_id", rows, disabled=0)
+    orphans = [line("correction", 0, 400 + parent, uplift_pct=Decimal(500)) for parent in range(400 - len(rows))]
+    return _numbered("line_id", rows + orphans, disabled=0)

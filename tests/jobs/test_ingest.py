@@ -91,7 +91,7 @@ def test_an_extract_that_fails_midway_leaves_nothing_and_spares_the_earlier_one(
     extraction = Extraction(describe_table("s", "t", sound.schema))
 
     def land(rows):
-        return extraction.land(SimpleNamespace(spark=spark, read_entity=lambda entity: rows), str(tmp_path))
+        return extraction.land(SimpleNamespace(spark=spark, read_entity=lambda entity, changed: rows), str(tmp_path))
 
     earlier = land(sound)
     with pytest.raises(Exception, match="link down"):

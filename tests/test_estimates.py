@@ -21,6 +21,7 @@ from lakeferry.sources.tables import read_table
 from tests.comparing import assert_rows, rows_of, run_sql
 
 EXAMPLES = "mechanic string, discount_pct decimal(5,2), actual_ratio double"
+MANY_IDS = [step**3 for step in range(100_000)]
 
 
 def assert_even(ranges: list, ids: list[int]) -> None:
@@ -56,8 +57,8 @@ def test_split_bounds_are_even(spark, awkward_dir):
     assert_even(ranges, pq.read_table(f"{awkward_dir}/operation_log.parquet")["id"].to_pylist())
 
 
-@pytest.mark.parametrize("ids", [[7], [2**62 + step for step in range(500)], [*range(100), *[50] * 400]])
-def test_split_bounds_of_few_huge_or_repeated_ids(frame, ids):
+@pytest.mark.parametrize("ids", [[7], [2**62 + step for step in range(500)], [*range(100), *[50] * 400], MANY_IDS])
+def test_split_bounds_of_few_huge_repeated_or_many_ids(frame, ids):
     assert_even(even_id_ranges(frame("id bigint", *zip(ids)), "id", 8).collect(), ids)
 
 

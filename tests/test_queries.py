@@ -1,30 +1,46 @@
 """Every ready-made query against the SQL that states its result."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.comparing import assert_matches_sql
 
-PACKAGES = ("plans.audit", "plans.exchange", "plans.ingest", "plans.lake", "plans.marts", "plans.planning", "streaming")
+PACKAGES = ("plans.planning", "streaming", "plans.ingest", "plans.marts", "plans.lake", "plans.audit", "plans.exchange")
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
 
 
-def stated_queries() -> list:
-    cases = []
+def stated_queries() -> dict[str, tuple]:
+    """Each query that has SQL of its name, with that SQL."""
+    found = {}
     for package in PACKAGES:
         queries, sql = (importlib.import_module(f"lakeferry.{package}.{name}") for name in ("queries", "sql"))
-        cases += [
-            pytest.param(query, getattr(sql, name.upper()), id=name)
-            for name, query in vars(queries).items()
-            if callable(query) and not name.startswith("_") and hasattr(sql, name.upper())
-        ]
-    return cases
-
-
-@pytest.mark.parametrize(("query", "sql"), stated_queries())
-def test_query_returns_what_its_sql_states(spark, awkward_dir, query, sql):
-    result = query(spark, awkward_dir)
-    assert_matches_sql(result, sql, awkward_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        for name, query in vars(queries).items():
+            if callable(query) and not name.startswith("_") and hasattr(sql, name.upper()):
+                found[name] = query, getattr(sql, name.upper())
+    return found
+
+
+QUERIES = stated_queries()
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_dir):
+    """Runs the selected comparisons side by side, since on small tables each leaves most cores idle."""
+
+    def compare(query, sql: str) -> None:
+        result = query(spark.newSession(), awkward_dir)
+        assert_matches_sql(result, sql, awkward_dir)
+        plan = result._jdf.queryExecution().executedPlan().toString()
+        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+    selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
+    pool = ThreadPoolExecutor(6)
+    yield {name: pool.submit(compare, *QUERIES[name]) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_returns_what_its_sql_states(comparisons, name):
+    comparisons[name].result()
