@@ -22,6 +22,7 @@ from lakeferry.plans.marts.definitions import MARTS
 from lakeferry.plans.marts.publishing import Publisher
 from lakeferry.plans.planning.fan_out import serve_copy_tasks
 from lakeferry.plans.planning.night import NightRun
+from lakeferry.plans.planning.queues import take_in_new_entries
 from lakeferry.plans.planning.scenarios import REJECTED, Scope, promote
 from lakeferry.session import build_session
 from lakeferry.sources.databases import JDBC_SETTINGS, configured_database
@@ -54,6 +55,7 @@ OPTIONS = {
     "--mart": {"required": True, "choices": [mart.name for mart in MARTS]},
     "--datasets": {"required": True, "nargs": "+", "help": "the paths to copy"},
     "--format": {"choices": FORMATS, "default": PARQUET},
+    "--one-per-line": {"action": "store_true", "help": "no text field has a line break, so files can be split"},
     "--topic": {"required": True},
     "--broker": {"required": True, "help": "kafka://<servers>, or a folder that holds topics"},
     "--batch-limit": {"type": int, "default": 10, "help": "messages from Kafka, or files from a folder, per batch"},
@@ -88,7 +90,8 @@ def run_inspect(spark: SparkSession, options: Options) -> DataFrame:
 
 def run_mirror(spark: SparkSession, options: Options) -> None:
     """Replace the local copies of datasets from another cluster or object store."""
-    mirror_datasets(spark, [Mirror(path, options.root, options.format) for path in options.datasets])
+    settings = {"data_format": options.format, "one_per_line": options.one_per_line}
+    mirror_datasets(spark, [Mirror(path, options.root, **settings) for path in options.datasets])
 
 
 def run_collect(spark: SparkSession, options: Options) -> DataFrame:
@@ -118,7 +121,9 @@ def run_promote(spark: SparkSession, options: Options) -> DataFrame:
 
 def run_copy_tasks(spark: SparkSession, options: Options) -> DataFrame:
     """Give each client with an active copy task its snapshot of the promotion tables."""
-    store = SnapshotStore(spark, options.root, TableFolder(spark, options.data))
+    tables = TableFolder(spark, options.data)
+    store = SnapshotStore(spark, options.root, tables)
+    take_in_new_entries(store, tables["queue_entries"])
     return serve_copy_tasks(store, f"{store.root}/clients", options.run_time)
 
 
@@ -156,7 +161,7 @@ def run_query(spark: SparkSession, options: Options) -> DataFrame:
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None], str]] = {
     "upload": (run_upload, "--root --run-time --system --dialect --source --allow --deny --delta-tables --first-mark"),
     "inspect": (run_inspect, "--root --run-time --system --dialect --delta-tables"),
-    "mirror": (run_mirror, "--root --datasets --format"),
+    "mirror": (run_mirror, "--root --datasets --format --one-per-line"),
     "collect": (run_collect, "--root --run-time --lake --handler"),
     "expire": (run_expire, "--root --run-time --lake"),
     "night": (run_night, "--root --run-time --data --handler"),

@@ -27,19 +27,19 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> Da
     return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 
-def having_match(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose key occurs in `table`, however often."""
-    return lookup(rows, _distinct_keys(table, on), on, "left_semi")
+def having_match(rows: DataFrame, table: DataFrame, on: Keys, unique: bool = False) -> DataFrame:
+    """The rows whose key occurs in `table`, however often. Saying that its keys are `unique` saves a shuffle."""
+    return lookup(rows, _distinct_keys(table, on, unique), on, "left_semi")
 
 
-def lacking_match(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose key is null or doesn't occur in `table`."""
-    return lookup(rows, _distinct_keys(table, on), on, "left_anti")
+def lacking_match(rows: DataFrame, table: DataFrame, on: Keys, unique: bool = False) -> DataFrame:
+    """The rows that aren't `having_match`, those with a null key included."""
+    return lookup(rows, _distinct_keys(table, on, unique), on, "left_anti")
 
 
-def flag_match(rows: DataFrame, table: DataFrame, on: Keys, flag: str) -> DataFrame:
-    """Add the boolean column `flag`: whether the row's key occurs in `table`."""
-    found = lookup(rows, _distinct_keys(table, on).withColumn(flag, F.lit(True)), on)
+def flag_match(rows: DataFrame, table: DataFrame, on: Keys, flag: str, unique: bool = False) -> DataFrame:
+    """Add the boolean column `flag`: whether the row is one of those `having_match`."""
+    found = lookup(rows, _distinct_keys(table, on, unique).withColumn(flag, F.lit(True)), on)
     return found.withColumn(flag, F.col(flag).isNotNull())
 
 
@@ -47,8 +47,9 @@ def _pairs(on: Keys) -> dict[str, str]:
     return dict(on) if isinstance(on, Mapping) else {name: name for name in on}
 
 
-def _distinct_keys(table: DataFrame, on: Keys) -> DataFrame:
-    return table.select(*_pairs(on).values()).distinct()
+def _distinct_keys(table: DataFrame, on: Keys, unique: bool) -> DataFrame:
+    keys = table.select(*_pairs(on).values())
+    return keys if unique else keys.distinct()
 
 
 def _typed_like(rows: DataFrame, pairs: Mapping[str, str], hidden: Mapping[str, str]) -> list[Column]:

@@ -22,7 +22,7 @@ def append_errors(store: SnapshotStore, events: DataFrame) -> DataFrame:
     if ERROR_LOG in store:
         log = store[ERROR_LOG]
         lengths = log.groupBy("run_id").agg(F.max("line_no").alias("logged"))
-        errors = lookup(lacking_match(errors.drop("logged"), log, ["event_id"]), lengths, ["run_id"])
+        errors = lookup(lacking_match(errors.drop("logged"), log, ["event_id"], unique=True), lengths, ["run_id"])
     lines = in_sequence(errors, ["run_id"], EVENT_ORDER).select(
         "run_id",
         (or_zero("logged") + F.col("place")).cast("int").alias("line_no"),

@@ -61,7 +61,8 @@ def check_deliveries(messages: DataFrame, listing: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("replies"), F.min("sent_at").alias("first_reply_at"))
     )
     answered = announced.join(replies, "filename", "left")
-    return flag_match(answered, listing.where(~F.col("is_dir")), {"src_path": "file_path"}, "source_exists").select(
+    files = listing.where(~F.col("is_dir"))
+    return flag_match(answered, files, {"src_path": "file_path"}, "source_exists", unique=True).select(
         *announced.columns, "source_exists", or_zero("replies").alias("replies"), "first_reply_at"
     )
 

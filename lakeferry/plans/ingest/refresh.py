@@ -36,6 +36,7 @@ class Mirror:
     """A dataset on any file system that Hadoop reaches, and the root of its local copy.
 
     The copy keeps the format and the last `kept_segments` of the path. Text without a `schema` stays text.
+    Say that its records are `one_per_line` if they are, so that a large file is copied by many tasks.
     """
 
     source_path: str
@@ -43,6 +44,7 @@ class Mirror:
     data_format: str = PARQUET
     schema: StructType | None = None
     kept_segments: int = 2
+    one_per_line: bool = False
 
     @property
     def tail(self) -> str:
@@ -56,7 +58,7 @@ class Mirror:
 
     def refresh(self, spark: SparkSession) -> None:
         """Replace the local copy, which stays readable until the new one is whole."""
-        rows = read_dataset(spark, self.source_path, self.data_format, self.schema)
+        rows = read_dataset(spark, self.source_path, self.data_format, self.schema, self.one_per_line)
         self._store(spark).commit({_MIRRORED: rows}, data_format=self.data_format)
 
     def _store(self, spark: SparkSession) -> SnapshotStore:

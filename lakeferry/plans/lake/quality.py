@@ -10,7 +10,7 @@ from lakeferry.operators.control import CONTROL_COLUMN
 from lakeferry.operators.joins import lookup
 from lakeferry.plans.lake.extracts import split_bodies, spread_large_files
 from lakeferry.plans.lake.layout import extract_files
-from lakeferry.sources.formats import FIELD_SEPARATOR
+from lakeferry.sources.text import FIELD_SEPARATOR
 
 
 def check_extracts(listing: DataFrame, column_listing: DataFrame, lake_root: str = LAKE_ROOT) -> DataFrame:

@@ -52,7 +52,7 @@ def expire_maintenance(listing: DataFrame, store: SnapshotStore, today: date, ke
     listing = listing.drop("body")
     assessment = materialize(assess_maintenance(listing, today, keep_days))
     expired = assessment.where("expired")
-    gone = having_match(_under_entries(listing), expired, {"entry": "file_path"})
+    gone = having_match(_under_entries(listing), expired, {"entry": "file_path"}, unique=True)
     store.commit({"expired_entries": expired, "remaining_listing": lacking_match(listing, gone, ["file_path"])})
     return assessment
 

@@ -36,7 +36,7 @@ def materials_in_use(nodes: DataFrame, baselines: DataFrame, erp_items: DataFram
     """The active products that an active baseline or any ERP record names, with their brand."""
     used = baselines.where(is_active()).select("product_id").union(erp_items.select("product_id"))
     products = having_match(nodes.where(is_kind("product") & is_active()), used, {"node_id": "product_id"})
-    return flag_match(products, nodes.where(is_kind("brand")), {"parent_id": "node_id"}, "branded").select(
+    return flag_match(products, nodes.where(is_kind("brand")), {"parent_id": "node_id"}, "branded", unique=True).select(
         "node_id",
         business_code("node_code").alias("material_code"),
         strip_newlines("node_name").alias("material_name"),

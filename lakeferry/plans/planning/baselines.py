@@ -28,7 +28,7 @@ def apply_pending_files(store: SnapshotStore, run_time: datetime) -> None:
     """
     entries, baselines = store["queue_entries"], store["baselines"]
     pending = entries.where(is_pending_file())
-    feed = having_match(store["baseline_feed"], pending, {"file_id": "entry_id"})
+    feed = having_match(store["baseline_feed"], pending, {"file_id": "entry_id"}, unique=True)
     # Stored, their size is known, so a small night's lines are broadcast and the baselines not shuffled.
     store.commit({INCOMING: latest_per_key(valid_lines(feed), BASELINE_KEY, ARRIVAL_ORDER)})
     store.commit(_changes(store[INCOMING].drop(*ARRIVAL_ORDER), baselines, run_time))

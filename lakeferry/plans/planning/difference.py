@@ -22,7 +22,8 @@ def store_differences(store: SnapshotStore) -> DataFrame:
     Until `roll_forward` has run once, the lines of kind previous are the previous-day values.
     """
     lines, live = store["promo_lines"], store["promos"].where(is_live())
-    store.commit({CURRENT_VALUES: _planned(having_match(active_lines(lines, PRODUCT), live, ["promo_id"]))})
+    live_lines = having_match(active_lines(lines, PRODUCT), live, ["promo_id"], unique=True)
+    store.commit({CURRENT_VALUES: _planned(live_lines)})
     previous = store[PREVIOUS_VALUES] if PREVIOUS_VALUES in store else _planned(lines.where(is_line(PREVIOUS)))
     changes = differences(previous, store[CURRENT_VALUES], _KEY, ["plan_qty"]).select(
         *_KEY,

@@ -38,7 +38,7 @@ def find_orphans(promos: DataFrame, lines: DataFrame) -> DataFrame:
     its product line. `orphan_parent`: a correction's product line has no promotion.
     """
     columns = ["line_id", "line_kind", "promo_id", "parent_line_id"]
-    checked = flag_match(lines.select(*columns), promos, ["promo_id"], "has_promo")
+    checked = flag_match(lines.select(*columns), promos, ["promo_id"], "has_promo", unique=True)
     parents = checked.where(is_line(BUDGET, PRODUCT)).select(
         "line_id", F.col("line_kind").alias("parent_kind"), F.col("has_promo").alias("parent_has_promo")
     )

@@ -58,7 +58,7 @@ def validate_feed(store: SnapshotStore) -> DataFrame:
     nodes = store["master_nodes"]
     lines = judge_lines(store["baseline_feed"].distinct())
     for kind in ("client", "product"):
-        lines = flag_match(lines, nodes.where(is_kind(kind)), {f"{kind}_id": "node_id"}, f"known_{kind}")
+        lines = flag_match(lines, nodes.where(is_kind(kind)), {f"{kind}_id": "node_id"}, f"known_{kind}", unique=True)
     judged = materialize(lines.withColumn("known_ids", F.col("known_client") & F.col("known_product")))
     is_valid = F.col("verdict") == VALID
     accepted, rejected = judged.where(is_valid).drop("week_text", "qty_text"), judged.where(~is_valid)

@@ -79,5 +79,5 @@ def release_locks(store: SnapshotStore, handler_id: str, moment: datetime) -> Da
     store.commit({"queue_entries": close_entries(before, is_own_lock(handler_id), moment)})
     locks = store["queue_entries"].where(in_queue(LOCK))
     shown = locks.select("entry_id", "promo_id", "handler_id", "process_date")
-    released = flag_match(shown, before.where(is_own_lock(handler_id)), ["entry_id"], "released")
+    released = flag_match(shown, before.where(is_own_lock(handler_id)), ["entry_id"], "released", unique=True)
     return flag_match(released, locks.where(is_open(LOCK)), ["promo_id"], "still_blocked")

@@ -107,7 +107,7 @@ class NightRun:
         self.store.copy({name: f"{snapshot}/{name}" for name in INPUT_TABLES})
 
     def _locked(self) -> DataFrame:
-        return having_match(self.store["promos"], locked_promotions(self.store), ["promo_id"])
+        return having_match(self.store["promos"], locked_promotions(self.store), ["promo_id"], unique=True)
 
     def _load_staging_tables(self) -> None:
         """Changes are taken against the night's first snapshot, so they cover all its attempts."""

@@ -49,14 +49,14 @@ def add_missing_products(store: SnapshotStore, promos: DataFrame) -> None:
 def calculate_parameters(store: SnapshotStore, promos: DataFrame) -> DataFrame:
     """Store plan and actual figures of `promos` per product line, support line and promotion; return the last."""
     lines = store["promo_lines"]
-    products = having_match(active_lines(lines, PRODUCT), promos, ["promo_id"]).select(
+    products = having_match(active_lines(lines, PRODUCT), promos, ["promo_id"], unique=True).select(
         "line_id",
         "promo_id",
         "product_id",
         *(quantity(f"{basis}_qty").alias(f"{basis}_qty") for basis in BASES),
         *(money(or_zero(F.col(f"{basis}_qty") * F.col("unit_price"))).alias(f"{basis}_value") for basis in BASES),
     )
-    supports = having_match(active_lines(lines, SUPPORT), promos, ["promo_id"]).select(
+    supports = having_match(active_lines(lines, SUPPORT), promos, ["promo_id"], unique=True).select(
         "line_id", "promo_id", *(money(or_zero(f"{basis}_cost")).alias(f"{basis}_support") for basis in BASES)
     )
     store.commit({PRODUCT_RESULTS: products, SUPPORT_RESULTS: supports})

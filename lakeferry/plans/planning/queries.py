@@ -75,7 +75,7 @@ def baseline_recalculate(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = store["baselines"].where(baselines.is_flagged())
     pending_count = baselines.recalculate_flagged(store)
     after = store["baselines"].select("baseline_id", "sell_in_qty", "sell_out_qty", "need_processing")
-    marked = flag_match(after, flagged, ["baseline_id"], "recalculated")
+    marked = flag_match(after, flagged, ["baseline_id"], "recalculated", unique=True)
     return marked.withColumn("pending_count", F.lit(pending_count).cast("bigint"))
 
 
@@ -103,7 +103,7 @@ def promo_products_add_new(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, data_dir)
     promotions.add_missing_products(store, store["promos"].where(is_live()))
     products = store["promo_lines"].where(is_line(PRODUCT))
-    lines = flag_match(products, store[promotions.NEW_LINES], ["line_id"], "inserted")
+    lines = flag_match(products, store[promotions.NEW_LINES], ["line_id"], "inserted", unique=True)
     old_id = F.when(~F.col("inserted"), F.col("line_id")).alias("old_id")
     return lines.select(old_id, "promo_id", "product_id", "disabled", "inserted")
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.values import is_active, or_zero, timestamp
 from lakeferry.operators.latest import latest_per_key
-from lakeferry.operators.merge import update_where
+from lakeferry.operators.merge import insert_new, update_where
 from lakeferry.operators.ordering import in_sequence
 from lakeferry.plans.audit.events import EVENT_ORDER, distinct_events, is_event
 from lakeferry.sources.snapshots import SnapshotStore
@@ -75,6 +75,12 @@ def close_entries(entries: DataFrame, which: Column, moment: datetime) -> DataFr
     return update_where(entries, which, {"process_date": timestamp(moment)})
 
 
+def take_in_new_entries(store: SnapshotStore, entries: DataFrame) -> None:
+    """Add the application's entries that the stored queues lack, keeping the outcomes recorded on the others."""
+    if "queue_entries" in store:
+        store.commit({"queue_entries": insert_new(store["queue_entries"], entries, ["entry_id"])})
+
+
 def mark_processed(store: SnapshotStore, events: DataFrame, run_succeeded: bool, end_time: datetime) -> DataFrame:
     """Record each entry's latest audited outcome and, only after a good run, close the open incidents.
 

@@ -81,18 +81,18 @@ def stage_copies(store: SnapshotStore, scope: Scope) -> Tables:
     """
     promos, lines = store["promos"], store["promo_lines"]
     chosen = promos.where(scope.contains())
-    products = having_match(active_lines(lines, PRODUCT), chosen, ["promo_id"])
-    supports = having_match(active_lines(lines, SUPPORT), chosen, ["promo_id"])
+    products = having_match(active_lines(lines, PRODUCT), chosen, ["promo_id"], unique=True)
+    supports = having_match(active_lines(lines, SUPPORT), chosen, ["promo_id"], unique=True)
     children = {
         BUDGET: having_match(active_lines(lines, BUDGET), supports, {"line_id": "parent_line_id"}),
         PRODUCT: products,
         SUPPORT: supports,
-        CORRECTION: having_match(active_lines(lines, CORRECTION), products, {"parent_line_id": "line_id"}),
+        CORRECTION: having_match(active_lines(lines, CORRECTION), products, {"parent_line_id": "line_id"}, unique=True),
     }
 
     def shifted(rows: DataFrame, table: DataFrame, own_id: str, *links: str) -> DataFrame:
         moved = rows.withColumns({name: F.col(name) + scope.id_shift for name in (own_id, *links)})
-        return flag_match(moved, table, [own_id], "collides")
+        return flag_match(moved, table, [own_id], "collides", unique=True)
 
     copies = {PROMO: shifted(chosen, promos, "promo_id")}
     copies |= {kind: shifted(rows, lines, "line_id", "promo_id", "parent_line_id") for kind, rows in children.items()}
@@ -141,8 +141,8 @@ def _judge_copies(copies: Tables) -> dict[str, DataFrame]:
     promos = verdicts[PROMO].where(F.isnull("reason"))
     parents = copies[BUDGET].select("line_id").limit(0)
     for kind in LINE_LOAD_ORDER:
-        lines = flag_match(copies[kind], promos, ["promo_id"], "has_promo")
-        lines = flag_match(lines, parents, {"parent_line_id": "line_id"}, "has_parent")
+        lines = flag_match(copies[kind], promos, ["promo_id"], "has_promo", unique=True)
+        lines = flag_match(lines, parents, {"parent_line_id": "line_id"}, "has_parent", unique=True)
         verdicts[kind] = materialize(lines.withColumn("reason", line_reason))
         parents = parents.union(verdicts[kind].where(F.isnull("reason")).select("line_id"))
     return verdicts

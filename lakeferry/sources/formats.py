@@ -1,45 +1,24 @@
-"""Dataset formats: Parquet, and headed text that loses nothing.
+"""Datasets: folders of part files in Parquet, in U+0001-delimited text or in CSV."""
 
-In text, null is an empty field and empty text is `""`. Fields with the separator, a quote or a line
-break are quoted, and quotes are doubled. Binary values are hexadecimal.
-"""
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-import uuid
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StringType, StructField, StructType
-
-from lakeferry.functions.values import exactly
 from lakeferry.sources.storage import Folder, unglobbed
-
-FIELD_SEPARATOR = "\x01"
+from lakeferry.sources.text import FIELD_SEPARATOR, read_text, write_text
 
 PARQUET = "parquet"
 DELIMITED = "delimited"
 CSV = "csv"
 FORMATS = (PARQUET, DELIMITED, CSV)
 
-_SPARK_FILES = ("part-", "_SUCCESS", "_temporary", "spark-staging")
 _SEPARATORS = {DELIMITED: FIELD_SEPARATOR, CSV: ","}
-# Null in a table of one column, whose empty line readers would skip. Text like it gets one more backslash.
-_LONE_NULL = r"\N"
-_WRITE_OPTIONS = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-}
+_SPARK_FILES = ("part-", "_SUCCESS", "_temporary", "spark-staging")
 
 
 def write_dataset(rows: DataFrame, path: str, data_format: str = PARQUET) -> DataFrame:
-    """Write a folder of part files in place of an earlier one, and return the rows as stored.
+    """Write a dataset in place of an earlier one, and return the rows as stored.
 
-    A path that holds anything but a dataset is refused.
+    A path that holds anything but the files of a Spark write is refused.
     """
     spark = rows.sparkSession
     strangers = [name for name in Folder(spark, path).names() if not name.lstrip(".").startswith(_SPARK_FILES)]
@@ -48,54 +27,20 @@ def write_dataset(rows: DataFrame, path: str, data_format: str = PARQUET) -> Dat
     if data_format == PARQUET:
         rows.write.parquet(path, mode="overwrite")
     else:
-        _for_text(rows).write.options(sep=_SEPARATORS[data_format], **_WRITE_OPTIONS).csv(path, mode="overwrite")
+        write_text(rows, path, _SEPARATORS[data_format])
     return read_dataset(spark, path, data_format, rows.schema)
 
 
 def read_dataset(
-    spark: SparkSession, paths: str | list[str], data_format: str = PARQUET, schema: StructType | str | None = None
+    spark: SparkSession,
+    paths: str | list[str],
+    data_format: str = PARQUET,
+    schema: StructType | str | None = None,
+    one_per_line: bool = False,
 ) -> DataFrame:
-    """Read all files of the folders. Text that doesn't fit `schema` fails; without one it stays text."""
-    literal = [unglobbed(path) for path in ([paths] if isinstance(paths, str) else paths)]
+    """Read all files of the folders. See `read_text` for what `schema` and `one_per_line` mean for text."""
+    paths = [paths] if isinstance(paths, str) else paths
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if data_format == PARQUET:
-        return (spark.read.schema(schema) if schema else spark.read).parquet(*literal)
-    reader = spark.read.options(**_text_options(data_format), header=True, enforceSchema=False, mode="FAILFAST")
-    schema = schema or reader.csv(literal).schema
-    if len(schema) > 1:
-        rows = reader.schema(schema).csv(literal)
-    else:
-        (field,) = schema
-        text = F.regexp_replace(F.nullif(exactly(field.name), F.lit(_LONE_NULL)), r"\A\\(?=\\+N\z)", "")
-        lines = reader.schema(StructType([StructField(field.name, StringType())])).csv(literal)
-        rows = lines.select(text.cast(field.dataType).alias(field.name))
-    return _recode_binary(rows, schema, lambda value: F.unhex(value.cast("string")))
-
-
-def read_records(spark: SparkSession, path: str, width: int) -> DataFrame:
-    """Every record of delimited text, headers too, as the array `fields`; null unless it has `width` of them."""
-    names = [f"field{place}" for place in range(width)]
-    reader = spark.read.schema(", ".join(f"{name} string" for name in [*names, "broken"]))
-    records = reader.options(**_text_options(DELIMITED), columnNameOfCorruptRecord="broken").csv(unglobbed(path))
-    return records.select(F.when(F.isnull("broken"), F.array(*names)).alias("fields"))
-
-
-def _for_text(rows: DataFrame) -> DataFrame:
-    rows = _recode_binary(rows, rows.schema, F.hex)
-    if len(rows.columns) > 1:
-        return rows
-    (name,) = rows.columns
-    text = F.regexp_replace(exactly(name).try_cast("string"), r"\A(?=\\+N\z)", r"\\")
-    return rows.select(F.coalesce(text, F.lit(_LONE_NULL)).alias(name))
-
-
-def _recode_binary(rows: DataFrame, schema: StructType, recode: Callable[[Column], Column]) -> DataFrame:
-    recoded = {field.name: recode(exactly(field.name)) for field in schema if field.dataType == BinaryType()}
-    return rows.withColumns(recoded) if recoded else rows
-
-
-def _text_options(data_format: str) -> dict[str, object]:
-    # Spark reads an unquoted empty field as `nullValue`, then every `nullValue` as null. A token that
-    # no text equals keeps `""`, `NA` and `\N` as they are.
-    null_token = uuid.uuid4().hex
-    return {"sep": _SEPARATORS[data_format], "escape": '"', "lineSep": "\n", "multiLine": True, "nullValue": null_token}
+        return (spark.read.schema(schema) if schema else spark.read).parquet(*map(unglobbed, paths))
+    return read_text(spark, paths, _SEPARATORS[data_format], schema, one_per_line)

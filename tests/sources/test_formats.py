@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from lakeferry.sources.dated import read_days, write_day
 from lakeferry.sources.formats import CSV, DELIMITED, read_dataset, write_dataset
@@ -51,6 +52,21 @@ def test_binary_values_survive(frame, root):
     assert_rows(write_dataset(frame("id int, data binary", *rows), root, DELIMITED), *rows)
 
 
+@pytest.mark.parametrize("first", ["\r", "\n", "\r\n"])
+def test_a_line_break_right_after_the_header_is_no_line_end(frame, root, first):
+    rows = [(first, "a\r\nb"), ("c", "\r")]
+    assert_rows(write_dataset(frame("a string, b string", *rows).coalesce(1), root, DELIMITED), *rows)
+
+
+@pytest.mark.parametrize(("one_per_line", "tasks"), [(False, 1), (True, 3)])
+def test_foreign_text_may_end_its_lines_in_crlf(spark, configure, tmp_path, one_per_line, tasks):
+    configure({"spark.sql.files.maxPartitionBytes": "300"})
+    Path(tmp_path, "export.csv").write_bytes(b"a,n\r\n" + b'"x,",1\r\n' * 100)
+    rows = read_dataset(spark, str(tmp_path), CSV, "a string, n int", one_per_line)
+    assert_rows(rows, *[("x,", 1)] * 100)
+    assert rows.select(F.spark_partition_id()).distinct().count() == tasks
+
+
 def test_text_with_other_columns_is_refused(spark, frame, root):
     write_dataset(frame("a int, b int", (1, 2)), root, DELIMITED)
     with pytest.raises(Exception, match="CSV header does not conform"):

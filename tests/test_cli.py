@@ -5,9 +5,10 @@ from pathlib import Path
 import pytest
 
 from lakeferry.cli import COMMANDS, main
-from lakeferry.sources.formats import read_dataset
+from lakeferry.plans.ingest.refresh import Mirror
+from lakeferry.sources.formats import read_dataset, write_dataset
 from lakeferry.sources.snapshots import SnapshotStore
-from tests.comparing import assert_rows
+from tests.comparing import assert_rows, rows_of
 
 
 @pytest.fixture
@@ -46,6 +47,22 @@ def test_files_go_from_a_real_lake_to_the_ledger_and_the_consumer(spark, run, ro
     assert_rows(store["messages"].select("filename", "dst_path"), ("20240629_out.csv", "exchange/in/a/"))
 
 
+def test_polling_serves_new_copy_tasks_and_no_old_ones(spark, run, tables, tmp_path):
+    data, report = f"{tmp_path}/data", f"{tmp_path}/report"
+    for name in ("promos", "promo_lines"):
+        write_dataset(tables[name], f"{data}/{name}.parquet")
+    tasks = tables["queue_entries"].where("queue_name = 'copy_task' AND disabled = 0 AND node_id IS NOT NULL")
+    for (newest,) in sorted(rows_of(tasks, "entry_id"))[:2]:
+        write_dataset(tasks.where(tasks.entry_id <= newest), f"{data}/queue_entries.parquet")
+        assert run("copy-tasks", "--data", data, "--report", report) == 0
+        assert_rows(read_dataset(spark, report).select("task_id", "success"), (newest, 1))
+
+
+def test_a_dataset_is_mirrored_under_its_last_segments(spark, root, small_dir, tables):
+    assert main(["mirror", "--root", root, "--datasets", f"{small_dir}/promos.parquet"]) == 0
+    assert rows_of(Mirror(f"{small_dir}/promos.parquet", root).read(spark)) == rows_of(tables["promos"])
+
+
 def test_reports_can_be_stored(spark, run, small_dir, tmp_path):
     assert run("mart", "--data", small_dir, "--mart", "CUSTOMERS", "--report", f"{tmp_path}/mart") == 0
     query = ["query", "--data", small_dir, "--name", "marts.customer_master_publish", "--report", f"{tmp_path}/query"]

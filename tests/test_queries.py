@@ -1,6 +1,7 @@
 """Every ready-made query against the SQL that states its result."""
 
 import importlib
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -8,7 +9,11 @@ import pytest
 from tests.comparing import assert_matches_sql
 
 PACKAGES = ("plans.planning", "streaming", "plans.ingest", "plans.marts", "plans.lake", "plans.audit", "plans.exchange")
-UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "CollectLimit")
+# Joins without keys, Python per row, row caps, and windows that order all rows as one partition.
+UNSCALABLE_STEP = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|CollectLimit"
+    r"|windowspecdefinition\((specifiedwindowframe|\S+ (ASC|DESC))"
+)
 
 
 def stated_queries() -> dict[str, tuple]:
@@ -32,8 +37,7 @@ def comparisons(request, spark, awkward_dir):
     def compare(query, sql: str) -> None:
         result = query(spark.newSession(), awkward_dir)
         assert_matches_sql(result, sql, awkward_dir)
-        plan = result._jdf.queryExecution().executedPlan().toString()
-        assert not [step for step in UNSCALABLE_STEPS if step in plan]
+        assert not UNSCALABLE_STEP.search(result._jdf.queryExecution().executedPlan().toString())
 
     selected = [test.callspec.params["name"] for test in request.session.items if test.module is request.module]
     pool = ThreadPoolExecutor(6)
