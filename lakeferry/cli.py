@@ -8,18 +8,20 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeferry.operators.merge import upsert
 from lakeferry.plans.audit import reports
 from lakeferry.plans.audit.events import FAILURE
 from lakeferry.plans.audit.trail import read_trail
 from lakeferry.plans.exchange.export import export_outboxes
 from lakeferry.plans.ingest.catalog import list_columns
+from lakeferry.plans.ingest.database import land_query
 from lakeferry.plans.ingest.inspection import inspect_upload
 from lakeferry.plans.ingest.refresh import Mirror, mirror_datasets
 from lakeferry.plans.ingest.upload import KEEP_DAYS, SourceSystem, upload
 from lakeferry.plans.lake.intake import collect_inbound
 from lakeferry.plans.lake.retention import expire_maintenance
 from lakeferry.plans.marts.definitions import MARTS
-from lakeferry.plans.marts.publishing import Publisher
+from lakeferry.plans.marts.publishing import Publisher, StagingLoad, publish_staging
 from lakeferry.plans.planning.fan_out import serve_copy_tasks
 from lakeferry.plans.planning.night import NightRun
 from lakeferry.plans.planning.queues import take_in_new_entries
@@ -28,7 +30,8 @@ from lakeferry.session import build_session
 from lakeferry.sources.databases import JDBC_SETTINGS, configured_database
 from lakeferry.sources.entities import DIALECTS
 from lakeferry.sources.files import list_files, with_bodies
-from lakeferry.sources.formats import FORMATS, PARQUET, write_dataset
+from lakeferry.sources.formats import FORMATS, PARQUET, read_dataset, write_dataset
+from lakeferry.sources.jdbc import JdbcDatabase
 from lakeferry.sources.snapshots import SnapshotStore
 from lakeferry.sources.tables import TableFolder
 from lakeferry.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -36,6 +39,13 @@ from lakeferry.streaming.manifests import ManifestConsumer
 
 Options = argparse.Namespace
 
+
+def assignment(text: str) -> tuple[str, str]:
+    """The two sides of `name=value`."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 OPTIONS = {
     "--data": {"required": True, "help": "the folder that holds each input table as <name>.parquet"},
     "--root": {"required": True, "help": "the folder that the job keeps its output, state and audit trail in"},
@@ -49,6 +59,15 @@ OPTIONS = {
     "--deny": {"default": "", "help": "LIKE patterns for the tables to leave out, separated by ;"},
     "--delta-tables": {"nargs": "+", "default": (), "help": "tables to load by their LastModifiedDate"},
     "--first-mark": {"type": datetime.fromisoformat, "default": "1900-01-01", "help": "where the first window opens"},
+    "--sql": {"required": True, "help": "a query with :name markers"},
+    "--parameters": {"nargs": "+", "type": assignment, "default": (), "metavar": "NAME=VALUE"},
+    "--split-column": {"help": "a whole-number column of the result, to read it in parallel ranges"},
+    "--target": {"required": True, "help": "the dataset to write"},
+    "--loads": {"required": True, "nargs": "+", "type": assignment, "metavar": "TABLE=FOLDER"},
+    "--table": {"required": True},
+    "--staged": {"required": True, "help": "the dataset of staged rows"},
+    "--keys": {"required": True, "nargs": "+", "help": "the columns that rows are matched on"},
+    "--order": {"required": True, "nargs": "+", "help": "the columns by which a key's last staged row wins"},
     "--year": {"required": True, "type": int, "help": "the budget year"},
     "--scenarios": {"required": True, "nargs": "+"},
     "--clients": {"nargs": "+", "type": int, "help": "all clients if left out"},
@@ -72,10 +91,9 @@ def run_upload(spark: SparkSession, options: Options) -> DataFrame:
     if options.source:
         source = TableFolder(spark, options.source)
         listing = source["column_catalog"]
-    elif source := configured_database(spark):
-        listing = list_columns(source, dialect, options.run_time.date())
     else:
-        raise SystemExit(f"give --source, or set {JDBC_SETTINGS}url")
+        source = _database(spark)
+        listing = list_columns(source, dialect, options.run_time.date())
     outcomes = upload(source, listing, system, options.run_time, options.root)
     return outcomes.withColumn("passed", F.col("status") != FAILURE)
 
@@ -88,6 +106,23 @@ def run_inspect(spark: SparkSession, options: Options) -> DataFrame:
     return inspect_upload(spark, system, options.run_time, options.root)
 
 
+def run_land_query(spark: SparkSession, options: Options) -> DataFrame:
+    """Land the result of a query on the configured database as text."""
+    return land_query(_database(spark), options.sql, dict(options.parameters), options.target, options.split_column)
+
+
+def run_publish(spark: SparkSession, options: Options) -> None:
+    """Replace the rows of tables in the configured database by folders of text."""
+    publish_staging(_database(spark), [StagingLoad(folder, table) for table, folder in options.loads])
+
+
+def run_upsert(spark: SparkSession, options: Options) -> None:
+    """Apply a staged Parquet dataset to the stored copy of a table: update known keys, insert new ones."""
+    store = SnapshotStore(spark, options.root, TableFolder(spark, options.data))
+    staged = read_dataset(spark, options.staged)
+    store.commit({options.table: upsert(store[options.table], staged, options.keys, options.order)})
+
+
 def run_mirror(spark: SparkSession, options: Options) -> None:
     """Replace the local copies of datasets from another cluster or object store."""
     settings = {"data_format": options.format, "one_per_line": options.one_per_line}
@@ -161,6 +196,9 @@ def run_query(spark: SparkSession, options: Options) -> DataFrame:
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None], str]] = {
     "upload": (run_upload, "--root --run-time --system --dialect --source --allow --deny --delta-tables --first-mark"),
     "inspect": (run_inspect, "--root --run-time --system --dialect --delta-tables"),
+    "land-query": (run_land_query, "--sql --parameters --split-column --target"),
+    "publish": (run_publish, "--loads"),
+    "upsert": (run_upsert, "--root --data --table --staged --keys --order"),
     "mirror": (run_mirror, "--root --datasets --format --one-per-line"),
     "collect": (run_collect, "--root --run-time --lake --handler"),
     "expire": (run_expire, "--root --run-time --lake"),
@@ -199,6 +237,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _database(spark: SparkSession) -> JdbcDatabase:
+    database = configured_database(spark)
+    if database is None:
+        raise SystemExit(f"this command needs a database: set {JDBC_SETTINGS}url")
+    return database
+
+
 def _listing_with_text(spark: SparkSession, lake: str, folder: str) -> DataFrame:
     return with_bodies(list_files(spark, lake, max_depth=3), lake, F.col("file_path").contains(f"/{folder}/"))
 

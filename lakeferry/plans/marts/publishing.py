@@ -62,11 +62,11 @@ class Publisher:
 
 @dataclass(frozen=True)
 class StagingLoad:
-    """A folder of headed text, the existing table that it fills, and the schema of its files."""
+    """A folder of headed text, the existing table that it fills, and its files' schema if not the table's."""
 
     folder: str
     table: str
-    schema: StructType
+    schema: StructType | None = None
 
 
 def publish_staging(database: Database, loads: Sequence[StagingLoad]) -> None:
@@ -77,8 +77,8 @@ def publish_staging(database: Database, loads: Sequence[StagingLoad]) -> None:
     """
 
     def publish(load: StagingLoad) -> None:
-        rows = materialize(read_dataset(database.spark, load.folder, DELIMITED, load.schema))
-        database.replace_rows(load.table, rows)
+        schema = load.schema or database.read(load.table, ranges=1).schema
+        database.replace_rows(load.table, materialize(read_dataset(database.spark, load.folder, DELIMITED, schema)))
 
     concurrently(database.spark, publish, loads)
 

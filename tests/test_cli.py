@@ -6,6 +6,7 @@ import pytest
 
 from lakeferry.cli import COMMANDS, main
 from lakeferry.plans.ingest.refresh import Mirror
+from lakeferry.sources.databases import configured_database
 from lakeferry.sources.formats import read_dataset, write_dataset
 from lakeferry.sources.snapshots import SnapshotStore
 from tests.comparing import assert_rows, rows_of
@@ -63,6 +64,28 @@ def test_a_dataset_is_mirrored_under_its_last_segments(spark, root, small_dir, t
     assert rows_of(Mirror(f"{small_dir}/promos.parquet", root).read(spark)) == rows_of(tables["promos"])
 
 
+def test_a_query_result_goes_from_one_table_to_another(spark, configure, root):
+    with pytest.raises(SystemExit, match="needs a database"):
+        main(["publish", "--loads", f"B={root}"])
+    configure({"spark.lakeferry.jdbc.url": "jdbc:derby:memory:commands;create=true"})
+    database = configured_database(spark)
+    for table in "AB":
+        database.execute(f"CREATE TABLE {table} (ID INT, N INT)")
+        database.execute(f"INSERT INTO {table} VALUES (1, 10), (2, NULL)")
+    sql = "SELECT * FROM A WHERE ID > CAST(:least AS INT)"
+    assert main(["land-query", "--sql", sql, "--parameters", "least=1", "--target", root]) == 0
+    assert main(["publish", "--loads", f"B={root}"]) == 0
+    assert_rows(database.read("B"), (2, None))
+
+
+def test_staged_rows_are_upserted_into_the_stored_copy(spark, frame, root, tmp_path):
+    write_dataset(frame("id int, n int", (1, 1), (2, 2)), f"{tmp_path}/data/t.parquet")
+    write_dataset(frame("id int, n int", (2, 20), (2, 21), (3, 3)), f"{tmp_path}/staged")
+    paths = ["--root", root, "--data", f"{tmp_path}/data", "--staged", f"{tmp_path}/staged"]
+    assert main(["upsert", *paths, "--table", "t", "--keys", "id", "--order", "n"]) == 0
+    assert_rows(SnapshotStore(spark, root)["t"], (1, 1), (2, 21), (3, 3))
+
+
 def test_reports_can_be_stored(spark, run, small_dir, tmp_path):
     assert run("mart", "--data", small_dir, "--mart", "CUSTOMERS", "--report", f"{tmp_path}/mart") == 0
     query = ["query", "--data", small_dir, "--name", "marts.customer_master_publish", "--report", f"{tmp_path}/query"]
