@@ -9,6 +9,7 @@ from lakeferry.functions.parsing import evaluated_once, json_object, json_string
 from lakeferry.functions.values import or_zero, seconds_between, timestamp
 from lakeferry.operators.joins import flag_match, lookup
 from lakeferry.operators.latest import first_by
+from lakeferry.workspace import materialize
 
 OUTGOING = "manifest_out"
 INCOMING = "manifest_in"
@@ -43,7 +44,7 @@ def manifests_of(messages: DataFrame, topic: str) -> DataFrame:
 
 def check_deliveries(messages: DataFrame, listing: DataFrame) -> DataFrame:
     """Per announced file: how often it was announced, whether the lake has it, and the replies since."""
-    announced = (
+    announced = materialize(
         manifests_of(messages, OUTGOING)
         .distinct()
         .groupBy("filename")

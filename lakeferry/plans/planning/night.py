@@ -81,7 +81,7 @@ class NightRun:
             "recalculate baselines": lambda: recalculate_flagged(store),
             "snapshot updated inputs": lambda: self._keep_as("updated"),
             "select and lock": lambda: select_and_lock(store, self.handler_id, self.run_time),
-            "calculate and publish": lambda: self.calculate(store, self._locked()),
+            "calculate and publish": self._calculate,
             "load staging tables": self._load_staging_tables,
             "release locks": lambda: release_locks(store, self.handler_id, self.run_time),
             "store differences": lambda: store_differences(store),
@@ -106,8 +106,11 @@ class NightRun:
     def _keep_as(self, snapshot: str) -> None:
         self.store.copy({name: f"{snapshot}/{name}" for name in INPUT_TABLES})
 
-    def _locked(self) -> DataFrame:
-        return having_match(self.store["promos"], locked_promotions(self.store), ["promo_id"], unique=True)
+    def _calculate(self) -> None:
+        store = self.store
+        locked = having_match(store["promos"], locked_promotions(store), ["promo_id"], unique=True)
+        store.commit({"locked_promos": locked})
+        self.calculate(store, store["locked_promos"])
 
     def _load_staging_tables(self) -> None:
         """Changes are taken against the night's first snapshot, so they cover all its attempts."""
