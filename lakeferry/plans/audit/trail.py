@@ -106,7 +106,7 @@ class AuditedRun:
             json.dumps({"event_id": event_id, **stamp, **event}, default=datetime.isoformat)
             for event_id, event in enumerate(events, first_id)
         )
-        self._trail.create_text(f"{first_id}.json", "\n".join(lines))
+        self._trail.create_text(f"{first_id}.json", "".join(f"{line}\n" for line in lines))
 
 
 def read_trail(spark: SparkSession, root: str) -> DataFrame:

@@ -19,7 +19,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = str(path).rstrip("/")
-        self._make_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._own = self._make_path(self.path)
         self._fs = self._own.getFileSystem(spark._jsc.hadoopConfiguration())
 

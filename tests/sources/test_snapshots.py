@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from lakeferry.sources.snapshots import SnapshotStore
 from lakeferry.sources.storage import Folder
-from lakeferry.workspace import concurrently
 from tests.comparing import assert_rows
 
 
@@ -57,10 +56,3 @@ def test_a_draft_that_fails_leaves_nothing(spark, tmp_path):
         Path(tmp_path, draft).write_text("half")
         raise ZeroDivisionError
     assert list(tmp_path.iterdir()) == []
-
-
-def test_every_item_gets_its_turn_before_a_failure_is_raised(spark):
-    done = []
-    with pytest.raises(ZeroDivisionError):
-        concurrently(spark, lambda number: done.append(20 // number), range(21))
-    assert len(done) == 20

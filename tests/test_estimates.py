@@ -1,5 +1,6 @@
 """The queries whose results are estimates, against exact answers and held-out rows."""
 
+import json
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from datetime import date
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.operators.profiling import even_id_ranges, profile_columns
 from lakeferry.plans.audit.queries import copy_duration_percentiles
+from lakeferry.plans.audit.reports import copy_durations
 from lakeferry.plans.audit.sql import COPY_RESULTS_PARSE
 from lakeferry.plans.ingest.queries import column_profile_approx, extract_split_bounds
 from lakeferry.plans.planning.queries import promo_response_model
@@ -82,6 +84,16 @@ def test_duration_percentiles_have_nearly_the_right_rank(spark, awkward_dir):
             assert bisect_right(seen, value) >= (share - 0.01) * len(seen)
 
 
+def test_durations_count_retries_but_no_repeats_failures_or_broken_results(frame):
+    def piece(duration: object, result: bool = True) -> str:
+        return json.dumps({"Schema": "s", "EntityName": "e", "Result": result, "Duration": duration})
+
+    payloads = {1: f"{piece('10')}||{piece('30')}", 2: f"{piece('99', False)}|{piece(99)}|Killed|{piece('020')}"}
+    columns = "event_id bigint, payload string, run_id string, event_type string, event_time timestamp_ntz"
+    events = frame(columns, *((event, payloads.get(event), "r", "copy_result", None) for event in (1, 1, 2, 3)))
+    assert_rows(copy_durations(events), ("s", "e", 3, 20, 30, 30, 30))
+
+
 def test_response_model_holds_up_on_later_promotions(spark, awkward_dir):
     terms = read_table(spark, awkward_dir, "promos").select(
         "promo_id", F.struct("mechanic", "discount_pct").cast("string").alias("offer")
