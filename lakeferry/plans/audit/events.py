@@ -47,7 +47,18 @@ def distinct_events(events: DataFrame, event_type: str, *columns: str) -> DataFr
 
 def copy_results(events: DataFrame) -> DataFrame:
     """One typed row per `|`-separated piece of the copy results. Broken pieces stay, as not `valid`."""
-    pieces = distinct_events(events, "copy_result", "payload").select(
+    return _parse_results(distinct_events(events, "copy_result", "payload"))
+
+
+def final_results(events: DataFrame) -> DataFrame:
+    """The last valid result per run and table, so that a retry replaces a failure and repeats do no harm."""
+    order = [*EVENT_ORDER, "piece_no"]
+    results = _parse_results(events.where(is_event("copy_result"))).where("valid").drop("valid")
+    return latest_per_key(results, ENTITY_KEY, order).drop(*order)
+
+
+def _parse_results(events: DataFrame) -> DataFrame:
+    pieces = events.select(
         "run_id", *EVENT_ORDER, F.posexplode(non_empty_pieces("payload", r"\|")).alias("index", "piece")
     )
     records = pieces.withColumn(
@@ -68,10 +79,3 @@ def copy_results(events: DataFrame) -> DataFrame:
         valid.alias("valid"),
         *(F.when(valid, F.col(name)).alias(name) for name in fields),
     )
-
-
-def final_results(events: DataFrame) -> DataFrame:
-    """The last valid result per run and table, so that a retry replaces a failure."""
-    order = [*EVENT_ORDER, "piece_no"]
-    results = copy_results(events).where("valid").drop("valid")
-    return latest_per_key(results, ENTITY_KEY, order).drop(*order)

@@ -114,7 +114,7 @@ def promote(store: SnapshotStore, scope: Scope, run_time: datetime) -> None:
     run_id = f"{run_time.isoformat()} {scope}"
     if store.note("promoted") == run_id:
         return
-    store.commit({name: store[name] for name in ("promos", "promo_lines") if name not in store})
+    store.snapshot_inputs(["promos", "promo_lines"])
     copies = stage_copies(store, scope)
     verdicts = _judge_copies(copies)
     accepted = {entity: rows.where(F.isnull("reason")) for entity, rows in verdicts.items()}

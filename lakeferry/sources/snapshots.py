@@ -9,7 +9,7 @@ folders stay, because running readers may still use them.
 import json
 import uuid
 from collections.abc import Callable, Collection, Mapping
-from typing import Any
+from typing import Any, NamedTuple, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +24,22 @@ from lakeferry.workspace import concurrently, scratch_path
 Check = Callable[[Tables], object]
 
 
+class _StoredTable(TypedDict):
+    """A table in the pointer file. `parts` maps the name of each part to its folder within the root."""
+
+    format: str
+    schema: dict
+    parts: dict[str, str]
+
+
+class _Pointer(NamedTuple):
+    """What is current as of one commit."""
+
+    version: int
+    tables: dict[str, _StoredTable]
+    notes: dict[str, Any]
+
+
 class SnapshotStore:
     """Tables under one root, for one writer at a time.
 
@@ -36,33 +52,34 @@ class SnapshotStore:
         self._inputs = {} if inputs is None else inputs
         self._pointers = Folder(spark, f"{self.root}/_current")
         versions = [name.removesuffix(".json") for name in self._pointers.names()]
-        self._load(max((int(version) for version in versions if version.isdigit()), default=0))
+        self._last_seen = self._read_pointer(max((int(name) for name in versions if name.isdigit()), default=0))
 
     def __contains__(self, name: str) -> bool:
-        return name in self._current()["tables"]
+        """Whether the store has a copy of its own."""
+        return name in self._current().tables
 
     def __getitem__(self, name: str) -> DataFrame:
-        parts = self.parts(name)
-        return self.read_parts(name, parts) if parts else self._inputs[name]
+        """The table as it is now. Later commits don't change what the returned frame reads."""
+        stored = self._current().tables.get(name)
+        return self._read(stored, stored["parts"]) if stored else self._inputs[name]
 
     def parts(self, name: str) -> list[str]:
         """The names of the parts that make up a table; none if it was never stored."""
-        return list(self._current()["tables"].get(name, {}).get("parts", ()))
+        stored = self._current().tables.get(name)
+        return list(stored["parts"]) if stored else []
 
     def read_parts(self, name: str, parts: Collection[str]) -> DataFrame:
         """The rows in some parts of a stored table."""
-        stored = self._current()["tables"][name]
-        paths = [f"{self.root}/{stored['parts'][part]}" for part in parts]
-        return read_dataset(self.spark, paths, stored["format"], StructType.fromJson(stored["schema"]))
+        return self._read(self._current().tables[name], parts)
 
     def folders_in_use(self) -> set[str]:
         """The paths of all current parts. Housekeeping must spare these, and may erase their siblings."""
-        tables = self._current()["tables"].values()
+        tables = self._current().tables.values()
         return {f"{self.root}/{folder}" for table in tables for folder in table["parts"].values()}
 
     def note(self, key: str, default: Any = None) -> Any:
         """A value that an earlier commit noted."""
-        return self._current()["notes"].get(key, default)
+        return self._current().notes.get(key, default)
 
     def commit(
         self,
@@ -77,58 +94,71 @@ class SnapshotStore:
     ) -> Tables:
         """Replace some tables, extend others and take notes, all at once or not at all.
 
-        Appended rows are stored without rewriting the table, with null in the columns they lack.
-        They take the place of rows appended earlier under the same `part` name, and of the parts named in
-        `instead_of`. `check` sees the written rows before they become current and can veto by raising.
-        They are also returned.
+        Args:
+            replace: Whole tables, which are stored in `data_format`.
+            append: Rows to add without rewriting their tables. Columns that they lack are null.
+            notes: JSON values to remember with this commit, such as how far a job has come.
+            part: A name for what is written. Rows appended earlier under the same name give way.
+            instead_of: Further parts that the appended rows take the place of.
+            check: Sees the written rows before they become current, and can veto by raising.
+
+        Returns:
+            The rows written for each table, as stored.
         """
         replace, append = replace or {}, append or {}
-        if unstored := {name: self._inputs[name] for name in append if name not in self and name in self._inputs}:
-            self.commit(unstored)
-        state, version = self._current(), self._version + 1
-        extended = {name: state["tables"][name] for name in append if name in state["tables"]}
-        part = part or f"v{version:06d}"
-        leaf = f"{part}-{uuid.uuid4().hex[:8]}"
-        incoming = {**replace, **append}
-
-        def write(name: str) -> DataFrame:
-            path, stored = f"{self.root}/{name}/{leaf}", extended.get(name)
-            if stored is None:
-                return write_dataset(incoming[name], path, data_format)
-            return write_dataset(_shaped(incoming[name], StructType.fromJson(stored["schema"])), path, stored["format"])
-
-        written = dict(zip(incoming, concurrently(self.spark, write, incoming)))
+        self.snapshot_inputs(append)
+        base, incoming = self._current(), {**replace, **append}
+        part = part or f"v{base.version + 1:06d}"
+
+        def write(name: str) -> _StoredTable:
+            folder = f"{name}/{part}-{uuid.uuid4().hex[:8]}"
+            rows, stored_format, kept = incoming[name], data_format, {}
+            if name in append and (stored := base.tables.get(name)):
+                rows, stored_format = _shaped(rows, StructType.fromJson(stored["schema"])), stored["format"]
+                kept = {key: path for key, path in stored["parts"].items() if key not in instead_of}
+            write_dataset(rows, f"{self.root}/{folder}", stored_format)
+            return {"format": stored_format, "schema": rows.schema.jsonValue(), "parts": {**kept, part: folder}}
+
+        tables = dict(zip(incoming, concurrently(self.spark, write, incoming)))
+        written = {name: self._read(stored, [part]) for name, stored in tables.items()}
         if check:
             check(written)
-        tables = dict(state["tables"])
-        for name, rows in written.items():
-            kept = extended.get(name, {"format": data_format, "parts": {}})
-            parts = {key: folder for key, folder in kept["parts"].items() if key not in instead_of}
-            tables[name] = {**kept, "parts": {**parts, part: f"{name}/{leaf}"}, "schema": rows.schema.jsonValue()}
-        self._switch(version, {"tables": tables, "notes": {**state["notes"], **(notes or {})}})
+        self._switch(base, tables, notes or {})
         return written
 
     def copy(self, names: Mapping[str, str]) -> None:
         """Make each stored table current under a second name too, without copying its rows."""
-        state = self._current()
-        copies = {target: state["tables"][source] for source, target in names.items()}
-        self._switch(self._version + 1, {**state, "tables": {**state["tables"], **copies}})
-
-    def _current(self) -> dict:
-        newest = self._version
-        while _pointer_name(newest + 1) in self._pointers:
-            newest += 1
-        if newest != self._version:
-            self._load(newest)
-        return self._state
-
-    def _load(self, version: int) -> None:
-        text = self._pointers.read_text(_pointer_name(version)) if version else None
-        self._version, self._state = version, json.loads(text) if text else {"tables": {}, "notes": {}}
-
-    def _switch(self, version: int, state: dict) -> None:
-        self._pointers.create_text(_pointer_name(version), json.dumps(state))
-        self._version, self._state = version, state
+        base = self._current()
+        self._switch(base, {target: base.tables[source] for source, target in names.items()}, {})
+
+    def snapshot_inputs(self, names: Collection[str]) -> None:
+        """Store those of the tables that are still read from the inputs, which changes no row."""
+        unstored = {name: self._inputs[name] for name in names if name not in self and name in self._inputs}
+        if unstored:
+            self.commit(unstored)
+
+    def _read(self, stored: _StoredTable, parts: Collection[str]) -> DataFrame:
+        paths = [f"{self.root}/{stored['parts'][part]}" for part in parts]
+        return read_dataset(self.spark, paths, stored["format"], StructType.fromJson(stored["schema"]))
+
+    def _current(self) -> _Pointer:
+        version = self._last_seen.version
+        while _pointer_name(version + 1) in self._pointers:
+            version += 1
+        if version != self._last_seen.version:
+            self._last_seen = self._read_pointer(version)
+        return self._last_seen
+
+    def _read_pointer(self, version: int) -> _Pointer:
+        if version == 0:
+            return _Pointer(0, {}, {})
+        return _Pointer(**json.loads(self._pointers.read_text(_pointer_name(version))))
+
+    def _switch(self, base: _Pointer, tables: Mapping[str, _StoredTable], notes: Mapping[str, Any]) -> None:
+        """Add the pointer that follows `base`, which fails if another writer got there first."""
+        pointer = _Pointer(base.version + 1, {**base.tables, **tables}, {**base.notes, **notes})
+        self._pointers.create_text(_pointer_name(pointer.version), json.dumps(pointer._asdict()))
+        self._last_seen = pointer
 
 
 def scratch_store(spark: SparkSession, data_dir: str | None = None) -> SnapshotStore:

@@ -2,6 +2,7 @@
 
 from collections import ChainMap
 from dataclasses import replace
+from datetime import timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeferry.plans.audit.error_log import ERROR_LOG
 from lakeferry.plans.planning import baselines, difference, fan_out, feed, locks, queues, scenarios
 from lakeferry.plans.planning.financials import Rates, product_financials
-from lakeferry.plans.planning.night import NightRun, recalculate_promotions
+from lakeferry.plans.planning.night import INPUT_TABLES, NightRun, recalculate_promotions
 from lakeferry.plans.planning.queries import BUDGET_SCOPE, END_TIME, HANDLER_ID, RUN_TIME
 from lakeferry.plans.planning.sql import NIGHTLY_RECALCULATION
 from lakeferry.sources.dated import read_days
@@ -97,6 +98,10 @@ def test_a_night_that_fails_after_calculating_resumes_to_the_same_result(spark,
     assert night.database.read("TEMP_PROMO_LINES").join(tables["promo_lines"], "line_id", "anti").count() == added_lines
     assert_matches_sql(night.run(), NIGHTLY_RECALCULATION, small_dir)
 
+    next_night = NightRun({name: store[name] for name in INPUT_TABLES}, store, RUN_TIME + timedelta(1), "night-0701")
+    assert_rows(next_night.run())
+    assert len(rows_of(read_days(spark, f"{root}/archive/output/PromoProduct"), "run_date")) == 2
+
 
 def test_promotion_reports_rejections_and_happens_once(spark, awkward_dir, root):
     store = SnapshotStore(spark, root, TableFolder(spark, awkward_dir))
