@@ -13,12 +13,14 @@ from lakeferry.plans.audit import reports
 from lakeferry.plans.audit.events import FAILURE
 from lakeferry.plans.audit.trail import read_trail
 from lakeferry.plans.exchange.export import export_outboxes
-from lakeferry.plans.ingest.catalog import list_columns
+from lakeferry.plans.ingest.catalog import catalogued_entities, list_columns, run_catalog
 from lakeferry.plans.ingest.database import land_query
 from lakeferry.plans.ingest.inspection import inspect_upload
-from lakeferry.plans.ingest.refresh import Mirror, mirror_datasets
+from lakeferry.plans.ingest.refresh import Mirror, mirror_datasets, refresh_snapshots
 from lakeferry.plans.ingest.upload import KEEP_DAYS, SourceSystem, upload
+from lakeferry.plans.lake.compaction import compact
 from lakeferry.plans.lake.intake import collect_inbound
+from lakeferry.plans.lake.layout import DELTA, extract_files
 from lakeferry.plans.lake.retention import expire_maintenance
 from lakeferry.plans.marts.definitions import MARTS
 from lakeferry.plans.marts.publishing import Publisher, StagingLoad, publish_staging
@@ -28,7 +30,7 @@ from lakeferry.plans.planning.queues import take_in_new_entries
 from lakeferry.plans.planning.scenarios import REJECTED, Scope, promote
 from lakeferry.session import build_session
 from lakeferry.sources.databases import JDBC_SETTINGS, configured_database
-from lakeferry.sources.entities import DIALECTS
+from lakeferry.sources.entities import DIALECTS, Source
 from lakeferry.sources.files import list_files, with_bodies
 from lakeferry.sources.formats import FORMATS, PARQUET, read_dataset, write_dataset
 from lakeferry.sources.jdbc import JdbcDatabase
@@ -58,12 +60,13 @@ OPTIONS = {
     "--allow": {"default": "", "help": "LIKE patterns for the tables to load, separated by ;"},
     "--deny": {"default": "", "help": "LIKE patterns for the tables to leave out, separated by ;"},
     "--delta-tables": {"nargs": "+", "default": (), "help": "tables to load by their LastModifiedDate"},
-    "--first-mark": {"type": datetime.fromisoformat, "default": "1900-01-01", "help": "where the first window opens"},
+    "--first-mark": {"type": datetime.fromisoformat, "default": SourceSystem.first_mark},
     "--sql": {"required": True, "help": "a query with :name markers"},
     "--parameters": {"nargs": "+", "type": assignment, "default": (), "metavar": "NAME=VALUE"},
     "--split-column": {"help": "a whole-number column of the result, to read it in parallel ranges"},
     "--target": {"required": True, "help": "the dataset to write"},
     "--loads": {"required": True, "nargs": "+", "type": assignment, "metavar": "TABLE=FOLDER"},
+    "--then": {"nargs": "+", "default": (), "help": "statements to run in order once all tables are loaded"},
     "--table": {"required": True},
     "--staged": {"required": True, "help": "the dataset of staged rows"},
     "--keys": {"required": True, "nargs": "+", "help": "the columns that rows are matched on"},
@@ -84,26 +87,22 @@ OPTIONS = {
 
 def run_upload(spark: SparkSession, options: Options) -> DataFrame:
     """Land the tables of a source database under the day of the run."""
-    dialect = DIALECTS[options.dialect]
-    system = SourceSystem(
-        options.system, dialect, options.first_mark, options.allow, options.deny, tuple(options.delta_tables)
-    )
-    if options.source:
-        source = TableFolder(spark, options.source)
-        listing = source["column_catalog"]
-    else:
-        source = _database(spark)
-        listing = list_columns(source, dialect, options.run_time.date())
-    outcomes = upload(source, listing, system, options.run_time, options.root)
+    source, listing = _source(spark, options)
+    outcomes = upload(source, listing, _system(options), options.run_time, options.root)
     return outcomes.withColumn("passed", F.col("status") != FAILURE)
 
 
 def run_inspect(spark: SparkSession, options: Options) -> DataFrame:
     """Check the extracts of an upload against the catalog that it saved."""
-    system = SourceSystem(
-        options.system, DIALECTS[options.dialect], options.run_time, delta_tables=tuple(options.delta_tables)
-    )
-    return inspect_upload(spark, system, options.run_time, options.root)
+    return inspect_upload(spark, _system(options), options.run_time, options.root)
+
+
+def run_refresh(spark: SparkSession, options: Options) -> None:
+    """Replace the one current copy of a source database's tables."""
+    source, listing = _source(spark, options)
+    system = _system(options)
+    entities = catalogued_entities(run_catalog(system.chosen_columns(listing)), system.dialect)
+    refresh_snapshots(source, entities, SnapshotStore(spark, options.root))
 
 
 def run_land_query(spark: SparkSession, options: Options) -> DataFrame:
@@ -113,7 +112,10 @@ def run_land_query(spark: SparkSession, options: Options) -> DataFrame:
 
 def run_publish(spark: SparkSession, options: Options) -> None:
     """Replace the rows of tables in the configured database by folders of text."""
-    publish_staging(_database(spark), [StagingLoad(folder, table) for table, folder in options.loads])
+    database = _database(spark)
+    publish_staging(database, [StagingLoad(folder, table) for table, folder in options.loads])
+    for statement in options.then:
+        database.execute(statement)
 
 
 def run_upsert(spark: SparkSession, options: Options) -> None:
@@ -135,6 +137,12 @@ def run_collect(spark: SparkSession, options: Options) -> DataFrame:
     return collect_inbound(listing, store, options.run_time, options.handler, options.lake)
 
 
+def run_compact(spark: SparkSession, options: Options) -> None:
+    """Concatenate the delta extracts of all sites and days into few large files at a new path."""
+    listing = with_bodies(list_files(spark, options.lake), options.lake, F.col("file_path").contains(f"/{DELTA}/"))
+    compact(extract_files(listing, options.lake).where(F.col("load_method") == DELTA), options.target)
+
+
 def run_expire(spark: SparkSession, options: Options) -> DataFrame:
     """List the expired entries of all maintenance folders."""
     store = SnapshotStore(spark, options.root)
@@ -193,14 +201,18 @@ def run_query(spark: SparkSession, options: Options) -> DataFrame:
     return getattr(importlib.import_module(f"{parent}.{package}.queries"), name)(spark, options.data)
 
 
+_SYSTEM_FLAGS = "--system --dialect --allow --deny --delta-tables --first-mark"
+
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None], str]] = {
-    "upload": (run_upload, "--root --run-time --system --dialect --source --allow --deny --delta-tables --first-mark"),
-    "inspect": (run_inspect, "--root --run-time --system --dialect --delta-tables"),
+    "upload": (run_upload, f"--root --run-time --source {_SYSTEM_FLAGS}"),
+    "inspect": (run_inspect, f"--root --run-time {_SYSTEM_FLAGS}"),
+    "refresh": (run_refresh, f"--root --run-time --source {_SYSTEM_FLAGS}"),
     "land-query": (run_land_query, "--sql --parameters --split-column --target"),
-    "publish": (run_publish, "--loads"),
+    "publish": (run_publish, "--loads --then"),
     "upsert": (run_upsert, "--root --data --table --staged --keys --order"),
     "mirror": (run_mirror, "--root --datasets --format --one-per-line"),
     "collect": (run_collect, "--root --run-time --lake --handler"),
+    "compact": (run_compact, "--lake --target"),
     "expire": (run_expire, "--root --run-time --lake"),
     "night": (run_night, "--root --run-time --data --handler"),
     "promote": (run_promote, "--root --run-time --data --year --scenarios --clients"),
@@ -237,6 +249,20 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _system(options: Options) -> SourceSystem:
+    dialect, delta_tables = DIALECTS[options.dialect], tuple(options.delta_tables)
+    return SourceSystem(options.system, dialect, options.first_mark, options.allow, options.deny, delta_tables)
+
+
+def _source(spark: SparkSession, options: Options) -> tuple[Source, DataFrame]:
+    """The source and its column listing."""
+    if options.source:
+        tables = TableFolder(spark, options.source)
+        return tables, tables["column_catalog"]
+    database = _database(spark)
+    return database, list_columns(database, DIALECTS[options.dialect], options.run_time.date())
+
+
 def _database(spark: SparkSession) -> JdbcDatabase:
     database = configured_database(spark)
     if database is None:

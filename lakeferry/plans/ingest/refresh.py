@@ -1,6 +1,6 @@
 """Keeping one current lake copy of source tables and of datasets from other stores."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,10 +24,12 @@ def verify_extracts(written: Tables) -> None:
 
 
 def refresh_snapshots(
-    source: Source, entities: Iterable[Entity], store: SnapshotStore, check: Check = verify_extracts
+    source: Source, entities: Sequence[Entity], store: SnapshotStore, check: Check = verify_extracts
 ) -> None:
     """Replace the current copies of the entities by full, cleaned extracts: all of them, or none."""
     extracts = {entity.name: Extraction(entity).apply(source.read_entity(entity)) for entity in entities}
+    if len(extracts) < len(entities):
+        raise ValueError("tables of the same name in two schemas need a store each")
     store.commit(extracts, check=check)
 
 

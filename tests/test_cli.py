@@ -6,6 +6,7 @@ import pytest
 
 from lakeferry.cli import COMMANDS, main
 from lakeferry.plans.ingest.refresh import Mirror
+from lakeferry.plans.lake.compaction import read_compacted
 from lakeferry.sources.databases import configured_database
 from lakeferry.sources.formats import read_dataset, write_dataset
 from lakeferry.sources.snapshots import SnapshotStore
@@ -36,13 +37,21 @@ def test_the_exit_code_tells_whether_every_table_landed(run, small_dir, root, ca
     assert "COMPLETE" in capsys.readouterr().out
 
 
+def test_a_refresh_stores_the_chosen_tables(spark, run, small_dir, root, tables):
+    system = ("--system", "core", "--dialect", "mssql")
+    assert run("refresh", *system, "--source", small_dir, "--allow", "core.promos") == 0
+    assert SnapshotStore(spark, root)["Promos"].count() == tables["promos"].count()
+
+
 def test_files_go_from_a_real_lake_to_the_ledger_and_the_consumer(spark, run, root, tmp_path):
-    for name in ("landing/in.csv", "outbox/out.csv"):
+    for name in ("landing/in.csv", "outbox/out.csv", "raw/2024/06/29/s/t/DELTA/t.csv"):
         Path(tmp_path, "lake/a", name).parent.mkdir(parents=True)
-        Path(tmp_path, "lake/a", name).write_text("text")
+        Path(tmp_path, "lake/a", name).write_text("h\nx\n")
     lake, topic = ("--lake", f"{tmp_path}/lake/"), ("--broker", f"{tmp_path}/topics", "--topic", "t")
     assert run("collect", *lake, "--handler", "h") == run("export", *lake, *topic) == run("expire", *lake) == 0
     assert main(["consume", "--root", root, *topic]) == 0
+    assert main(["compact", *lake, "--target", f"{tmp_path}/compacted"]) == 0
+    assert_rows(read_compacted(spark, f"{tmp_path}/compacted"), ("s", "t", "h", "x"))
     store = SnapshotStore(spark, root)
     assert_rows(store["file_ledger"].select("site", "landed_name", "landed_chars"), ("a", "in_20240629_220000.dat", 4))
     assert_rows(store["messages"].select("filename", "dst_path"), ("20240629_out.csv", "exchange/in/a/"))
@@ -74,8 +83,9 @@ def test_a_query_result_goes_from_one_table_to_another(spark, configure, root):
         database.execute(f"INSERT INTO {table} VALUES (1, 10), (2, NULL)")
     sql = "SELECT * FROM A WHERE ID > CAST(:least AS INT)"
     assert main(["land-query", "--sql", sql, "--parameters", "least=1", "--target", root]) == 0
-    assert main(["publish", "--loads", f"B={root}"]) == 0
+    assert main(["publish", "--loads", f"B={root}", "--then", "INSERT INTO A SELECT * FROM B"]) == 0
     assert_rows(database.read("B"), (2, None))
+    assert database.count("A") == 3
 
 
 def test_staged_rows_are_upserted_into_the_stored_copy(spark, frame, root, tmp_path):
