@@ -1,10 +1,10 @@
-"""Equi-joins whose hot keys adaptive execution can always split.
+"""Equi-joins whose hot keys adaptive execution can split.
 
 Spark splits a skewed join partition only if both inputs come straight from a shuffle and no later
 step counts on the join's partitioning. Joining to an aggregate of the same key, or grouping by that
 key afterwards, silently switches this off. The joins here also match on the hash of the keys: it
-changes no result, but the join then shares its partitioning with no aggregate. Nothing is
-hinted, so a side is broadcast only if Spark finds it small enough.
+changes no result, but the join then shares its partitioning with no aggregate. Nothing is hinted,
+so a side is broadcast only if Spark finds it small enough.
 """
 
 from collections.abc import Mapping, Sequence

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from lakeferry.functions.values import timestamp
 from lakeferry.plans.audit.trail import AuditedRun
 from lakeferry.plans.ingest.extract import Extraction
-from lakeferry.plans.ingest.marks import next_window
+from lakeferry.plans.ingest.marks import last_window, next_window
 from lakeferry.plans.ingest.refresh import verify_extracts
 from lakeferry.plans.ingest.upload import KEEP_DAYS
 from lakeferry.sources.snapshots import Check, SnapshotStore
@@ -27,7 +27,8 @@ def load_increment(
     no rows and leaves its window to the next, and a repeated run replaces only its own rows.
     """
     name = extraction.entity.name
-    window = next_window(store, run_time, first_mark)
+    last = last_window(store, first_mark)
+    window = next_window(last, run_time, replaces_last=last.end == run_time)
     with AuditedRun(store.spark, store.root, name, run_time, KEEP_DAYS):
         rows = extraction.apply(table, window).select(
             timestamp(window.end).alias("run_time"), timestamp(window.start).alias("from_mark"), "*"

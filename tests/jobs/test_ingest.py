@@ -73,6 +73,13 @@ def test_a_failed_table_holds_the_mark_until_a_run_succeeds(spark, shop, root):
         upload_shop(shop, root, 4, deny="")
 
 
+def test_a_second_upload_on_one_day_loses_nothing_of_the_first(shop, root):
+    listing, system = list_columns(shop, POSTGRES, date(2024, 6, 1)), replace(SHOP, allow="s.moves")
+    for hour in (0, 12):
+        run_time = JUNE[3].replace(hour=hour)
+        assert_rows(upload(shop, listing, system, run_time, root).select("landed_rows", "mark_after"), (3, run_time))
+
+
 def test_inspection_finds_missing_and_damaged_extracts(spark, shop, root):
     upload_shop(shop, root, 3, deny="%.tmp")
     # A made-up damaged file: a stale header, a surplus row and a row cut short.
