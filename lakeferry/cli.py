@@ -27,7 +27,7 @@ from lakeferry.plans.marts.publishing import Publisher, StagingLoad, publish_sta
 from lakeferry.plans.planning.fan_out import serve_copy_tasks
 from lakeferry.plans.planning.night import NightRun
 from lakeferry.plans.planning.queues import take_in_new_entries
-from lakeferry.plans.planning.scenarios import REJECTED, Scope, promote
+from lakeferry.plans.planning.scenarios import ID_SHIFT, REJECTED, Scope, promote
 from lakeferry.session import build_session
 from lakeferry.sources.databases import JDBC_SETTINGS, configured_database
 from lakeferry.sources.entities import DIALECTS, Source
@@ -74,6 +74,7 @@ OPTIONS = {
     "--year": {"required": True, "type": int, "help": "the budget year"},
     "--scenarios": {"required": True, "nargs": "+"},
     "--clients": {"nargs": "+", "type": int, "help": "all clients if left out"},
+    "--id-shift": {"type": int, "default": ID_SHIFT, "help": "what is added to the ids of the copies"},
     "--mart": {"required": True, "choices": [mart.name for mart in MARTS]},
     "--datasets": {"required": True, "nargs": "+", "help": "the paths to copy"},
     "--format": {"choices": FORMATS, "default": PARQUET},
@@ -158,7 +159,7 @@ def run_night(spark: SparkSession, options: Options) -> DataFrame:
 def run_promote(spark: SparkSession, options: Options) -> DataFrame:
     """Promote scenarios into the live plan, and report the rejected copies."""
     store = SnapshotStore(spark, options.root, TableFolder(spark, options.data))
-    promote(store, Scope(options.year, options.scenarios, options.clients), options.run_time)
+    promote(store, Scope(options.year, options.scenarios, options.clients, options.id_shift), options.run_time)
     return store[REJECTED]
 
 
@@ -215,7 +216,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None], s
     "compact": (run_compact, "--lake --target"),
     "expire": (run_expire, "--root --run-time --lake"),
     "night": (run_night, "--root --run-time --data --handler"),
-    "promote": (run_promote, "--root --run-time --data --year --scenarios --clients"),
+    "promote": (run_promote, "--root --run-time --data --year --scenarios --clients --id-shift"),
     "copy-tasks": (run_copy_tasks, "--root --run-time --data"),
     "mart": (run_mart, "--root --run-time --data --mart"),
     "export": (run_export, "--root --run-time --lake --broker --topic"),

@@ -1,7 +1,8 @@
 """Planning scenarios: comparing them with the live plan, and promoting them into it."""
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -110,9 +111,10 @@ def promote(store: SnapshotStore, scope: Scope, run_time: datetime) -> None:
 
     Copies that can't be inserted go to `rejected_copies` with a reason. Both tables change in one
     commit, which also notes the run, so a restart either does all of it or finds it done.
+    To promote the same scenarios again later, give another `id_shift`, or all copies will collide.
     """
-    run_id = f"{run_time.isoformat()} {scope}"
-    if store.note("promoted") == run_id:
+    done = f"promoted at {run_time.isoformat()}: {json.dumps(asdict(scope))}"
+    if store.note(done):
         return
     store.snapshot_inputs(["promos", "promo_lines"])
     copies = stage_copies(store, scope)
@@ -127,7 +129,7 @@ def promote(store: SnapshotStore, scope: Scope, run_time: datetime) -> None:
     store.commit(
         replace={"promos": promos.unionByName(new_promos.select(*promos.columns)), REJECTED: rejected},
         append={"promo_lines": union_all(accepted.values()).select(*store["promo_lines"].columns)},
-        notes={"promoted": run_id},
+        notes={done: True},
     )
 
 
