@@ -49,9 +49,7 @@ def upsert(target: DataFrame, staged: DataFrame, keys: Sequence[str], order: Seq
     return insert_new(apply_updates(target, winners, keys).drop("updated"), winners, keys)
 
 
-def differences(
-    previous: DataFrame, current: DataFrame, keys: Sequence[str], values: Sequence[str]
-) -> DataFrame:
+def differences(previous: DataFrame, current: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
     """Compare two tables that have one row per non-null key.
 
     Returns the keys that differ, with `change` (added, removed or changed) and the structs `old`
@@ -77,7 +75,5 @@ def successive_differences(
     )
     calendar = days.select(*series, F.inline(steps)).dropna(subset=["previous_date"])
     current = lookup(snapshots, calendar, [*series, day], "inner")
-    previous = lookup(
-        snapshots.withColumnRenamed(day, "previous_date"), calendar, [*series, "previous_date"], "inner"
-    )
+    previous = lookup(snapshots.withColumnRenamed(day, "previous_date"), calendar, [*series, "previous_date"], "inner")
     return differences(previous, current, [*series, day, "previous_date", *keys], values)

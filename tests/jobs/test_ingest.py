@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.plans.audit.reports import audit_entities, audit_runs, derive_marks
 from lakeferry.plans.audit.trail import read_trail
-from lakeferry.plans.ingest.catalog import describe_table, list_columns, mark_selection
+from lakeferry.plans.ingest.catalog import build_manifest, describe_table, list_columns, mark_selection
 from lakeferry.plans.ingest.extract import Extraction, clean_columns
 from lakeferry.plans.ingest.incremental import load_increment
 from lakeferry.plans.ingest.inspection import inspect_upload
@@ -130,6 +130,18 @@ def test_empty_pattern_lists_impose_nothing(frame):
     assert rows_of(mark_selection(listing), "selected") == {(True,): 1}
 
 
+def test_manifest_and_extraction_agree_on_the_load_method(frame):
+    columns = {"stamped": "STAMP", "lower": "Stamp", "listed": "Changed"}
+    listing = frame(
+        "scan_date date, table_schema string, table_name string, column_name string, ordinal_position int",
+        *((date(2024, 6, 1), "s", table, column, 1) for table, column in columns.items()),
+    )
+    entities = [Entity(MSSQL, "s", table, (SourceColumn(column, "datetime"),)) for table, column in columns.items()]
+    methods = [(entity.name, Extraction.of(entity, ["listed"], "Changed").load_method) for entity in entities]
+    assert methods == [("stamped", "DELTA"), ("lower", "FULL"), ("listed", "DELTA")]
+    assert_rows(build_manifest(listing, ["listed"]).select("table_name", "load_method"), *methods)
+
+
 def test_the_window_is_pushed_down_and_the_count_reads_one_column(spark, small_dir, configure):
     configure({"spark.sql.maxMetadataStringLength": "1000"})
     plan = final_plan(extract_delta(spark, small_dir))

@@ -10,6 +10,7 @@ from lakeferry.operators.control import ControlCountError
 from lakeferry.plans.ingest.database import land_in_ranges, land_query
 from lakeferry.plans.marts.publishing import StagingLoad, load_table, publish_staging
 from lakeferry.sources.databases import configured_database, scratch_database
+from lakeferry.sources.entities import MSSQL, ChangedBetween, Entity, SourceColumn
 from lakeferry.sources.formats import DELIMITED, write_dataset
 from lakeferry.sources.jdbc import bind_parameters
 from lakeferry.sources.warehouse import scratch_warehouse
@@ -88,6 +89,15 @@ def test_an_extract_that_misses_the_source_count_fails(frame, derby, root, monke
         land_in_ranges(derby, "T", "key", 2, root)
 
 
+def test_the_database_picks_changed_rows_and_turns_offsets_into_text(derby, monkeypatch):
+    monkeypatch.setattr(derby, "read", lambda table: table)
+    entity = Entity(MSSQL, "dbo", 'a"b', (SourceColumn("ID", "int"), SourceColumn("STAMP", "datetimeoffset")))
+    assert derby.read_entity(entity, ChangedBetween("STAMP", datetime(2024, 6, 1), datetime(2024, 6, 2))) == (
+        '(SELECT "ID", CAST(CAST("STAMP" AS datetimeoffset(7)) AS VARCHAR(34)) AS "STAMP" FROM "dbo"."a""b" '
+        """WHERE "STAMP" BETWEEN '2024-06-01 00:00:00' AND '2024-06-02 00:00:00') entity"""
+    )
+
+
 def test_the_session_names_the_database(spark, frame, derby, configure):
     assert configured_database(spark) is None
     configure({"spark.lakeferry.jdbc.url": "jdbc:derby:memory:named;create=true", "spark.lakeferry.jdbc.user": "PLAN"})
