@@ -32,9 +32,9 @@ def parse_date(text: Column | str) -> Column:
     return parse_if(text, DATE_PATTERN, "date")
 
 
-def parse_timestamp(text: Column | str) -> Column:
-    """A real zone-less time written yyyy-MM-dd HH:mm:ss.SSS."""
-    return parse_if(text, rf"{DATE_PATTERN} {TIME_PATTERN}\.[0-9]{{3}}", "timestamp_ntz")
+def parse_timestamp(text: Column | str, decimals: int = 3) -> Column:
+    """A real zone-less time written yyyy-MM-dd HH:mm:ss, with that many decimals."""
+    return parse_if(text, rf"{DATE_PATTERN} {TIME_PATTERN}\.[0-9]{{{decimals}}}", "timestamp_ntz")
 
 
 def parse_quantity(text: Column | str, signed: bool = True) -> Column:
@@ -51,12 +51,14 @@ def evaluated_once(value: Column) -> Column:
 def json_object(text: Column | str, fields: Sequence[str]) -> Column:
     """The named fields of a text that is exactly one JSON object, as a struct of variants.
 
-    Parsing the text as the only element of an array is what rejects trailing content.
+    The text is parsed as the first element of an array whose second is the text's own digest, which no text can
+    hold. Trailing content either breaks that array, ends it early or adds to it.
     """
-    schema = "array<struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ">>"
-    objects = F.from_json(F.concat(F.lit("["), text, F.lit("]")), schema, _STANDARD_JSON)
-    single = F.filter(F.array(objects), lambda parsed: F.size(parsed) == 1)
-    return F.when(F.rtrim(text, F.lit(" \t\r\n")).endswith("}"), F.get(F.get(single, 0), 0))
+    schema = "array<struct<" + ", ".join(f"`{name}`: variant" for name in fields) + ", _seal: string>>"
+    seal = F.md5(text)
+    objects = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_seal":"'), seal, F.lit('"}]')), schema, _STANDARD_JSON)
+    sealed = F.filter(F.array(objects), lambda parsed: (F.size(parsed) == 2) & (F.get(parsed, 1)["_seal"] == seal))
+    return F.get(F.get(sealed, 0), 0)
 
 
 def json_string(variant: Column | str) -> Column:

@@ -15,6 +15,12 @@ from lakeferry.workspace import report_frame
 from tests.awkward import write_awkward_tables
 
 
+def sample_folder(scale: str) -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.001 and sf0.01.")
+    return Path(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     settings = {
@@ -30,14 +36,14 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """The smallest set of sample tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return str(sample_folder("sf0.001"))
 
 
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory) -> str:
     """The medium set of sample tables, with nulls, copies and hand-made edge cases added."""
     folder = tmp_path_factory.mktemp("awkward")
-    write_awkward_tables(Path(os.environ["TEST_DATA_DIR"], "sf0.01"), folder)
+    write_awkward_tables(sample_folder("sf0.01"), folder)
     return str(folder)
 
 

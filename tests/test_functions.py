@@ -77,6 +77,7 @@ def test_values_are_parsed_only_if_wholly_in_form(check):
 def test_json_fields_must_have_their_exact_name_and_type(check):
     sound = {'{"a": "x", "b": [1]}': "x", ' {"a": "\\n"}\n': "\n", '{"a": ""}': ""}
     others = ['{"a": 1}', '{"A": "x"}', '{"a": "x"} junk', '{"a": "x"},{"a": "y"}', '[{"a": "x"}]', "{'a': 'x'}", ""]
+    others += ['{"a": "x"}] junk }', '{"a": "x"},{"_seal": "0"}] }', "null"]
     check(lambda value: parsing.json_string(parsing.json_object(value, ["a"])["a"]), sound | dict.fromkeys(others))
     flags = {'{"a": false}': False, '{"a": "true"}': None, '{"a": 1}': None}
     check(lambda value: parsing.json_boolean(parsing.json_object(value, ["a"])["a"]), flags)
