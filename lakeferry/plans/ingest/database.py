@@ -22,10 +22,9 @@ def land_in_ranges(
     """Land a large table through at most `concurrent_reads` ranges of a column, and read it back.
 
     The ranges are read in separate transactions. The control count is the database's own, so rows that
-    were lost or doubled, as when they move between ranges meanwhile, raise `ControlCountError`.
+    were lost or doubled, as when they move between ranges meanwhile, raise `ControlCountError`, and an
+    earlier extract stays.
     """
     source_count = database.count(table)
     rows = with_control_count(database.read(table, split_column, concurrent_reads), source_count)
-    landed = write_dataset(rows, path, data_format)
-    require_count(landed.count(), source_count)
-    return landed
+    return write_dataset(rows, path, data_format, lambda landed: require_count(landed.count(), source_count))

@@ -1,5 +1,7 @@
 """Datasets: folders of part files in Parquet, in U+0001-delimited text or in CSV."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,17 +17,28 @@ _SEPARATORS = {DELIMITED: FIELD_SEPARATOR, CSV: ","}
 _SPARK_FILES = ("part-", "_SUCCESS", "_temporary", "spark-staging")
 
 
-def write_dataset(rows: DataFrame, path: str, data_format: str = PARQUET) -> DataFrame:
+def write_dataset(
+    rows: DataFrame, path: str, data_format: str = PARQUET, check: Callable[[DataFrame], object] | None = None
+) -> DataFrame:
     """Write a dataset in place of an earlier one, and return the rows as stored.
 
+    The earlier one gives way only once the new one is whole and `check` has seen it without raising.
     A path that holds anything but the files of a Spark write is refused.
     """
-    spark = rows.sparkSession
-    strangers = [name for name in Folder(spark, path).names() if not name.lstrip(".").startswith(_SPARK_FILES)]
-    if strangers:
+    spark, folder = rows.sparkSession, Folder(rows.sparkSession, path)
+    present = folder.names()
+    if strangers := [name for name in present if not name.lstrip(".").startswith(_SPARK_FILES)]:
         raise FileExistsError(f"{path} is not a dataset: it holds {strangers[0]}")
-    if data_format == PARQUET:
-        rows.write.parquet(path, mode="overwrite")
+    if present or check:
+        parent_path, _, name = folder.qualified().rpartition("/")
+        parent = Folder(spark, parent_path)
+        with parent.draft() as draft:
+            written = write_dataset(rows, parent / draft, data_format)
+            if check:
+                check(written)
+            parent.replace(draft, name)
+    elif data_format == PARQUET:
+        rows.write.parquet(path, mode="append")
     else:
         write_text(rows, path, _SEPARATORS[data_format])
     return read_dataset(spark, path, data_format, rows.schema)

@@ -1,6 +1,7 @@
 """Folder listings and small control files, on any file system that Hadoop knows."""
 
 import re
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
@@ -8,6 +9,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+SUPERSEDED = "_superseded"
+
 
 def unglobbed(path: str) -> str:
     """Escape a path for Spark's readers, which would take some of its characters as wildcards."""
@@ -73,5 +76,17 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._make_path(self / old), target):
             raise FileExistsError(self / new)
 
+    def replace(self, draft: str, name: str) -> None:
+        """`rename` a finished draft, and set aside what had that name. It stays readable under `_superseded`."""
+        if name not in self:
+            return self.rename(draft, name)
+        kept = f"{SUPERSEDED}/{time.time_ns()}/{name}"
+        self.rename(name, kept)
+        try:
+            self.rename(draft, name)
+        except Exception:
+            self.rename(kept, name)
+            raise
+
     def _children(self) -> list:
         return list(self._fs.listStatus(self._own)) if self._fs.exists(self._own) else []

@@ -24,18 +24,20 @@ _WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # Text with line breaks in its fields cannot be split, so each file is read by a single task.
+    "maxRecordsPerFile": 1_000_000,
 }
 # Null in a table of one column, whose empty line readers would skip. Text like it gets one more backslash.
 _LONE_NULL = r"\N"
 
 
 def write_text(rows: DataFrame, path: str, separator: str) -> None:
-    """Write part files with a header each, in place of those at `path`."""
+    """Write part files with a header each into the empty folder `path`."""
     rows = _recode_binary(rows, rows.schema, F.hex)
     if len(rows.columns) == 1:
         escaped = F.regexp_replace(rows[0].try_cast("string"), r"\A(?=\\+N\z)", r"\\")
         rows = rows.select(F.coalesce(escaped, F.lit(_LONE_NULL)).alias(rows.columns[0]))
-    rows.write.options(sep=separator, **_WRITE_OPTIONS).csv(path, mode="overwrite")
+    rows.write.options(sep=separator, **_WRITE_OPTIONS).csv(path, mode="append")
 
 
 def read_text(
