@@ -14,6 +14,7 @@ from typing import Any, Self
 from urllib.parse import quote_plus
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeferry.functions.paths import MAINTENANCE_FOLDER
 from lakeferry.plans.audit.events import COMPLETE, EVENT_COLUMNS, FAILURE, PROCESS
@@ -29,7 +30,8 @@ class AuditedRun:
     """One run of a job, as a context manager.
 
     On leaving, it records an exception, closes the run's audit row and expires the maintenance
-    files under `root` that are older than `keep_days`.
+    files under `root` that are older than `keep_days`. Unless a `run_id` is given, the system and the
+    time name the run, after the id of the run that started it, if any.
     """
 
     def __init__(
@@ -40,8 +42,10 @@ class AuditedRun:
         run_time: datetime,
         keep_days: int,
         parent_run_id: str | None = None,
+        run_id: str | None = None,
     ):
-        self.run_id = f"{system_name}_{run_time:%Y%m%dT%H%M%S}"
+        self._own_name = f"{system_name}_{run_time:%Y%m%dT%H%M%S}"
+        self.run_id = run_id or (f"{parent_run_id}/{self._own_name}" if parent_run_id else self._own_name)
         self.succeeded = True
         self._spark = spark
         self._run_time = run_time
@@ -64,7 +68,7 @@ class AuditedRun:
 
     def maintenance_path(self, name: str) -> str:
         """Where this run keeps a control dataset."""
-        return self._maintenance / f"{self._run_time.date()}_{quote_plus(self.run_id)}_{name}"
+        return self._maintenance / f"{self._run_time.date()}_{quote_plus(self._own_name)}_{name}"
 
     def record_error(self, error: BaseException) -> None:
         """Log an error, which fails the run even if the job goes on."""
@@ -95,7 +99,7 @@ class AuditedRun:
 
     def events(self) -> DataFrame:
         """The events of this run so far, earlier attempts included."""
-        return _read_events(self._spark, [self._trail.path])
+        return _read_events(self._spark, [self._trail.path]).where(F.col("run_id") == self.run_id)
 
     def _record(self, *events: dict[str, Any]) -> None:
         with self._lock:

@@ -2,7 +2,7 @@
 
 _IN_WEEK = "BETWEEN TIMESTAMP '2024-06-22' AND TIMESTAMP '2024-06-29'"
 
-_RUN_TIMES = r"""
+RUN_TIMES = r"""
 clocks AS (
     SELECT *,
            CASE WHEN runtime SIMILAR TO
@@ -22,11 +22,11 @@ run_times AS (
     FROM clocks)"""
 
 OFFSET_TIMESTAMPS_NORMALIZE = f"""
-WITH {_RUN_TIMES}
+WITH {RUN_TIMES}
 SELECT id, runtime, offset_minutes, utc_time, legacy_time FROM run_times"""
 
 EXTRACT_FULL = f"""
-WITH {_RUN_TIMES}
+WITH {RUN_TIMES}
 SELECT id, userid, legacy_time AS runtime, translate(ext_status, chr(10) || chr(13), '') AS ext_status, stat_id,
        stamp, internalid, translate(additionfields, chr(10) || chr(13), '') AS additionfields, removedate,
        translate(transactionid, chr(10) || chr(13), '') AS transactionid,

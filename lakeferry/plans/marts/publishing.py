@@ -27,16 +27,18 @@ class Publisher:
     root: str
     run_time: datetime
     database: Database | None = None
+    parent_run_id: str | None = None
 
     def publish(self, name: str, build: Callable[[], DataFrame], dated: bool = False) -> DataFrame:
         """Build a mart, store it, load the table `name` from the stored copy, and return the published rows.
 
         A `dated` mart is kept as Parquet per run date; any other replaces its one copy as text.
-        The output audit gets a row whichever step fails.
+        The output audit gets a row whichever step fails, and a failed build leaves the earlier copy as it was.
         """
         dataset = f"{name}.PARQUET" if dated else f"{name}.CSV"
         path = f"{self.root}/{dataset}"
-        with AuditedRun(self.spark, self.root, name, self.run_time, KEEP_DAYS) as run, run.output(dataset, path):
+        run = AuditedRun(self.spark, self.root, name, self.run_time, KEEP_DAYS, self.parent_run_id)
+        with run, run.output(dataset, path):
             rows = build()
             stored = write_day(rows, path, self.run_time.date()) if dated else write_dataset(rows, path, DELIMITED)
             if self.database is None:

@@ -4,7 +4,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-from lakeferry.sources.jdbc import JdbcDatabase
+from lakeferry.sources.jdbc import MAX_CONNECTIONS, JdbcDatabase
 from lakeferry.sources.storage import Folder
 from lakeferry.sources.warehouse import Warehouse, scratch_warehouse
 from lakeferry.workspace import shared_folder
@@ -15,13 +15,14 @@ Database = JdbcDatabase | Warehouse
 
 
 def configured_database(spark: SparkSession) -> JdbcDatabase | None:
-    """The database at `spark.lakeferry.jdbc.url`, if set. Its sibling settings are JDBC options."""
+    """The database at `spark.lakeferry.jdbc.url`, if set. Its siblings are `connections` and JDBC options."""
     options = {
         key.removeprefix(JDBC_SETTINGS): value
         for key, value in spark.conf.getAll.items()
         if key.startswith(JDBC_SETTINGS)
     }
-    return JdbcDatabase(spark, options.pop("url"), options) if "url" in options else None
+    connections = int(options.pop("connections", MAX_CONNECTIONS))
+    return JdbcDatabase(spark, options.pop("url"), options, connections) if "url" in options else None
 
 
 def scratch_database(spark: SparkSession) -> Database:

@@ -3,7 +3,7 @@
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
-from typing import NamedTuple, Protocol
+from typing import NamedTuple, Protocol, runtime_checkable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -48,12 +48,13 @@ class SourceColumn(NamedTuple):
 
 @dataclass(frozen=True)
 class Entity:
-    """A source table with its columns in order."""
+    """A source table with its columns in order, and those by which to split a read if the default is unfit."""
 
     dialect: Dialect
     schema: str
     name: str
     columns: tuple[SourceColumn, ...]
+    split_columns: tuple[str, ...] = ()
 
     def spelling_in(self, names: Collection[str], name: str) -> str:
         """How `names` spells a catalogued name, by the dialect's rule on case."""
@@ -81,3 +82,11 @@ class Source(Protocol):
 
     def read_entity(self, entity: Entity, changed: ChangedBetween | None = None) -> DataFrame:
         """The table's rows, with offset timestamps as text. Those that aren't `changed` may be left out."""
+
+
+@runtime_checkable
+class CountingSource(Source, Protocol):
+    """A source that picks exactly the changed rows, and can count them without sending them."""
+
+    def count_entity(self, entity: Entity, changed: ChangedBetween | None = None) -> int:
+        """The number of rows that `read_entity` gives."""

@@ -1,21 +1,24 @@
 """Databases reached over JDBC: parallel range reads, callers' queries and truncate-and-load."""
 
 import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from contextlib import closing
-from datetime import date
-from decimal import Decimal
-from itertools import pairwise
+from itertools import chain, islice
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DecimalType, IntegralType, StructType
+from pyspark.sql.types import DateType, DecimalType, IntegralType, StringType, StructType, TimestampNTZType
 
 from lakeferry.operators.control import require_count
 from lakeferry.sources.entities import ChangedBetween, Entity
+from lakeferry.sources.ranges import literal, quoted, range_conditions
 from lakeferry.workspace import report_frame
 
+MAX_CONNECTIONS = 8
 _DEFAULT_OPTIONS = {"preferTimestampNTZ": "true", "fetchsize": "10000", "batchsize": "10000"}
-_BUCKETS_PER_RANGE = 128
+_SAMPLE_ROWS_PER_RANGE = 256
+_SPLIT_COLUMNS = 3
 _LOAD_ATTEMPTS = 3
 # COUNT(*) has only 32 bits in SQL Server.
 _ROW_COUNT = "SUM(CAST(1 AS BIGINT)) AS n"
@@ -26,7 +29,7 @@ _MARKER = re.compile(r"""'[^']*'|"[^"]*"|--[^\n]*|/\*.*?\*/|::|:([A-Za-z_]\w*)""
 class JdbcDatabase:
     """One database. `options` (user, password and so on) go to Spark and are never logged or stored.
 
-    No single read or write opens more than `max_connections` at a time.
+    A write opens at most `max_connections` at a time, and so does a read that names no number of ranges.
     """
 
     def __init__(
@@ -34,7 +37,7 @@ class JdbcDatabase:
         spark: SparkSession,
         url: str,
         options: Mapping[str, str] | None = None,
-        max_connections: int = 8,
+        max_connections: int = MAX_CONNECTIONS,
         max_precision: int = 38,
     ):
         self.spark = spark
@@ -51,19 +54,19 @@ class JdbcDatabase:
         """The row count that the database itself reports."""
         return int(self._select(f"SELECT {_ROW_COUNT} FROM {table}").first()[0] or 0)
 
-    def read(self, table: str, split_column: str | None = None, ranges: int | None = None) -> DataFrame:
-        """Read a table in ranges of a whole-number column, by default its first one.
+    def read(self, table: str, split_column: str | Sequence[str] | None = None, ranges: int | None = None) -> DataFrame:
+        """Read a table in `ranges` tasks of about equal size, by default `max_connections` of them.
 
-        Only a table without such a column goes through a single connection.
+        The ranges are those of `split_column`, which may also be several; by default of the first whole number,
+        else of a decimal, a time or a text. Further such columns divide a frequent value and the nulls.
         """
         whole = self.spark.read.jdbc(self._url, table, properties=self._options)
-        numbers = [field.name for field in whole.schema if isinstance(field.dataType, IntegralType)]
         ranges = ranges or self.max_connections
-        if ranges == 1 or not (split_column or numbers):
+        chosen = [split_column] if isinstance(split_column, str) else list(split_column or ())
+        if ranges == 1 or not (columns := self._split_columns(table, whole.schema, chosen)):
             return whole
-        predicates = self._even_ranges(table, quoted(split_column or numbers[0]), ranges)
-        parts = self.spark.read.jdbc(self._url, table, predicates=predicates, properties=self._options)
-        return parts.coalesce(self.max_connections)
+        predicates = self._even_ranges(table, columns, ranges)
+        return self.spark.read.jdbc(self._url, table, predicates=predicates, properties=self._options)
 
     def query(
         self, sql: str, parameters: Mapping[str, object] | None = None, split_column: str | None = None
@@ -86,10 +89,12 @@ class JdbcDatabase:
             else quoted(name)
             for name, source_type, *_ in entity.columns
         )
-        table = f"{quoted(entity.schema)}.{quoted(entity.name)}"
-        if changed:
-            table += f" WHERE {quoted(changed.column)} BETWEEN {_literal(changed.start)} AND {_literal(changed.end)}"
-        return self.read(f"(SELECT {', '.join(columns)} FROM {table}) entity")
+        selected = f"(SELECT {', '.join(columns)} FROM {_changed_rows(entity, changed)}) entity"
+        return self.read(selected, entity.split_columns)
+
+    def count_entity(self, entity: Entity, changed: ChangedBetween | None = None) -> int:
+        """The database's own count of the rows that `read_entity` gives."""
+        return self.count(_changed_rows(entity, changed))
 
     def create_table(self, table: str, schema: StructType, index: str | None = None) -> None:
         """Create an empty table unless it exists. A new one may get an index on one column."""
@@ -120,6 +125,19 @@ class JdbcDatabase:
                 break
         require_count(loaded, expected)
 
+    def insert_accepted(self, table: str, staging: str, key: str, columns: Sequence[str]) -> None:
+        """Add, in one transaction, the `staging` rows with `accepted` 1 whose `key` the table lacks."""
+        names, key = ", ".join(map(quoted, columns)), quoted(key)
+        self.execute(
+            f'INSERT INTO {table} ({names}) SELECT {names} FROM {staging} staged WHERE "accepted" = 1 '
+            f"AND NOT EXISTS (SELECT 1 FROM {table} present WHERE present.{key} = staged.{key})"
+        )
+
+    def update_listed(self, table: str, listing: str, key: str, values: Mapping[str, object]) -> None:
+        """Set columns, in one transaction, on the rows whose `key` is in the table `listing`."""
+        changes = ", ".join(f"{quoted(name)} = {literal(value)}" for name, value in values.items())
+        self.execute(f"UPDATE {table} SET {changes} WHERE {quoted(key)} IN (SELECT {quoted(key)} FROM {listing})")
+
     def execute(self, statement: str) -> None:
         """Run a statement that returns no rows, such as the call of a procedure."""
         java = self.spark._jvm.java
@@ -131,50 +149,47 @@ class JdbcDatabase:
     def _select(self, sql: str) -> DataFrame:
         return self.spark.read.jdbc(self._url, f"({sql}) summary", properties=self._options)
 
-    def _even_ranges(self, table: str, column: str, ranges: int) -> list[str]:
-        """Conditions that every row meets exactly one of, cut along a small histogram taken in the database.
+    def _split_columns(self, table: str, schema: StructType, chosen: list[str]) -> list[str]:
+        def of_type(*kinds: type) -> list[str]:
+            return [field.name for field in schema if isinstance(field.dataType, kinds) and field.name not in chosen]
 
-        Spark's own ranges are of equal width, which leaves most rows in one if values are uneven.
-        """
-        low, high = self._select(f"SELECT MIN({column}) AS lo, MAX({column}) AS hi FROM {table}").first()
-        if low == high:
-            return ["1 = 1"]
-        low, width = int(low), int(high - low) // (ranges * _BUCKETS_PER_RANGE) + 1
-        buckets = f"SELECT (CAST({column} AS BIGINT) - ({low})) / {width} AS bucket FROM {table}"
-        histogram = self._select(
-            f"SELECT bucket, {_ROW_COUNT} FROM ({buckets}) buckets WHERE bucket IS NOT NULL GROUP BY bucket"
-        )
-        cuts = [low + bucket * width for bucket in _even_cuts(sorted(histogram.collect()), ranges)]
-        if not cuts:
-            return ["1 = 1"]
-        between = [f"{column} >= {lower} AND {column} < {upper}" for lower, upper in pairwise(cuts)]
-        return [f"{column} < {cuts[0]} OR {column} IS NULL", *between, f"{column} >= {cuts[-1]}"]
+        texts = (name for name in of_type(StringType) if self._can_compare(table, quoted(name)))
+        suitable = chain(chosen, of_type(IntegralType), of_type(DecimalType, DateType, TimestampNTZType), texts)
+        return [quoted(name) for name in islice(suitable, max(_SPLIT_COLUMNS, len(chosen)))]
 
+    def _can_compare(self, table: str, column: str) -> bool:
+        """Spark reads many types as text that databases can't order, such as large objects and XML."""
+        try:
+            self._select(f"SELECT 1 AS n FROM {table} WHERE {column} < {column}").schema
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
 
-def quoted(identifier: str) -> str:
-    """An identifier in standard SQL quotes."""
-    return '"' + identifier.replace('"', '""') + '"'
+    def _even_ranges(self, table: str, columns: list[str], ranges: int) -> list[str]:
+        """Cut along a small sample that the database draws and sorts, so that its own collation applies.
+
+        Spark's own ranges are of equal width, which leaves most rows in one if values are uneven.
+        """
+        is_sql_server = self._url.startswith("jdbc:sqlserver:")
+        chance = "RAND(CHECKSUM(NEWID()))" if is_sql_server else "RANDOM()"
+        share = ranges * _SAMPLE_ROWS_PER_RANGE / max(self.count(table), 1)
+        drawn = f"SELECT {', '.join(columns)} FROM {table} WHERE {chance} < {share:.6E}"
+        order = ", ".join(f"CASE WHEN {column} IS NULL THEN 0 ELSE 1 END, {column}" for column in columns)
+        if self._url.startswith("jdbc:derby:"):
+            numbered = f"SELECT drawn.*, ROW_NUMBER() OVER () AS sample_place FROM ({drawn} ORDER BY {order}) drawn"
+        else:
+            numbered = f"SELECT drawn.*, ROW_NUMBER() OVER (ORDER BY {order}) AS sample_place FROM ({drawn}) drawn"
+        sample = [row[:-1] for row in sorted(self._select(numbered).collect(), key=lambda row: row[-1])]
+        return range_conditions(columns, sample, ranges, "N" if is_sql_server else "")
 
 
 def bind_parameters(sql: str, parameters: Mapping[str, object]) -> str:
     """Put escaped literals in place of `:name` markers, since Spark's JDBC source binds no parameters."""
-    return _MARKER.sub(lambda match: _literal(parameters[match[1]]) if match[1] else match[0], sql)
-
-
-def _literal(value: object) -> str:
-    if value is None:
-        return "NULL"
-    if isinstance(value, int | float | Decimal):
-        return f"({value})"
-    if isinstance(value, str | date):
-        return "'" + str(value).replace("'", "''") + "'"
-    raise TypeError(f"a {type(value).__name__} cannot be a query parameter")
-
-
-def _even_cuts(histogram: list[tuple[int, int]], ranges: int) -> list[int]:
-    """The buckets that start a new range, where a bucket belongs to the range of its middle row."""
-    total, seen, starts = sum(count for _, count in histogram), 0, {}
-    for bucket, count in histogram:
-        starts.setdefault((2 * seen + count) * ranges // (2 * total), int(bucket))
-        seen += count
-    return list(starts.values())[1:]
+    return _MARKER.sub(lambda match: literal(parameters[match[1]]) if match[1] else match[0], sql)
+
+
+def _changed_rows(entity: Entity, changed: ChangedBetween | None) -> str:
+    table = f"{quoted(entity.schema)}.{quoted(entity.name)}"
+    if not changed:
+        return table
+    return f"{table} WHERE {quoted(changed.column)} BETWEEN {literal(changed.start)} AND {literal(changed.end)}"

@@ -1,7 +1,7 @@
 """Tables in the session's catalog, which is the Hive metastore where one is configured."""
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,6 +44,12 @@ class Warehouse:
         """Add rows, matching columns by position. They may come from that same table."""
         rows.write.insertInto(self.table_name(table))
 
+    def insert_accepted(self, table: str, staging: str, key: str, columns: Sequence[str]) -> None:
+        """Add the `staging` rows with `accepted` 1 whose `key` the table lacks. Its other columns are null."""
+        present = self.read(table)
+        new = self.read(staging).where("accepted = 1").select(*columns).join(present, key, "left_anti")
+        self.append(table, new.to(present.schema))
+
     def replace_rows(self, table: str, rows: DataFrame) -> None:
         """Replace all rows, matching columns by name and keeping the table's definition."""
         ordered = rows.select(*map(exactly, self.read(table).columns))

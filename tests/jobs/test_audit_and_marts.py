@@ -1,10 +1,12 @@
 """The audit trail that jobs write, and publishing under it."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from lakeferry.plans.audit.error_log import append_errors
 from lakeferry.plans.audit.reports import audit_entities, audit_outputs, audit_runs
@@ -47,6 +49,23 @@ def test_a_failed_build_is_audited_and_leaves_the_table(spark, frame, tables, ro
     assert_rows(publisher.database.read("PRICES"), (1, 5))
 
 
+@pytest.mark.parametrize("dated", [False, True])
+def test_a_write_that_fails_midway_leaves_the_earlier_mart(spark, frame, root, dated):
+    publisher, rows = Publisher(spark, root, EVENING), spark.range(4, numPartitions=2)
+    earlier = publisher.publish("M", lambda: rows, dated)
+    with pytest.raises(Exception, match="lost"):
+        publisher.publish("M", lambda: rows.where(F.assert_true(rows.id < 3, "lost").isNull()), dated)
+    assert_rows(earlier, (0,), (1,), (2,), (3,))
+
+
+def test_publishing_expires_the_trails_of_old_runs(spark, frame, root):
+    Publisher(spark, root, datetime(2024, 6, 1)).publish("OLD", frame("n int").distinct)
+    for trail in Path(root, "#MAINTENANCE").iterdir():
+        os.utime(trail, (0, datetime(2024, 6, 1).timestamp()))
+    Publisher(spark, root, EVENING, parent_run_id="nightly 7").publish("NEW", frame("n int").distinct)
+    assert_rows(audit_runs(read_trail(spark, root)).select("system_name", "audit_run_id"), ("NEW", "nightly+7"))
+
+
 def test_a_dated_mart_keeps_other_days(spark, frame, root):
     for day, value in ((29, 1), (30, 2), (30, 3)):
         rows = frame("n int", (value,))

@@ -15,6 +15,7 @@ from lakeferry.plans.ingest.catalog import build_manifest, describe_table, list_
 from lakeferry.plans.ingest.extract import Extraction, clean_columns
 from lakeferry.plans.ingest.incremental import load_increment
 from lakeferry.plans.ingest.inspection import inspect_upload
+from lakeferry.plans.ingest.marks import LoadWindow
 from lakeferry.plans.ingest.queries import extract_delta
 from lakeferry.plans.ingest.refresh import Mirror, mirror_datasets, refresh_snapshots
 from lakeferry.plans.ingest.upload import SourceSystem, upload
@@ -107,6 +108,15 @@ def test_an_extract_that_fails_midway_leaves_nothing_and_spares_the_earlier_one(
     assert [path.name for path in tmp_path.iterdir()] == ["s"]
 
 
+def test_adjacent_windows_pick_rows_by_their_true_instant(frame):
+    clocks = ["2024-06-02 20:00:00.0000000 -06:00", "2024-06-02 17:00:00.0000000 -06:00"]
+    table = frame("id int, Changed string", *enumerate([*clocks, "2024-06-03 01:00:00.0000000 -01:00"]))
+    entity = describe_table("s", "t", table.schema, {"Changed": "datetimeoffset"})
+    extraction = Extraction.of(entity, ["t"], "changed")
+    assert_rows(extraction.apply(table, LoadWindow(JUNE[1], JUNE[3])).select("id"), (1,))
+    assert_rows(extraction.apply(table, LoadWindow(JUNE[3], JUNE[5])).select("id"), (0,), (2,))
+
+
 def test_an_entity_cannot_land_outside_its_folder(tables, root):
     with pytest.raises(ValueError, match="no place"):
         Extraction(describe_table("..", "promos", tables["promos"].schema)).land(tables, root)

@@ -11,7 +11,7 @@ from lakeferry.plans.ingest.database import land_in_ranges, land_query
 from lakeferry.plans.marts.publishing import StagingLoad, load_table, publish_staging
 from lakeferry.sources.databases import configured_database, scratch_database
 from lakeferry.sources.entities import MSSQL, ChangedBetween, Entity, SourceColumn
-from lakeferry.sources.formats import DELIMITED, write_dataset
+from lakeferry.sources.formats import DELIMITED, read_dataset, write_dataset
 from lakeferry.sources.jdbc import bind_parameters
 from lakeferry.sources.warehouse import scratch_warehouse
 from tests.comparing import assert_rows, rows_of
@@ -82,15 +82,35 @@ def test_ranges_are_even_and_hold_every_row_once(frame, derby):
     assert len(sizes) == 4 and max(sizes) < 115
 
 
-def test_an_extract_that_misses_the_source_count_fails(frame, derby, root, monkeypatch):
+@pytest.mark.parametrize(
+    ("definition", "columns", "row"),
+    [
+        ('"a" INT, "b" INT', "a int, b int", lambda n: ([7, None, n][n % 3], n)),
+        ('"a" CLOB, "b" VARCHAR(9)', "a string, b string", lambda n: ("large", f"{'aZé'[n % 3]}'{n}")),
+        ('"a" DATE, "b" TIMESTAMP', "a date, b timestamp_ntz", lambda n: (date(2024, 6, 1), datetime(1000 + n, 1, 1))),
+    ],
+    ids=["frequent key and nulls", "text", "times"],
+)
+def test_any_table_is_cut_into_as_many_even_ranges_as_asked(frame, derby, definition, columns, row):
+    rows = [row(number) for number in range(900, 1220)]
+    derby.execute(f"CREATE TABLE T ({definition})")
+    load_table(derby, "T", frame(columns, *rows))
+    table = derby.read("T", ranges=32)
+    assert_rows(table, *rows)
+    assert [size for _, size in table.groupBy(F.spark_partition_id()).count().collect()] == [10] * 32
+
+
+def test_an_extract_that_misses_the_source_count_fails_and_spares_the_earlier_one(frame, derby, root, monkeypatch):
     load_table(derby, "T", frame("key int", (1,), (2,)))
+    land_in_ranges(derby, "T", "key", 2, root)
     monkeypatch.setattr(derby, "count", lambda table: 3)
     with pytest.raises(ControlCountError):
         land_in_ranges(derby, "T", "key", 2, root)
+    assert_rows(read_dataset(derby.spark, root), (1, 2), (2, 2))
 
 
 def test_the_database_picks_changed_rows_and_turns_offsets_into_text(derby, monkeypatch):
-    monkeypatch.setattr(derby, "read", lambda table: table)
+    monkeypatch.setattr(derby, "read", lambda table, split_columns: table)
     entity = Entity(MSSQL, "dbo", 'a"b', (SourceColumn("ID", "int"), SourceColumn("STAMP", "datetimeoffset")))
     assert derby.read_entity(entity, ChangedBetween("STAMP", datetime(2024, 6, 1), datetime(2024, 6, 2))) == (
         '(SELECT "ID", CAST(CAST("STAMP" AS datetimeoffset(7)) AS VARCHAR(34)) AS "STAMP" FROM "dbo"."a""b" '
