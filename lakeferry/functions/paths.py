@@ -8,6 +8,7 @@ from lakeferry.functions.values import as_column
 LAKE_ROOT = "/lake"
 MAINTENANCE_FOLDER = "#MAINTENANCE"
 _MAX_NAME_BYTES = 255
+_KEPT_CHARACTERS = 40
 
 
 def file_name(path: Column | str) -> Column:
@@ -41,10 +42,14 @@ def day_folder(moment: Column | str) -> Column:
 
 
 def storable_name(name: Column | str) -> Column:
-    """A name from the data as one path segment: its digest if it is too long or could leave its folder."""
+    """A name from the data as one path segment.
+
+    One that file systems refuse as too long, or that could leave its folder, becomes its start and its digest.
+    """
     name = as_column(name)
     unfit = name.isin("", ".", "..") | name.rlike(r"[/\x00]") | (F.octet_length(name) > _MAX_NAME_BYTES)
-    return F.when(unfit, F.sha2(name, 256)).otherwise(name)
+    start = F.regexp_replace(F.left(name, F.lit(_KEPT_CHARACTERS)), r"[/\x00]", "_")
+    return F.when(unfit, F.concat(start, F.lit("~"), F.sha2(name, 256))).otherwise(name)
 
 
 def _before_last(text: Column | str, mark: str) -> Column:

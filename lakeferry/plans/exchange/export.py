@@ -1,16 +1,16 @@
 """Exporting the sites' outboxes to the exchange store, and telling the partner."""
 
-from datetime import datetime
+from datetime import datetime, time
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.paths import LAKE_ROOT
+from lakeferry.functions.paths import LAKE_ROOT, file_name, folder_of
 from lakeferry.operators.joins import lacking_match
 from lakeferry.operators.ordering import in_sequence
 from lakeferry.plans.exchange.manifests import encode_manifest
 from lakeferry.plans.lake.layout import site_files
-from lakeferry.sources.files import store_files
+from lakeferry.sources.files import content_column, store_files
 from lakeferry.sources.topics import Topic
 
 PARTNER_INBOX = "exchange/in"
@@ -21,22 +21,32 @@ def export_outboxes(
 ) -> DataFrame:
     """Store each outbox file as `exchange/in/<site>/<yyyyMMdd>_<name>`, and only then announce it.
 
-    A message's key is the file's place in its site by name. What the topic already holds isn't
-    published again. Returns each file's `site`, `msg_key`, `msg_value` and `stored_chars`.
+    Files are copied byte for byte. A message's key is the file's place in its site by name, and its value names
+    the file as it was stored: one whose new name would be too long is `renamed`. What the topic already holds
+    for the day isn't published again. Returns each file's `site`, `msg_key`, `msg_value`, `stored_path`,
+    `renamed` and `stored_chars`.
     """
+    content = content_column(listing)
     files = site_files(listing, "outbox", lake_root).select(
         "site",
-        F.concat(F.lit(f"{run_time:%Y%m%d}_"), "file_name").alias("filename"),
+        F.concat(F.lit(f"{run_time:%Y%m%d}_"), "file_name").alias("dated_name"),
         F.col("file_path").alias("src_path"),
-        F.concat(F.lit(f"{PARTNER_INBOX}/"), "site", F.lit("/")).alias("dst_path"),
-        "body",
+        content,
     )
-    stored = store_files(files, f"{store_root}/{PARTNER_INBOX}", ["site", "filename"], "body")
-    messages = in_sequence(stored, ["site"], ["filename"]).select(
+    stored = store_files(files, f"{store_root}/{PARTNER_INBOX}", ["site", "dated_name"], content).withColumns(
+        {
+            "filename": file_name("stored_path"),
+            "dst_path": F.concat(F.lit(f"{PARTNER_INBOX}/"), folder_of("stored_path"), F.lit("/")),
+        }
+    )
+    messages = in_sequence(stored, ["site"], ["dated_name"]).select(
         "site",
         (F.col("place") - 1).cast("string").alias("msg_key"),
         encode_manifest().alias("msg_value"),
+        "stored_path",
+        "renamed",
         "stored_chars",
     )
-    topic.publish(lacking_match(messages, topic.read(), ["msg_value"]), run_time)
+    announced = topic.read(since=datetime.combine(run_time.date(), time()))
+    topic.publish(lacking_match(messages, announced, ["msg_value"]), run_time)
     return messages

@@ -9,7 +9,7 @@ from lakeferry.functions.paths import LAKE_ROOT, file_stem
 from lakeferry.functions.values import timestamp
 from lakeferry.operators.joins import lacking_match
 from lakeferry.plans.lake.layout import CSV_MARK, is_csv, site_files
-from lakeferry.sources.files import store_files
+from lakeferry.sources.files import content_column, store_files
 from lakeferry.sources.snapshots import SnapshotStore
 
 LEDGER = "file_ledger"
@@ -23,7 +23,8 @@ def collect_inbound(
 
     A file lands as `landed/<site>/<its name>/<time-stamped name>` under the store's root, so files that
     share a time-stamped name stay apart. It is registered only once it has landed. A name that comes
-    back with another modification time is a new delivery.
+    back with another modification time is a new delivery. The ledger's `stored_path` leads to the copy, also
+    where a name was too long and the file is `renamed`; `success` stays null until a job has loaded it.
     """
     inbound = site_files(listing, "landing", lake_root).where(is_csv())
     if LEDGER in store:
@@ -36,8 +37,14 @@ def collect_inbound(
         timestamp(run_time).alias("process_date"),
         F.lit(handler_id).alias("handler_id"),
         "modified_at",
-        "body",
+        F.lit(None).cast("int").alias("success"),
+        content_column(listing),
     )
-    landed = store_files(named, f"{store.root}/landed", ["site", "file_name", "landed_name"], "body")
+    landed = store_files(named, landed_root(store), ["site", "file_name", "landed_name"], content_column(listing))
     store.commit(append={LEDGER: landed.withColumnRenamed("stored_chars", "landed_chars")})
     return store[LEDGER]
+
+
+def landed_root(store: SnapshotStore) -> str:
+    """The folder that the ledger's stored paths start from."""
+    return f"{store.root}/landed"

@@ -3,6 +3,8 @@
     <lake root>/<site>/raw/<yyyy/MM/dd>/<schema>/<entity>/<FULL or DELTA>/<name>.csv
     <lake root>/<site>/landing/<name>
     <lake root>/<site>/outbox/<name>
+
+An extract is one file of unquoted fields, or, as `upload` lands it, a folder of part files with quoted ones.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,24 +13,46 @@ from pyspark.sql import functions as F
 from lakeferry.functions.parsing import parse_date
 from lakeferry.functions.paths import LAKE_ROOT, file_name, folder_of
 from lakeferry.functions.text import matches_whole
+from lakeferry.sources.storage import SUPERSEDED
 
 FULL = "FULL"
 DELTA = "DELTA"
 CSV_MARK = ".csv"
 
 _DATED_FOLDER = "[^/]+/raw/[0-9]{4}/[0-9]{2}/[0-9]{2}"
+_EXTRACT = rf"{_DATED_FOLDER}(?:/[^/]+){{4}}\.csv"
+_PART = "/part-[^/]+"
 
 
 def dated_files(listing: DataFrame, lake_root: str = LAKE_ROOT) -> DataFrame:
-    """The entries beneath any day's folder of a raw zone."""
-    return _entries_at(listing, lake_root, f"{_DATED_FOLDER}/.+")
+    """`file_path` and `size_bytes` of the files beneath any day's folder of a raw zone.
+
+    In a listing of storage, a folder of part files counts as one, and drafts and superseded copies as none.
+    """
+    files = _entries_at(listing, lake_root, f"{_DATED_FOLDER}/.+").where(~F.col("is_dir"))
+    if "source" not in listing.columns:
+        return files.select("file_path", "size_bytes")
+    path = _relative_path(lake_root)
+    files = files.where(~matches_whole(path, f"{_DATED_FOLDER}/(?:{SUPERSEDED}/|_draft-).+"))
+    whole = F.when(matches_whole(path, f"{_EXTRACT}/[^/]+"), folder_of("file_path")).otherwise(F.col("file_path"))
+    return files.groupBy(whole.alias("file_path")).agg(F.sum("size_bytes").alias("size_bytes"))
 
 
 def extract_files(listing: DataFrame, lake_root: str = LAKE_ROOT) -> DataFrame:
-    """The extracts that have a body, with what their paths say. `load_date` is null unless it is real."""
-    files = _entries_at(listing, lake_root, rf"{_DATED_FOLDER}(?:/[^/]+){{4}}\.csv")
+    """The readable files of all extracts, with what their paths say. `load_date` is null unless it is real.
+
+    A part file is `quoted`, and goes by the `file_path` of its extract. A listing with bodies holds no parts.
+    """
+    if "source" in listing.columns:
+        files = _entries_at(listing, lake_root, f"{_EXTRACT}(?:{_PART})?").where(~F.col("is_dir"))
+        files = files.withColumn("quoted", ~matches_whole(_relative_path(lake_root), _EXTRACT))
+        whole = F.when(F.col("quoted"), folder_of("file_path")).otherwise(F.col("file_path"))
+        files = files.withColumn("file_path", whole)
+    else:
+        files = _entries_at(listing, lake_root, _EXTRACT).where(F.isnotnull("body"))
+        files = files.withColumns({"quoted": F.lit(False), "size_bytes": F.octet_length("body")})
     segments = F.split(_relative_path(lake_root), "/")
-    return files.where(F.isnotnull("body")).withColumns(
+    return files.withColumns(
         {
             "site": F.get(segments, 0),
             "load_date": parse_date(F.array_join(F.slice(segments, 3, 3), "-")),
@@ -44,7 +68,8 @@ def entity_files(
 ) -> DataFrame:
     """One entity's `extract_files`, from all sites and days."""
     tail = "/" + extract_path(schema_name, entity_name, load_method)
-    return extract_files(listing.where(F.col("file_path").endswith(tail)), lake_root)
+    files = extract_files(listing.where(F.col("file_path").contains(tail)), lake_root)
+    return files.where(F.col("file_path").endswith(tail))
 
 
 def extract_path(schema_name: str, entity_name: str, load_method: str) -> str:

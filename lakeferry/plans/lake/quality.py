@@ -8,7 +8,7 @@ from lakeferry.functions.paths import LAKE_ROOT
 from lakeferry.functions.values import or_zero
 from lakeferry.operators.control import CONTROL_COLUMN
 from lakeferry.operators.joins import lookup
-from lakeferry.plans.lake.extracts import split_bodies, spread_large_files
+from lakeferry.plans.lake.extracts import field_text, one_row_per_line, raw_fields, with_headers
 from lakeferry.plans.lake.layout import extract_files
 from lakeferry.sources.text import FIELD_SEPARATOR
 
@@ -25,13 +25,12 @@ def check_extracts(listing: DataFrame, column_listing: DataFrame, lake_root: str
         _expected_layouts(column_listing),
         {"scan_date": "scan_date", "schema_name": "table_schema", "entity_name": "table_name"},
     )
-    headed = split_bodies(described).select(
-        "file_path",
-        F.coalesce(F.col("header") == F.col("expected_header"), F.lit(False)).alias("header_ok"),
-        F.size(F.split("header", FIELD_SEPARATOR)).alias("width"),
-        "required",
-        "size_bytes",
-        "lines",
+    header = F.array_join(F.transform(raw_fields("header"), field_text), FIELD_SEPARATOR, "")
+    headed = with_headers(described).withColumns(
+        {
+            "header_ok": F.coalesce(header == F.col("expected_header"), F.lit(False)),
+            "width": F.size(raw_fields("header")),
+        }
     )
     by_file = _judged_lines(headed).groupBy("file_path", "header_ok")
     counts = by_file.agg(
@@ -53,9 +52,9 @@ def check_extracts(listing: DataFrame, column_listing: DataFrame, lake_root: str
 
 def _judged_lines(files: DataFrame) -> DataFrame:
     """Per line, the count `stated` if it is good, and its empty required fields. A file without any keeps a row."""
-    lines = spread_large_files(files.select("*", F.posexplode_outer("lines").alias("line_no", "line")))
+    lines = one_row_per_line(files.drop("header", "expected_header"), keep_files=True)
     stated = F.when(F.size("fields") == F.col("width"), parse_digits(F.try_element_at("fields", F.lit(-1))))
-    return lines.withColumn("fields", evaluated_once(F.split("line", FIELD_SEPARATOR))).select(
+    return lines.withColumn("fields", evaluated_once(raw_fields("line"))).select(
         "file_path",
         "header_ok",
         F.isnotnull("fields").alias("is_line"),

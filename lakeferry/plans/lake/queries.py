@@ -5,12 +5,15 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeferry.functions.parsing import parse_quantity, parse_timestamp
+from lakeferry.functions.parsing import parse_quantity
+from lakeferry.functions.paths import LAKE_ROOT
 from lakeferry.functions.values import timestamp
+from lakeferry.operators.joins import lookup
 from lakeferry.plans.lake.changes import diff_full_extracts, fold_deltas
 from lakeferry.plans.lake.compaction import compact, read_compacted
-from lakeferry.plans.lake.extracts import read_typed
-from lakeferry.plans.lake.intake import collect_inbound
+from lakeferry.plans.lake.extracts import parse_stamp, read_typed
+from lakeferry.plans.lake.intake import LEDGER, collect_inbound
+from lakeferry.plans.lake.interface import BASELINES, run_interface
 from lakeferry.plans.lake.layout import DELTA, FULL, entity_files, extract_files, last_csv_per_folder
 from lakeferry.plans.lake.lineage import append_with_lineage
 from lakeferry.plans.lake.quality import check_extracts
@@ -21,12 +24,13 @@ from lakeferry.sources.tables import read_table
 from lakeferry.sources.warehouse import scratch_warehouse
 from lakeferry.workspace import scratch_path
 
+COLLECTION_TIME = datetime(2024, 6, 30, 22, 30)
 STOCK_MOVE_FIELDS = {
     "ITEM": F.col,
     "QTY": parse_quantity,
     "NOTE": F.col,
-    "STAMP": parse_timestamp,
-    "REMOVEDATE": parse_timestamp,
+    "STAMP": parse_stamp,
+    "REMOVEDATE": parse_stamp,
     "BATCH": F.col,
 }
 
@@ -82,9 +86,18 @@ def delta_files_compact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def inbound_file_collect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land and register the inbound files on the evening of 30 June 2024, and return the ledger."""
-    run_time = datetime(2024, 6, 30, 22, 30)
-    ledger = collect_inbound(_listing(spark, data_dir), scratch_store(spark), run_time, "collect-0630")
-    return ledger.drop("modified_at")
+    ledger = collect_inbound(_listing(spark, data_dir), scratch_store(spark), COLLECTION_TIME, "collect-0630")
+    return ledger.drop("modified_at", "success", "stored_path", "renamed")
+
+
+def inbound_interface_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect and load the inbound baseline files; returns the table, with each site's loaded and failed files."""
+    store = scratch_store(spark)
+    run_interface(_listing(spark, data_dir), store, COLLECTION_TIME, "collect-0630", LAKE_ROOT)
+    loaded = F.col("success") == 1
+    by_site = store[LEDGER].groupBy("site")
+    outcomes = by_site.agg(F.count_if(loaded).alias("loaded_files"), F.count_if(~loaded).alias("failed_files"))
+    return lookup(store[BASELINES].drop("modified_at"), outcomes, ["site"])
 
 
 def maintenance_retention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,6 +110,30 @@ SELECT split_part(file_path, '/', 3) AS site, split_part(file_path, '/', 5) AS f
        'collect-0630' AS handler_id, length(coalesce(body, '')) AS landed_chars
 FROM lake_files WHERE NOT is_dir AND file_path SIMILAR TO '/lake/[^/]+/landing/[^/]*\.csv[^/]*'"""
 
+INBOUND_INTERFACE_RUN = r"""
+WITH files AS (
+    SELECT split_part(file_path, '/', 3) AS site, split_part(file_path, '/', 5) AS file_name, modified_at,
+           regexp_split_to_array(coalesce(body, ''), '\r?\n') AS lines,
+           coalesce(lines[1] = 'client;product;week;qty', false) AS loaded
+    FROM lake_files WHERE NOT is_dir AND file_path SIMILAR TO '/lake/[^/]+/landing/[^/]*\.csv[^/]*'),
+lines AS (
+    SELECT site, file_name, modified_at, generate_subscripts(lines, 1)::INT AS line_no,
+           string_split(unnest(lines), ';') AS fields
+    FROM files WHERE loaded),
+typed AS (
+    SELECT *, fields[1] AS client_code, fields[2] AS product_code, try_cast(fields[3] AS DATE) AS week_start,
+           try_cast(replace(fields[4], ',', '.') AS DECIMAL(12, 3)) AS input_qty
+    FROM lines
+    WHERE len(fields) = 4 AND fields[1] <> '' AND fields[2] <> '' AND fields[3] SIMILAR TO '\d{4}-\d\d-\d\d'
+      AND fields[3] NOT LIKE '0000%' AND fields[4] SIMILAR TO '[0-9]{1,9}([.,][0-9]{1,3})?'),
+outcomes AS (
+    SELECT site, count(*) FILTER (loaded) AS loaded_files, count(*) FILTER (NOT loaded) AS failed_files
+    FROM files GROUP BY site)
+SELECT site, client_code, product_code, week_start, input_qty, file_name, line_no, loaded_files, failed_files
+FROM typed JOIN outcomes USING (site) WHERE week_start IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY site, client_code, product_code, week_start
+                           ORDER BY modified_at DESC, file_name DESC, line_no DESC) = 1"""
+
 MAINTENANCE_RETENTION = """
 WITH entries AS (
     SELECT file_path, (DATE '2024-07-01' - modified_at::DATE)::INT AS age_days, age_days > 2 AS expired

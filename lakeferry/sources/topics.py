@@ -1,7 +1,7 @@
 """Message topics: on Kafka, or in a folder where there is no broker. Both give rows of one shape."""
 
 from collections.abc import Mapping
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,9 +29,13 @@ class KafkaTopic:
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
         records.write.format("kafka").options(topic=self.name, **self._options).save()
 
-    def read(self) -> DataFrame:
-        """All messages that the topic still holds."""
-        return from_kafka(self.spark.read.format("kafka").options(subscribe=self.name, **self._options).load())
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All messages that the topic still holds, or only those sent `since` a time."""
+        reader = self.spark.read.format("kafka").options(subscribe=self.name, **self._options)
+        if since:
+            milliseconds = int(since.replace(tzinfo=UTC).timestamp() * 1000)
+            reader = reader.options(startingTimestamp=milliseconds, startingOffsetsByTimestampStrategy="latest")
+        return from_kafka(reader.load())
 
     def stream(self, batch_limit: int) -> DataFrame:
         """The messages from the beginning, at most `batch_limit` of them per batch."""
@@ -63,11 +67,12 @@ class FolderTopic:
             write_dataset(records, self._folder / draft)
             self._folder.rename(draft, f"{number:09d}")
 
-    def read(self) -> DataFrame:
-        """All messages."""
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """All messages, or only those sent `since` a time."""
         if not self._published():
             return report_frame(self.spark, [], MESSAGE_COLUMNS)
-        return self.spark.read.schema(MESSAGE_COLUMNS).parquet(self._publications)
+        messages = self.spark.read.schema(MESSAGE_COLUMNS).parquet(self._publications)
+        return messages.where(F.col("sent_at") >= timestamp(since)) if since else messages
 
     def stream(self, batch_limit: int) -> DataFrame:
         """The messages from the beginning, at most `batch_limit` files per batch."""

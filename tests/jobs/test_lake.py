@@ -7,11 +7,15 @@ from pathlib import Path
 import pytest
 
 from lakeferry.functions.parsing import parse_quantity
+from lakeferry.plans.audit.reports import reconcile_with_lake
+from lakeferry.plans.audit.trail import AuditedRun
 from lakeferry.plans.exchange.export import export_outboxes
 from lakeferry.plans.lake.compaction import compact, read_compacted
 from lakeferry.plans.lake.extracts import read_typed
-from lakeferry.plans.lake.intake import collect_inbound
+from lakeferry.plans.lake.intake import LEDGER, collect_inbound
+from lakeferry.plans.lake.interface import BASELINES, HEADER, QUARANTINE, run_interface
 from lakeferry.plans.lake.layout import extract_files
+from lakeferry.plans.lake.quality import check_extracts
 from lakeferry.plans.lake.retention import expire_children, expire_maintenance, unexpired_children
 from lakeferry.sources.formats import read_dataset
 from lakeferry.sources.storage import Folder
@@ -63,6 +67,51 @@ def test_inbound_files_land_apart_and_register_once_per_delivery(listing, store)
     assert collect_inbound(listing(bodies, next_day), store, next_day, "h").count() == 4
 
 
+def test_the_interface_loads_sound_files_once_and_fails_the_others(listing, store):
+    bodies = {
+        "/lake/a/landing/1.csv": f"{HEADER}\r\nc;p;2024-06-03;1\r\n\r\nc;p;2024-06-31;2\nc;q;2024-06-03;2,5",
+        "/lake/a/landing/2.csv": f"{HEADER}\nc;p;2024-06-03;3\nc;p;2024-06-03;4;\nc;p;2024-06-03;5\r",
+        "/lake/a/landing/3.csv": f"\n{HEADER}\nc;p;2024-06-03;6\n",
+        "/lake/a/landing/4.csv": None,
+    }
+    for _ in range(2):
+        run_interface(listing(bodies), store, NOON, "h", "/lake")
+    assert_rows(store[BASELINES].select("product_code", "input_qty", "line_no"), ("p", 3, 2), ("q", 2.5, 5))
+    assert_rows(store[QUARANTINE].select("line_no", "verdict"), (4, "bad_week"), (3, "bad_fields"), (4, "bad_qty"))
+    assert_rows(store[LEDGER].select("file_name", "success"), ("1.csv", 1), ("2.csv", 1), ("3.csv", 0), ("4.csv", 0))
+
+
+def test_quality_control_of_worked_examples(listing, frame):
+    catalog = frame("column_name string, ordinal_position int, is_nullable string", ("ID", 1, "NO")).selectExpr(
+        "*", "DATE'2024-06-01' AS scan_date", "'dbo' AS table_schema", "'MOVE' AS table_name"
+    )
+    texts = ["ID,#QCCount\n1,2\n2,2\n", "ID,#QCCount\n,3\n2\n", "id,#QCCount\n1,1", ""]
+    bodies = {MOVES.format(day): text.replace(",", "\x01") for day, text in enumerate(texts, 1)}
+    assert_rows(
+        check_extracts(listing(bodies), catalog),
+        (MOVES.format(1), True, 2, 0, 2, 0, True),
+        (MOVES.format(2), True, 1, 1, 3, 1, False),
+        (MOVES.format(3), False, 1, 0, 1, None, False),
+        (MOVES.format(4), False, 0, 0, None, None, False),
+    )
+
+
+def test_quality_control_scans_the_bodies_once(tables):
+    report = check_extracts(tables["lake_files"], tables["column_catalog"])
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert sum("FileScan" in step and "body#" in step for step in plan.splitlines()) == 1
+
+
+def test_reconciliation_of_worked_examples(spark, listing, root):
+    with AuditedRun(spark, root, "a", NOON, keep_days=2) as run:
+        for day, success in ((1, True), (2, True), (3, False), (4, False)):
+            run.open_entities([{"schema_name": "s", "entity_name": str(day), "target_path": MOVES.format(day)}])
+            run.close_entity("s", str(day), success, seconds=1)
+    findings = reconcile_with_lake(run.events(), listing({MOVES.format(day): "" for day in (1, 3, 5)}))
+    expected = {2: "missing", 3: "leftover", 5: "unaudited"}
+    assert_rows(findings.select("file_path", "finding"), *((MOVES.format(day), kind) for day, kind in expected.items()))
+
+
 def test_exports_are_announced_once_and_only_after_they_are_stored(spark, listing, tmp_path):
     outbox, topic = listing({"/lake/a/outbox/x.csv": "text"}), FolderTopic(spark, f"{tmp_path}/topic", "t")
     Path(tmp_path, "blocked").touch()

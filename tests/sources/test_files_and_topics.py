@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import functions as F
 
-from lakeferry.sources.files import list_files, store_files, with_bodies
+from lakeferry.sources.files import list_files, read_lines, store_files
 from lakeferry.sources.topics import FolderTopic, from_kafka
 from tests.comparing import assert_rows, rows_of
 
@@ -16,7 +16,8 @@ NOON = datetime(2024, 6, 30, 12)
 def test_files_are_stored_exactly_and_never_outside_their_root(frame, tmp_path):
     rows = frame("site string, name string, body string", ("a", "x.gz", "é\r\n"), ("a", "_", None), ("..", "up", "u"))
     stored = store_files(rows, f"{tmp_path}/in #1", ["site", "name"], "body")
-    assert_rows(stored, ("a", "x.gz", 3), ("a", "_", 0), ("..", "up", 1))
+    assert_rows(stored.drop("stored_path"), ("a", "x.gz", False, 3), ("a", "_", False, 0), ("..", "up", True, 1))
+    assert all(Path(tmp_path, "in #1", path).is_file() for (path,) in rows_of(stored, "stored_path"))
     assert Path(tmp_path, "in #1/a/x.gz").read_bytes() == "é\r\n".encode()
     assert [path.name for path in tmp_path.iterdir()] == ["in #1"]
 
@@ -26,11 +27,18 @@ def test_a_listing_has_folders_and_empty_and_hidden_files(spark, tmp_path):
     Path(tmp_path, "a/#M/_lock").touch()
     Path(tmp_path, "a/x.csv").write_bytes(b"1\r\n")
     os.utime(tmp_path / "a/x.csv", (0, NOON.replace(tzinfo=UTC).timestamp()))
-    listing = with_bodies(list_files(spark, str(tmp_path)), str(tmp_path), ~F.col("file_path").endswith("lock"))
+    listing = list_files(spark, str(tmp_path))
     found = {row.file_path.removeprefix(f"{tmp_path}/"): row for row in listing.collect()}
     assert {path for path, row in found.items() if row.is_dir} == {"a", "a/#M", "a/#M/empty"}
-    assert tuple(found["a/x.csv"])[1:] == (False, 3, NOON, "1\r\n")
-    assert (found["a/#M/_lock"].size_bytes, found["a/#M/_lock"].body) == (0, None)
+    assert tuple(found["a/x.csv"])[1:4] == (False, 3, NOON)
+    assert_rows(read_lines(listing.where("NOT is_dir")).select("size_bytes", "line"), (3, "1\r\n"), (0, ""))
+
+
+def test_lines_are_streamed_whole_across_chunks_and_quoted_breaks(spark, tmp_path):
+    lines = [f'{number},"a\n""b"\n' for number in range(10_000)] + ["\n", "last"]
+    Path(tmp_path, "x").write_text("".join(lines))
+    found = read_lines(list_files(spark, str(tmp_path)), quoted=F.lit(True))
+    assert_rows(found.select("line_no", "line"), *enumerate(lines, 1))
 
 
 def test_a_folder_topic_gives_each_message_its_own_place(spark, frame, root):
