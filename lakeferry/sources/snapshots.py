@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Collection, Mapping
 from typing import Any, NamedTuple, TypedDict
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,7 +19,7 @@ from lakeferry.functions.values import exactly
 from lakeferry.sources.formats import PARQUET, read_dataset, write_dataset
 from lakeferry.sources.storage import Folder
 from lakeferry.sources.tables import TableFolder, Tables
-from lakeferry.workspace import concurrently, scratch_path
+from lakeferry.workspace import concurrently, report_frame, scratch_path
 
 Check = Callable[[Tables], object]
 
@@ -126,6 +126,16 @@ class SnapshotStore:
         self._switch(base, tables, notes or {})
         return written
 
+    def replace_parts(self, name: str, rows: DataFrame, part: Column, notes: Mapping[str, Any]) -> None:
+        """Deal rows into Parquet parts by the number `part`, in place of the table's parts of those numbers."""
+        base, folder = self._current(), f"{name}/{uuid.uuid4().hex}"
+        dealt = rows.withColumn("part", part).hint("rebalance", "part")
+        dealt.write.partitionBy("part").parquet(f"{self.root}/{folder}")
+        written = [child for child in Folder(self.spark, f"{self.root}/{folder}").names() if child.startswith("part=")]
+        parts = base.tables[name]["parts"] if name in base.tables else {}
+        parts = parts | {child.removeprefix("part="): f"{folder}/{child}" for child in written}
+        self._switch(base, {name: {"format": PARQUET, "schema": rows.schema.jsonValue(), "parts": parts}}, notes)
+
     def copy(self, names: Mapping[str, str]) -> None:
         """Make each stored table current under a second name too, without copying its rows."""
         base = self._current()
@@ -139,7 +149,10 @@ class SnapshotStore:
 
     def _read(self, stored: _StoredTable, parts: Collection[str]) -> DataFrame:
         paths = [f"{self.root}/{stored['parts'][part]}" for part in parts]
-        return read_dataset(self.spark, paths, stored["format"], StructType.fromJson(stored["schema"]))
+        schema = StructType.fromJson(stored["schema"])
+        if not paths:
+            return report_frame(self.spark, [], schema.toNullable().toDDL())
+        return read_dataset(self.spark, paths, stored["format"], schema)
 
     def _current(self) -> _Pointer:
         version = self._last_seen.version

@@ -13,7 +13,7 @@ from lakeferry.plans.planning.feed import (
     valid_lines,
 )
 from lakeferry.sources.snapshots import SnapshotStore
-from lakeferry.streaming.batches import BatchTable
+from lakeferry.streaming.batches import BUCKETS, BatchTable, KeyedTable
 from lakeferry.streaming.job import StreamJob
 from lakeferry.workspace import report_frame
 
@@ -27,8 +27,8 @@ class BaselineUpsert(StreamJob):
 
     input_columns = FEED_COLUMNS
 
-    def __init__(self, store: SnapshotStore):
-        super().__init__(BatchTable(store, "current_baselines", _last_lines))
+    def __init__(self, store: SnapshotStore, buckets: int = BUCKETS):
+        super().__init__(KeyedTable(store, "current_baselines", _last_lines, BASELINE_KEY, buckets))
         self.quarantine = BatchTable(store, "quarantine", lambda rows: rows.distinct())
 
     def seed(self, baselines: DataFrame) -> None:
@@ -37,7 +37,7 @@ class BaselineUpsert(StreamJob):
         if self.table.name not in store:
             shape = _as_rows(report_frame(store.spark, [], FEED_COLUMNS))
             initial = current_baselines(baselines, "input_qty", "need_processing").drop("baseline_id")
-            store.commit({self.table.name: shape.unionByName(initial, allowMissingColumns=True)})
+            self.table.add(shape.unionByName(initial, allowMissingColumns=True), batch_id=-1)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream

@@ -1,12 +1,49 @@
 """Stored tables that streams write to."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import count
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lakeferry.sources.snapshots import SnapshotStore
+from lakeferry.workspace import materialize
+
+BUCKETS = 16
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A stored table that has one row per key after every batch, for whoever reads it.
+
+    `merge` folds any rows, stored or new, into one per key. The table lies in `buckets` by a hash of its `keys`,
+    and a batch rewrites only those that it touches; their number is fixed by the first batch. Without `keys`, as
+    when a row depends on others, every batch rewrites all rows.
+    """
+
+    store: SnapshotStore
+    name: str
+    merge: Callable[[DataFrame], DataFrame]
+    keys: Sequence[str] = ()
+    buckets: int = BUCKETS
+
+    def read(self) -> DataFrame:
+        """The table as of the last finished batch."""
+        return self.store[self.name]
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Merge a batch in, and note its id in the same commit, so that a replayed batch changes nothing."""
+        store = self.store
+        last = store.note(self.name, {"batch_id": None, "buckets": self.buckets})
+        if last["batch_id"] == batch_id:
+            return
+        bucket = F.pmod(F.xxhash64(*self.keys), F.lit(last["buckets"])) if self.keys else F.lit(0)
+        rows = materialize(self.merge(rows))
+        if present := set(store.parts(self.name)):
+            touched = {str(number) for (number,) in rows.select(bucket).distinct().collect()}
+            rows = self.merge(store.read_parts(self.name, present & touched).unionByName(rows))
+        store.replace_parts(self.name, rows, bucket, {self.name: last | {"batch_id": batch_id}})
 
 
 @dataclass(frozen=True)

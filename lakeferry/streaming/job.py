@@ -7,7 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lakeferry.streaming.batches import BatchTable
+from lakeferry.streaming.batches import BatchTable, KeyedTable
 
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -19,11 +19,14 @@ _STATE_SETTINGS = {
 
 
 class StreamJob(ABC):
-    """Keeps `table` current from streams with the DDL schema `input_columns`, exactly once across restarts."""
+    """Keeps `table` current from streams with the DDL schema `input_columns`, exactly once across restarts.
+
+    No row is too late. To tell redelivered rows from new ones, a job's state holds their keys and nothing else.
+    """
 
     input_columns: str
 
-    def __init__(self, table: BatchTable):
+    def __init__(self, table: BatchTable | KeyedTable):
         self.table = table
 
     @abstractmethod

@@ -7,10 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import timestamp
-from lakeferry.plans.exchange.manifests import INCOMING, OUTGOING, decode_messages, manifests_of, pair_with_replies
+from lakeferry.plans.exchange.manifests import (
+    INCOMING,
+    MESSAGE_ID,
+    OUTGOING,
+    decode_messages,
+    manifests_of,
+    pair_with_replies,
+)
 from lakeferry.sources.snapshots import SnapshotStore
 from lakeferry.sources.topics import MESSAGE_COLUMNS
-from lakeferry.streaming.arrivals import first_arrivals
 from lakeferry.streaming.batches import BatchTable
 from lakeferry.streaming.job import StreamJob
 
@@ -25,18 +31,12 @@ class ManifestConsumer(StreamJob):
 
     input_columns = MESSAGE_COLUMNS
 
-    def __init__(
-        self,
-        store: SnapshotStore,
-        handler: Callable[[DataFrame, int], object] | None = None,
-        max_lateness: str | None = None,
-    ):
+    def __init__(self, store: SnapshotStore, handler: Callable[[DataFrame, int], object] | None = None):
         super().__init__(BatchTable(store, "messages"))
         self._handler = handler
-        self._max_lateness = max_lateness
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return decode_messages(first_arrivals(stream, "sent_at", self._max_lateness)).drop("msg_key", "msg_value")
+        return decode_messages(stream.dropDuplicates(list(MESSAGE_ID))).drop("msg_key", "msg_value")
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         stored = self.table.add(batch, batch_id)
@@ -54,15 +54,14 @@ class ReplyMatcher(StreamJob):
 
     input_columns = MESSAGE_COLUMNS
 
-    def __init__(self, store: SnapshotStore, within: timedelta = REPLY_WINDOW, max_lateness: str | None = None):
+    def __init__(self, store: SnapshotStore, within: timedelta = REPLY_WINDOW):
         super().__init__(BatchTable(store, "reply_pairs"))
         self._manifests = BatchTable(store, "manifests")
         self._within = within
-        self._max_lateness = max_lateness
 
     def transform(self, outgoing: DataFrame, incoming: DataFrame) -> DataFrame:
         manifests = manifests_of(outgoing, OUTGOING).union(manifests_of(incoming, INCOMING))
-        return first_arrivals(manifests.drop("src_path"), "sent_at", self._max_lateness)
+        return manifests.drop("src_path").dropDuplicates(list(MESSAGE_ID))
 
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """A pair belongs to the batch that brings the later of its two messages."""

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from lakeferry.functions.text import strip_newlines
 from lakeferry.functions.values import or_zero, seconds_between, timestamp
 from lakeferry.sources.snapshots import SnapshotStore
-from lakeferry.streaming.arrivals import first_arrivals
-from lakeferry.streaming.batches import BatchTable
+from lakeferry.streaming.batches import BUCKETS, KeyedTable
 from lakeferry.streaming.job import StreamJob
 
 VERSION_COLUMNS = "id bigint, committed_at timestamp_ntz, stamp timestamp_ntz, removedate timestamp_ntz"
 LATE_AFTER = timedelta(hours=1)
 
+_VERSION = ["id", "committed_at"]
 _STATE = ("committed_at", "stamp", "enterpriseid", "stat_id", "ext_status", "removedate")
 _COUNTS = ("received_rows", "versions", "deletions", "late_versions")
 
@@ -27,12 +27,11 @@ class CurrentOperations(StreamJob):
 
     input_columns = f"{VERSION_COLUMNS}, enterpriseid bigint, stat_id int, ext_status string"
 
-    def __init__(self, store: SnapshotStore, max_lateness: str | None = None):
-        super().__init__(BatchTable(store, "current_operations", _latest_versions))
-        self._max_lateness = max_lateness
+    def __init__(self, store: SnapshotStore, buckets: int = BUCKETS):
+        super().__init__(KeyedTable(store, "current_operations", _latest_versions, ["id"], buckets))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        versions = first_arrivals(stream.select("id", *_STATE), "committed_at", self._max_lateness)
+        versions = stream.select("id", *_STATE).dropDuplicates(_VERSION)
         return versions.withColumns({"ext_status": strip_newlines("ext_status"), "versions": F.lit(1)})
 
     def result(self) -> DataFrame:
@@ -42,19 +41,18 @@ class CurrentOperations(StreamJob):
 class HourlyControlCounts(StreamJob):
     """Rows, versions, deletions and late versions per clock hour of `stamp`.
 
-    Each batch stores what it adds to each hour, so a late row corrects its hour however old that is.
+    Each batch adds to the stored hours, so a late row corrects its hour however old that is.
     """
 
     input_columns = VERSION_COLUMNS
 
-    def __init__(self, store: SnapshotStore, max_lateness: str | None = None):
-        super().__init__(BatchTable(store, "hourly_counts", _add_up))
-        self._max_lateness = max_lateness
+    def __init__(self, store: SnapshotStore, buckets: int = BUCKETS):
+        super().__init__(KeyedTable(store, "hourly_counts", _add_up, ["hour_start"], buckets))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = stream.where(F.isnotnull("stamp")).select("id", "committed_at", "stamp", "removedate")
         received = rows.select("stamp", F.lit(1).alias("received_rows"))
-        versions = first_arrivals(rows, "committed_at", self._max_lateness).select(
+        versions = rows.dropDuplicates(_VERSION).select(
             "stamp",
             F.lit(1).alias("versions"),
             F.isnotnull("removedate").cast("int").alias("deletions"),

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from lakeferry.functions.values import or_zero
 from lakeferry.plans.audit.events import EVENT_ORDER, is_event, status_after
 from lakeferry.sources.snapshots import SnapshotStore
-from lakeferry.streaming.arrivals import first_arrivals
-from lakeferry.streaming.batches import BatchTable
+from lakeferry.streaming.batches import KeyedTable
 from lakeferry.streaming.job import StreamJob
+from lakeferry.workspace import materialize
 
 STALLED = "STALLED"
 EXTRACT_TIMEOUT = timedelta(minutes=240)
@@ -29,7 +29,7 @@ class RunStatusBoard(StreamJob):
     )
 
     def __init__(self, store: SnapshotStore, timeout: timedelta = EXTRACT_TIMEOUT):
-        super().__init__(BatchTable(store, "run_status", _per_run))
+        super().__init__(KeyedTable(store, "run_status", self._with_status))
         self._timeout = timeout
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ class RunStatusBoard(StreamJob):
             F.when(is_error, F.col("event_id")).alias("error"),
             F.when(is_entity, F.struct("schema_name", "entity_name")).alias("entity"),
         )
-        counts = first_arrivals(countable).select(
+        counts = countable.dropDuplicates().select(
             "run_id",
             F.isnotnull("entity").cast("int").alias("entities"),
             F.isnotnull("error").cast("int").alias("errors"),
@@ -54,10 +54,13 @@ class RunStatusBoard(StreamJob):
         return activity.unionByName(counts, allowMissingColumns=True)
 
     def result(self) -> DataFrame:
-        runs = self.table.read()
+        return self.table.read().drop("end")
+
+    def _with_status(self, rows: DataFrame) -> DataFrame:
+        runs = materialize(_per_run(rows))
         newest = runs.agg(F.max("last_event_time")).scalar()
         stalled = F.isnull("end") & (F.col("last_event_time") + F.lit(self._timeout) < newest)
-        return runs.withColumn("status", F.when(stalled, STALLED).otherwise(status_after("end"))).drop("end")
+        return runs.withColumn("status", F.when(stalled, STALLED).otherwise(status_after("end")))
 
 
 def _per_run(rows: DataFrame) -> DataFrame:

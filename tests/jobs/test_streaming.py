@@ -1,4 +1,4 @@
-"""Streams across failures, long runs and limits on lateness."""
+"""Streams across failures, long runs and late rows."""
 
 from datetime import datetime
 
@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lakeferry.sources.topics import FolderTopic
-from lakeferry.streaming.batches import BatchTable
+from lakeferry.streaming.batches import BatchTable, KeyedTable
 from lakeferry.streaming.manifests import ManifestConsumer
 from lakeferry.streaming.operations import HourlyControlCounts
 from lakeferry.streaming.replay import replay
@@ -45,12 +45,24 @@ def test_a_batch_that_failed_after_it_was_stored_is_stored_once(store, topic, se
     assert_rows(job.result().select("key_index", "state"), (0, "other"), (1, "other"), (2, "other"))
 
 
-def test_only_a_limit_on_lateness_drops_rows(store, topic, send):
-    job = ManifestConsumer(store, max_lateness="5 days")
-    for key, day in enumerate([20, 21, 1, 19]):
+def test_no_message_is_too_late_and_the_state_holds_only_keys(spark, store, topic, send):
+    job = ManifestConsumer(store)
+    for key, day in enumerate([20, 21, 1]):
         send(key, day)
     job.start(topic.stream(batch_limit=1)).awaitTermination()
-    assert_rows(job.result().select("key_index"), (0,), (1,), (3,))
+    assert_rows(job.result().select("key_index"), (0,), (1,), (2,))
+    state = spark.read.format("statestore").load(f"{store.root}/_progress/messages")
+    assert state.schema["key"].dataType.names == ["topic", "partition_no", "msg_offset"]
+
+
+def test_a_keyed_table_has_one_row_per_key_and_rewrites_only_touched_buckets(frame, store):
+    table = KeyedTable(store, "totals", lambda rows: rows.groupBy("key").agg(F.sum("n").alias("n")), ["key"])
+    table.add(frame("key int, n bigint", *((key, 1) for key in range(40))), 0)
+    before = store.folders_in_use()
+    for _ in range(2):
+        table.add(frame("key int, n bigint", (0, 10), (0, 100)), 1)
+    assert_rows(store["totals"], (0, 111), *((key, 1) for key in range(1, 40)))
+    assert len(before - store.folders_in_use()) == 1 < len(before)
 
 
 def test_parts_are_folded_without_counting_a_replayed_batch_twice(frame, store):
