@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import or_zero
-from lakeferry.operators.joins import lookup
+from lakeferry.operators.joins import having_match, lookup
 
 
 def validity_ranges(changes: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -42,7 +42,7 @@ def range_totals(
 
     A fact lasts `span_days` from its `day` and counts once for each of those days in the range.
     Null keys, null dates and reversed ranges give 0. A total is the difference of two running sums,
-    so a long range costs no more than a short one.
+    so a long range costs no more than a short one. Facts of keys that no row asks for are dropped first.
     """
     bounded = ranges.withColumns(
         {
@@ -51,6 +51,7 @@ def range_totals(
         }
     )
     asked = bounded.select(*keys, F.explode(F.array("_opens", "_closes")).alias("_day"))
+    facts = having_match(facts, ranges, keys)
     accrued = _accrued(_rate_changes(facts, keys, day, measures, span_days), asked, keys, measures)
     for edge in ("_opens", "_closes"):
         at_edge = accrued.withColumnsRenamed({"_day": edge, "_accrued": f"_at{edge}"})

@@ -20,11 +20,12 @@ INSERTS = "baseline_inserts"
 QUARANTINE = "baseline_quarantine"
 
 
-def apply_pending_files(store: SnapshotStore, run_time: datetime) -> None:
+def apply_pending_files(store: SnapshotStore, run_time: datetime, recalculate: bool = False) -> None:
     """Merge all pending inbound files into the baselines in one pass; per key, the last line wins.
 
     The update set and the new rows are staged first. The merged table, the quarantined lines and the
     closed ledger entries then become current together, so that no restart applies a file twice.
+    With `recalculate`, the same write also does the work of `recalculate_flagged`.
     """
     entries, baselines = store["queue_entries"], store["baselines"]
     pending = entries.where(is_pending_file())
@@ -35,10 +36,11 @@ def apply_pending_files(store: SnapshotStore, run_time: datetime) -> None:
     if pending.isEmpty():
         return
     updated = apply_updates(baselines, store[UPDATES], ["baseline_id"]).drop("updated")
+    merged = updated.unionByName(store[INSERTS], allowMissingColumns=True)
     applied = {"success": F.lit(1), "process_date": timestamp(run_time)}
     store.commit(
         replace={
-            "baselines": updated.unionByName(store[INSERTS], allowMissingColumns=True),
+            "baselines": _recalculated(merged, store["master_nodes"]) if recalculate else merged,
             "queue_entries": update_where(entries, is_pending_file(), applied),
         },
         append={QUARANTINE: rejected_lines(feed)},
@@ -56,14 +58,17 @@ def recalculate_flagged(store: SnapshotStore) -> int:
     Only flagged rows are joined to the factors. Without any, nothing is written.
     """
     baselines = store["baselines"]
-    flagged = baselines.where(is_flagged())
-    pending_count = flagged.count()
+    pending_count = baselines.where(is_flagged()).count()
     if pending_count:
-        recalculated = _with_sell_quantities(flagged, store["master_nodes"]).withColumn("need_processing", F.lit(0))
-        store.commit({"baselines": baselines.where(~is_flagged()).unionByName(recalculated)})
+        store.commit({"baselines": _recalculated(baselines, store["master_nodes"])})
     return pending_count
 
 
+def _recalculated(baselines: DataFrame, nodes: DataFrame) -> DataFrame:
+    done = _with_sell_quantities(baselines.where(is_flagged()), nodes).withColumn("need_processing", F.lit(0))
+    return baselines.where(~is_flagged()).unionByName(done)
+
+
 def _changes(winners: DataFrame, baselines: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
     """What the winning lines change in active rows, and the rows that they add for keys without one."""
     active = baselines.where(is_active())

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from itertools import islice
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from lakeferry.sources.storage import Folder, unglobbed
 from lakeferry.workspace import concurrently
 
 COPIED_TABLES = ("promos", "promo_lines")
+_CLIENTS_AT_ONCE = 64
 
 _log = logging.getLogger(__name__)
 
@@ -30,16 +32,16 @@ def serve_copy_tasks(store: SnapshotStore, root: str, run_time: datetime) -> Dat
     tasks = entries.where(in_queue(COPY_TASK) & is_active()).select(
         "entry_id", F.concat(F.col("node_id").cast("string"), F.lit(f"_{run_time:%Y%m%d%H%M%S}")).alias("folder")
     )
-    # One name per full copy of the tables, so this list is tiny next to the work that it stands for.
-    requested = [row.folder for row in tasks.select("folder").distinct().collect()]
-    folders, failed = [name for name in requested if name], []
-    if folders:
+    requested, failed = tasks.select("folder").dropna().distinct(), []
+    if not requested.isEmpty():
         store.commit({f"extract/{name}": store[name] for name in COPIED_TABLES})
         extract, target = {name: store[f"extract/{name}"] for name in COPIED_TABLES}, Folder(spark, root)
-        copied = concurrently(spark, lambda name: _copy(extract, target, name), folders)
-        failed = [name for name, success in zip(folders, copied) if not success]
+        names = (row.folder for row in requested.toLocalIterator())
+        while folders := list(islice(names, _CLIENTS_AT_ONCE)):
+            copied = concurrently(spark, lambda name: _copy(extract, target, name), folders)
+            failed += [name for name, success in zip(folders, copied) if not success]
     success = F.isnotnull("folder") & ~F.col("folder").isin(failed)
-    if requested:
+    if not tasks.isEmpty():
         outcomes = tasks.withColumns({"success": success, "event_time": timestamp(run_time)})
         served = F.col("marked") & (F.col("success") == 1)
         recorded = update_where(record_outcomes(entries, outcomes), served, {"disabled": F.lit(1)})

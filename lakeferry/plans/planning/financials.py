@@ -6,8 +6,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.values import money, or_zero, percent_of, quantity
+from lakeferry.functions.values import is_active, money, or_zero, percent_of, quantity
 from lakeferry.operators.joins import lookup
+from lakeferry.operators.latest import last_by
 from lakeferry.plans.marts.erp import client_deliveries, with_list_price
 from lakeferry.plans.planning.family import SUPPORT, active_lines
 from lakeferry.plans.planning.promotions import BASES
@@ -33,26 +34,35 @@ _FIGURES = (
 class Rates:
     """Costs as percentages of gross sales.
 
-    `by_product` (`product_id`, `goods_pct`) and `by_client` (`client_id`, `trade_pct`), each with one row
-    per id, override the standard rates.
+    The standard rates apply where the table of `dated` ones has no active rate of kind cogs for the product, or of
+    kind trade for the client, on the promotion's first day. Of several, the one that began last applies, and then
+    that with the greatest id. Rates outside 0 to 100 are taken for mistakes.
     """
 
     goods_pct: Decimal
     trade_pct: Decimal
-    by_product: DataFrame | None = None
-    by_client: DataFrame | None = None
+    dated: DataFrame | None = None
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add each row's `goods_pct` and `trade_pct`."""
-        for name, standard, key, own in (
-            ("goods_pct", self.goods_pct, "product_id", self.by_product),
-            ("trade_pct", self.trade_pct, "client_id", self.by_client),
+        rated = rows = materialize(rows)
+        for name, standard, kind, key in (
+            ("goods_pct", self.goods_pct, "cogs", "product_id"),
+            ("trade_pct", self.trade_pct, "trade", "client_id"),
         ):
             rate = F.lit(standard)
-            if own is not None:
-                rows, rate = lookup(rows, own.select(key, name), [key]), F.coalesce(name, rate)
-            rows = rows.withColumn(name, rate.cast("decimal(5,2)"))
-        return rows
+            if self.dated is not None:
+                in_force = self._in_force(rows.select(key, "start_date").distinct(), kind, key)
+                rated, rate = lookup(rated, in_force, [key, "start_date"]), F.coalesce("rate_pct", rate)
+            rated = rated.withColumn(name, rate.cast("decimal(5,2)")).drop("rate_pct")
+        return rated
+
+    def _in_force(self, days: DataFrame, kind: str, key: str) -> DataFrame:
+        """A node has at most one row per day in `days`, so the calendar bounds what any rate is paired with."""
+        rates = self.dated.where(is_active() & (F.col("rate_kind") == kind) & F.col("rate_pct").between(0, 100))
+        holds = F.col("start_date").between(F.col("valid_from"), F.coalesce("valid_to", "start_date"))
+        by_day = lookup(days, rates, {key: "node_id"}, "inner").where(holds).groupBy(key, "start_date")
+        return by_day.agg(last_by("rate_pct", ["valid_from", "rate_id"]).alias("rate_pct"))
 
 
 def promoted_volumes(
@@ -60,16 +70,19 @@ def promoted_volumes(
 ) -> DataFrame:
     """Per promotion and product: `baseline_qty`, `plan_qty`, `actual_qty` and the unit `price`.
 
-    Of lines that repeat a product, the last counts. The plan comes from the baseline, or as entered
-    where there is none; actuals are deliveries; the price is the client's list price on the first day,
-    or as entered where there is none.
+    The plan comes from the baseline, with the uplift of the product's last line, or where there is no baseline
+    from what all its lines entered. Actuals are deliveries. The price is the client's list price on the first day,
+    or else the last one entered; without either it is 0 and `price_missing` says so.
     """
 
     def planned() -> DataFrame:
         entered = lines.select("line_id", F.col("plan_qty").alias("entered_qty"), "unit_price")
         plans = plan_from_baselines(promos, lines, baselines).join(entered, "line_id").dropna(subset=_KEY)
-        figures = ("baseline_qty", "plan_qty", "entered_qty", "unit_price")
-        last_lines = plans.groupBy(*_KEY).agg(*(F.max_by(name, "line_id").alias(name) for name in figures))
+        last_lines = plans.groupBy(*_KEY).agg(
+            *(F.max_by(name, "line_id").alias(name) for name in ("baseline_qty", "plan_qty")),
+            F.sum("entered_qty").alias("entered_qty"),
+            F.max_by("unit_price", F.when(F.isnotnull("unit_price"), F.col("line_id"))).alias("unit_price"),
+        )
         return lookup(last_lines, promos.select("promo_id", "client_id", "start_date", "discount_pct"), ["promo_id"])
 
     def delivered() -> DataFrame:
@@ -81,11 +94,13 @@ def promoted_volumes(
     return priced.join(actuals, _KEY).select(
         *_KEY,
         "client_id",
+        "start_date",
         "discount_pct",
         "baseline_qty",
         plan_qty.alias("plan_qty"),
         F.col("delivered_qty").alias("actual_qty"),
         or_zero(F.coalesce("list_price", "unit_price")).alias("price"),
+        F.coalesce("list_price", "unit_price").isNull().alias("price_missing"),
     )
 
 
@@ -112,25 +127,28 @@ def product_financials(volumes: DataFrame, rates: Rates) -> DataFrame:
         "margin": margin,
         "incremental_margin": margin - unpromoted_margin,
     }
-    return rows.withColumns(amounts).select(*_KEY, "basis", *_FIGURES)
+    return rows.withColumns(amounts).select(*_KEY, "basis", *_FIGURES, "price_missing")
 
 
 def with_promotion_totals(products: DataFrame, promos: DataFrame, lines: DataFrame) -> DataFrame:
     """The `product_financials`, plus a row per promotion and basis that also bears its support costs.
 
-    `level` tells them apart. `return_pct` is the incremental margin per shopper investment and support.
+    `level` tells them apart. `return_pct` is the incremental margin per shopper investment and support; products
+    bear no support and so have none. A promotion has `price_missing` if any of its products has.
     """
     products = materialize(products)
     totals = (
         products.unionByName(_support_costs(promos, lines), allowMissingColumns=True)
         .groupBy("promo_id", "basis")
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in _FIGURES))
+        .agg(
+            *(or_zero(F.sum(name)).alias(name) for name in _FIGURES),
+            (F.count_if("price_missing") > 0).alias("price_missing"),
+        )
     )
     invested = F.col("shopper_investment") + F.col("support_cost")
-    return products.unionByName(totals, allowMissingColumns=True).select(
-        F.when(F.isnull("product_id"), "promotion").otherwise("product").alias("level"),
-        "*",
-        F.when(invested > 0, F.col("incremental_margin").cast("double") * 100 / invested).alias("return_pct"),
+    earned = F.when(invested > 0, F.col("incremental_margin").cast("double") * 100 / invested)
+    return products.unionByName(totals.withColumn("return_pct", earned), allowMissingColumns=True).select(
+        F.when(F.isnull("product_id"), "promotion").otherwise("product").alias("level"), "*"
     )
 
 

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeferry.functions.values import timestamp
 from lakeferry.operators.joins import having_match
 from lakeferry.operators.merge import apply_updates
 from lakeferry.plans.audit.error_log import append_errors
@@ -14,9 +15,15 @@ from lakeferry.plans.audit.trail import AuditedRun
 from lakeferry.plans.marts.publishing import load_table
 from lakeferry.plans.planning.archive import archive_day
 from lakeferry.plans.planning.baselines import apply_pending_files, recalculate_flagged
+from lakeferry.plans.planning.carry import with_outside_changes
 from lakeferry.plans.planning.difference import DIFFERENCES, roll_forward, store_differences
 from lakeferry.plans.planning.locks import locked_promotions, release_locks, select_and_lock
-from lakeferry.plans.planning.promotions import RESULTS, add_missing_products, calculate_parameters
+from lakeferry.plans.planning.promotions import (
+    RESULTS,
+    add_missing_products,
+    calculate_parameters,
+    with_earlier_results,
+)
 from lakeferry.plans.planning.quantities import plan_from_baselines
 from lakeferry.plans.planning.queues import INCIDENT, close_entries, is_open
 from lakeferry.sources.databases import Database
@@ -25,6 +32,13 @@ from lakeferry.sources.tables import Tables
 from lakeferry.workspace import concurrently, materialize
 
 INPUT_TABLES = ("queue_entries", "baseline_feed", "baselines", "master_nodes", "promos", "promo_lines")
+# The tables that a night changes, with their id and the columns that tell two rows of one id apart.
+CARRIED_TABLES = {
+    "queue_entries": ("entry_id", ("queue_name", "create_date")),
+    "baselines": ("baseline_id", ("client_id", "product_id", "week_start")),
+    "promo_lines": ("line_id", ("line_kind", "promo_id", "product_id")),
+}
+CALCULATIONS = "last_calculations"
 KEEP_DAYS = 14
 # A plan can outgrow the type that quantities are entered in.
 _PLANNED_QUANTITY = "decimal(24,3)"
@@ -43,8 +57,12 @@ def recalculate_promotions(store: SnapshotStore, promos: DataFrame) -> None:
 class NightRun:
     """One night's work on the store's own copies of the `inputs`.
 
+    A night continues from the queues, baselines, lines and results that the one before left in the store, and takes
+    from the inputs only what has changed in them since. So no file is applied and no incident handled twice.
+
     `calculate` gets the store and the locked promotions, and must be harmless to repeat. With a `database`,
-    the night's changes are also loaded into its staging tables, `TEMP_<table>`, while the locks are held.
+    the night's changes are also loaded into its staging tables, `TEMP_<table>`: baselines, lines and results
+    while the locks are held, and at the end the outcomes of files, locks and incidents.
     """
 
     inputs: Tables
@@ -53,6 +71,7 @@ class NightRun:
     handler_id: str
     calculate: Callable[[SnapshotStore, DataFrame], object] = recalculate_promotions
     database: Database | None = None
+    parent_run_id: str | None = None
 
     def run(self) -> DataFrame:
         """Do the steps that this night still lacks, and return its differences in planned quantity.
@@ -60,13 +79,15 @@ class NightRun:
         After a failure the error is logged, incidents stay open and locks stay held; running again
         resumes at the failed step. Inputs and outputs are archived either way.
         """
-        audit = AuditedRun(self.store.spark, self.store.root, self.handler_id, self.run_time, KEEP_DAYS)
+        spark, root = self.store.spark, self.store.root
+        audit = AuditedRun(spark, root, self.handler_id, self.run_time, KEEP_DAYS, self.parent_run_id)
+        night = f"{self.handler_id}_{self.run_time:%Y%m%dT%H%M%S}"
         try:
             with audit:
                 try:
-                    self._resume(audit.run_id)
+                    self._resume(night)
                 finally:
-                    self._archive(audit.run_id)
+                    self._archive(night)
         except Exception:
             append_errors(self.store, audit.events())
             raise
@@ -77,7 +98,7 @@ class NightRun:
         store = self.store
         steps = {
             "snapshot inputs": self._snapshot_inputs,
-            "apply baseline files": lambda: apply_pending_files(store, self.run_time),
+            "apply baseline files": lambda: apply_pending_files(store, self.run_time, recalculate=True),
             "recalculate baselines": lambda: recalculate_flagged(store),
             "snapshot updated inputs": lambda: self._keep_as("updated"),
             "select and lock": lambda: select_and_lock(store, self.handler_id, self.run_time),
@@ -87,6 +108,7 @@ class NightRun:
             "store differences": lambda: store_differences(store),
             "roll values forward": lambda: roll_forward(store),
             "close incidents": self._close_incidents,
+            "publish queue outcomes": lambda: self._load_changes("queue_entries"),
         }
         for name, step in steps.items():
             done = self._steps_done(run_id)
@@ -100,7 +122,18 @@ class NightRun:
     def _snapshot_inputs(self) -> None:
         tables = dict(concurrently(self.store.spark, lambda name: (name, self.inputs[name]), INPUT_TABLES))
         lines = tables["promo_lines"].withColumn("plan_qty", F.col("plan_qty").cast(_PLANNED_QUANTITY))
-        self.store.commit({**tables, "promo_lines": lines})
+        store, tables = self.store, tables | {"promo_lines": lines}
+        store.commit({f"incoming/{name}": rows for name, rows in tables.items()})
+        carried = [name for name in CARRIED_TABLES if f"given/{name}" in store]
+
+        def merged(name: str) -> DataFrame | None:
+            versions = store[name], store[f"given/{name}"], store[f"incoming/{name}"]
+            return with_outside_changes(*versions, *CARRIED_TABLES[name])
+
+        changed = zip(carried, concurrently(store.spark, merged, carried))
+        store.commit({name: rows for name, rows in changed if rows is not None})
+        store.copy({f"incoming/{name}": name for name in INPUT_TABLES if name not in carried})
+        store.copy({f"incoming/{name}": f"given/{name}" for name in INPUT_TABLES})
         self._keep_as("received")
 
     def _keep_as(self, snapshot: str) -> None:
@@ -110,17 +143,24 @@ class NightRun:
         store = self.store
         locked = having_match(store["promos"], locked_promotions(store), ["promo_id"], unique=True)
         store.commit({"locked_promos": locked})
-        self.calculate(store, store["locked_promos"])
+        locked = store["locked_promos"]
+        self.calculate(store, locked)
+        stamped = locked.select("promo_id", timestamp(self.run_time).alias("calculated_at"))
+        store.commit({CALCULATIONS: with_earlier_results(store, CALCULATIONS, stamped, locked)})
 
     def _load_staging_tables(self) -> None:
-        """Changes are taken against the night's first snapshot, so they cover all its attempts."""
-        if self.database is None:
-            return
         store = self.store
-        outputs = {name: store[name].subtract(store[f"received/{name}"]) for name in ("baselines", "promo_lines")}
-        outputs |= {name: store[name] for name in RESULTS if name in store}
-        for name, rows in outputs.items():
-            load_table(self.database, f"TEMP_{name.upper()}", materialize(rows))
+        self._load_changes("baselines", "promo_lines")
+        for name in RESULTS:
+            if self.database and name in store:
+                rows = having_match(store[name], store["locked_promos"], ["promo_id"], unique=True)
+                load_table(self.database, f"TEMP_{name.upper()}", materialize(rows))
+
+    def _load_changes(self, *names: str) -> None:
+        """Changes are taken against the night's first snapshot, so they cover all its attempts."""
+        for name in names if self.database else ():
+            changes = self.store[name].subtract(self.store[f"received/{name}"])
+            load_table(self.database, f"TEMP_{name.upper()}", materialize(changes))
 
     def _close_incidents(self) -> None:
         entries = close_entries(self.store["queue_entries"], is_open(INCIDENT), self.run_time)

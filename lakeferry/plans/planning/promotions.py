@@ -47,7 +47,10 @@ def add_missing_products(store: SnapshotStore, promos: DataFrame) -> None:
 
 
 def calculate_parameters(store: SnapshotStore, promos: DataFrame) -> DataFrame:
-    """Store plan and actual figures of `promos` per product line, support line and promotion; return the last."""
+    """Store plan and actual figures of `promos` per product line, support line and promotion; return the last.
+
+    The stored figures of other promotions stay as they are.
+    """
     lines = store["promo_lines"]
     products = having_match(active_lines(lines, PRODUCT), promos, ["promo_id"], unique=True).select(
         "line_id",
@@ -59,11 +62,20 @@ def calculate_parameters(store: SnapshotStore, promos: DataFrame) -> DataFrame:
     supports = having_match(active_lines(lines, SUPPORT), promos, ["promo_id"], unique=True).select(
         "line_id", "promo_id", *(money(or_zero(f"{basis}_cost")).alias(f"{basis}_support") for basis in BASES)
     )
-    store.commit({PRODUCT_RESULTS: products, SUPPORT_RESULTS: supports})
-    store.commit({PROMO_RESULTS: _promotion_totals(promos, store[PRODUCT_RESULTS], store[SUPPORT_RESULTS])})
+    figures = {PRODUCT_RESULTS: products, SUPPORT_RESULTS: supports}
+    store.commit({name: with_earlier_results(store, name, rows, promos) for name, rows in figures.items()})
+    totals = _promotion_totals(promos, store[PRODUCT_RESULTS], store[SUPPORT_RESULTS])
+    store.commit({PROMO_RESULTS: with_earlier_results(store, PROMO_RESULTS, totals, promos)})
     return store[PROMO_RESULTS]
 
 
+def with_earlier_results(store: SnapshotStore, name: str, results: DataFrame, promos: DataFrame) -> DataFrame:
+    """The new `results` of `promos`, and what the stored table of that name holds for all other promotions."""
+    if name not in store:
+        return results
+    return results.unionByName(lacking_match(store[name], promos, ["promo_id"], unique=True))
+
+
 def allocate_budgets(promos: DataFrame, lines: DataFrame) -> DataFrame:
     """Split each shared budget over the support lines that draw on it, by their promotions' days."""
     days = F.greatest(F.datediff("end_date", "start_date") + 1, F.lit(0))

@@ -10,6 +10,7 @@ from lakeferry.operators.intervals import range_totals
 from lakeferry.operators.joins import lookup
 from lakeferry.plans.marts.volumes import DAYS_PER_WEEK
 from lakeferry.plans.planning.family import CORRECTION, PRODUCT, active_lines
+from lakeferry.workspace import stored
 
 _MARKET = ("client_id", "product_id")
 _PERIOD = ("promo_id", "client_id", "start_date", "end_date")
@@ -22,7 +23,8 @@ def plan_from_baselines(promos: DataFrame, lines: DataFrame, baselines: DataFram
     the promotion's uplift.
     """
     products = active_lines(lines, PRODUCT).select("line_id", "promo_id", "product_id")
-    promoted = lookup(products, promos.select(*_PERIOD, "uplift_pct"), ["promo_id"], "inner")
+    # Stored, their size is known, so a small night's keys are broadcast and prune the baselines where they are read.
+    promoted = stored(lookup(products, promos.select(*_PERIOD, "uplift_pct"), ["promo_id"], "inner"), "promoted")
     weeks = baselines.where(is_active())
     covered = range_totals(promoted, weeks, _MARKET, "week_start", ["sell_in_qty"], span_days=DAYS_PER_WEEK)
     corrections = (

@@ -1,5 +1,6 @@
 """The planning jobs of the night of 30 June 2024, each on its own scratch copy of a folder of tables."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
 
@@ -32,7 +33,7 @@ HANDLER_ID = "night-0630"
 RUN_TIME = datetime(2024, 6, 30, 22, 30)
 END_TIME = datetime(2024, 6, 30, 23, 30)
 BUDGET_SCOPE = scenarios.Scope(2024, ("budget_a", "budget_b"))
-# Assumed figures: the tables hold neither costs of goods nor trade terms.
+# Assumed figures, for the products and clients without a rate of their own.
 STANDARD_RATES = financials.Rates(goods_pct=Decimal(55), trade_pct=Decimal(12))
 
 
@@ -128,12 +129,13 @@ def promo_parameters_calc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promo_financials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan and actual financials of the live promotions and their products, at the standard rates."""
+    """Plan and actual financials of the live promotions and their products, at their dated cost rates."""
     tables = TableFolder(spark, data_dir)
     live, lines = tables["promos"].where(is_live()), tables["promo_lines"]
     items = current_items(tables["erp_items"])
     volumes = financials.promoted_volumes(live, lines, tables["baselines"], items, tables["master_nodes"])
-    return financials.with_promotion_totals(financials.product_financials(volumes, STANDARD_RATES), live, lines)
+    rates = replace(STANDARD_RATES, dated=tables.get("cost_rates"))
+    return financials.with_promotion_totals(financials.product_financials(volumes, rates), live, lines)
 
 
 def promo_daily_difference(spark: SparkSession, data_dir: str) -> DataFrame:

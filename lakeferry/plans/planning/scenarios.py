@@ -27,6 +27,7 @@ from lakeferry.sources.tables import Tables
 from lakeferry.workspace import materialize
 
 REJECTED = "rejected_copies"
+RETIRED = "retired_promos"
 ID_SHIFT = 1_000_000
 LINE_LOAD_ORDER = (BUDGET, PRODUCT, SUPPORT, CORRECTION)
 COMPARED_TERMS = ("client_id", "mechanic", "discount_pct", "start_date", "end_date")
@@ -47,6 +48,10 @@ class Scope:
         chosen = is_active() & in_year & F.col("scenario_name").isin(list(self.scenarios))
         return chosen if self.clients is None else chosen & F.col("client_id").isin(list(self.clients))
 
+    def label(self, run_time: datetime) -> str:
+        """What tells one promotion of a scope from any other."""
+        return f"at {run_time.isoformat()}: {json.dumps(asdict(self))}"
+
 
 def compare_with_live(promos: DataFrame, lines: DataFrame) -> DataFrame:
     """Per scenario and promotion number, what promoting would `change`: new, terms, volume or same."""
@@ -101,9 +106,14 @@ def stage_copies(store: SnapshotStore, scope: Scope) -> Tables:
     return {entity: store[f"import/{entity}"] for entity in copies}
 
 
+def id_name(entity: str) -> str:
+    """The name of an entity's id column."""
+    return "promo_id" if entity == PROMO else "line_id"
+
+
 def id_of(entity: str) -> Column:
     """The id column of a staged entity."""
-    return F.col("promo_id" if entity == PROMO else "line_id")
+    return F.col(id_name(entity))
 
 
 def promote(store: SnapshotStore, scope: Scope, run_time: datetime) -> None:
@@ -112,27 +122,43 @@ def promote(store: SnapshotStore, scope: Scope, run_time: datetime) -> None:
     Copies that can't be inserted go to `rejected_copies` with a reason. Both tables change in one
     commit, which also notes the run, so a restart either does all of it or finds it done.
     To promote the same scenarios again later, give another `id_shift`, or all copies will collide.
+    The decisions stay in `retired_promos` and `judged/<entity>`, for a `ScenarioPublication` to act on.
     """
-    done = f"promoted at {run_time.isoformat()}: {json.dumps(asdict(scope))}"
+    done = f"promoted {scope.label(run_time)}"
     if store.note(done):
         return
     store.snapshot_inputs(["promos", "promo_lines"])
     copies = stage_copies(store, scope)
     verdicts = _judge_copies(copies)
-    accepted = {entity: rows.where(F.isnull("reason")) for entity, rows in verdicts.items()}
-    promos = _retire(store["promos"], copies[PROMO], scope.budget_year, run_time)
-    new_promos = accepted.pop(PROMO).withColumn("scenario_name", F.lit(LIVE_SCENARIO))
+    verdicts[PROMO] = verdicts[PROMO].withColumn("scenario_name", F.lit(LIVE_SCENARIO))
+    verdicts = {
+        entity: rows.select(*store["promos" if entity == PROMO else "promo_lines"].columns, "reason")
+        for entity, rows in verdicts.items()
+    }
+    accepted = {entity: rows.where(F.isnull("reason")).drop("reason") for entity, rows in verdicts.items()}
+    earlier = flag_match(store["promos"], copies[PROMO], ["client_id"], "replanned")
+    replaced = F.col("replanned") & is_live() & (F.col("budget_year") == scope.budget_year)
     rejected = union_all(
         rows.where(F.isnotnull("reason")).select(F.lit(entity).alias("entity"), id_of(entity).alias("new_id"), "reason")
         for entity, rows in verdicts.items()
     )
     store.commit(
-        replace={"promos": promos.unionByName(new_promos.select(*promos.columns)), REJECTED: rejected},
-        append={"promo_lines": union_all(accepted.values()).select(*store["promo_lines"].columns)},
+        replace={
+            "promos": retire(earlier, replaced, run_time).drop("replanned").unionByName(accepted[PROMO]),
+            RETIRED: earlier.where(replaced).select("promo_id"),
+            REJECTED: rejected,
+            **{f"judged/{entity}": rows for entity, rows in verdicts.items()},
+        },
+        append={"promo_lines": union_all(accepted[kind] for kind in LINE_LOAD_ORDER)},
         notes={done: True},
     )
 
 
+def retire(promos: DataFrame, which: Column, moment: datetime) -> DataFrame:
+    """Disable some promotions as of `moment`."""
+    return update_where(promos, which, {"disabled": F.lit(1), "deleted_date": timestamp(moment)})
+
+
 def _judge_copies(copies: Tables) -> dict[str, DataFrame]:
     """Add the `reason` to reject each copy, if any. Its links must lead to copies accepted before it."""
     collision = F.when(F.col("collides"), "id_taken")
@@ -148,9 +174,3 @@ def _judge_copies(copies: Tables) -> dict[str, DataFrame]:
         verdicts[kind] = materialize(lines.withColumn("reason", line_reason))
         parents = parents.union(verdicts[kind].where(F.isnull("reason")).select("line_id"))
     return verdicts
-
-
-def _retire(promos: DataFrame, incoming: DataFrame, budget_year: int, moment: datetime) -> DataFrame:
-    marked = flag_match(promos, incoming, ["client_id"], "replanned")
-    replaced = F.col("replanned") & is_live() & (F.col("budget_year") == budget_year)
-    return update_where(marked, replaced, {"disabled": F.lit(1), "deleted_date": timestamp(moment)}).drop("replanned")

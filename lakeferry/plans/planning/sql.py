@@ -216,34 +216,50 @@ SELECT * EXCLUDE (discount), round(plan_value * discount, 2) + plan_support AS p
 FROM totals"""
 
 PROMO_FINANCIALS = f"""
-WITH volumes AS (
+WITH rates AS (FROM cost_rates WHERE disabled = 0 AND rate_pct BETWEEN 0 AND 100),
+volumes AS (
     SELECT p.promo_id, p.product_id, baseline_qty, coalesce(discount_pct, 0) * 0.01 AS discount,
-           if(baseline_qty <> 0, p.plan_qty, coalesce(l.plan_qty, 0)) AS plan, delivered_qty AS actual,
-           coalesce(prices.unit_price, l.unit_price, 0) AS price
+           if(baseline_qty <> 0, p.plan_qty, coalesce(sum(l.plan_qty) OVER product, 0)) AS plan,
+           delivered_qty AS actual,
+           coalesce(prices.unit_price, arg_max(l.unit_price, line_id) OVER product) AS known_price,
+           promos.client_id, promos.start_date AS first_day
     FROM ({PROMO_PLAN_FROM_BASELINE}) p JOIN promo_lines l USING (line_id) JOIN promos ON promos.promo_id = p.promo_id
     JOIN ({PROMO_ACTUALS_FROM_DELIVERIES}) a ON a.promo_id = p.promo_id AND a.product_id = p.product_id
     LEFT JOIN ({PRICE_LIST_MART}) prices
            ON prices.client_id = promos.client_id AND prices.product_id = p.product_id
           AND prices.start_date <= promos.start_date AND promos.start_date < coalesce(prices.end_date, 'infinity')
+    WINDOW product AS (PARTITION BY p.promo_id, p.product_id)
     QUALIFY row_number() OVER (PARTITION BY p.promo_id, p.product_id ORDER BY line_id DESC) = 1),
+rated AS (
+    SELECT *, coalesce(known_price, 0) AS price,
+           0.01 * (SELECT coalesce(arg_max(rate_pct, (valid_from, rate_id)), 55)::DECIMAL(5, 2) FROM rates
+                   WHERE rate_kind = 'cogs' AND node_id = product_id
+                     AND first_day BETWEEN valid_from AND coalesce(valid_to, first_day)) AS goods,
+           0.01 * (SELECT coalesce(arg_max(rate_pct, (valid_from, rate_id)), 12)::DECIMAL(5, 2) FROM rates
+                   WHERE rate_kind = 'trade' AND node_id = client_id
+                     AND first_day BETWEEN valid_from AND coalesce(valid_to, first_day)) AS trade
+    FROM volumes),
 products AS (
     SELECT promo_id, product_id, basis, baseline_qty, qty, round(qty * price, 2) AS gross_sales,
-           round(gross_sales * 0.12, 2) AS trade_investment, round(gross_sales * discount, 2) AS shopper_investment,
+           round(gross_sales * trade, 2) AS trade_investment, round(gross_sales * discount, 2) AS shopper_investment,
            gross_sales - trade_investment - shopper_investment AS net_sales,
-           round(gross_sales * 0.55, 2) AS cost_of_goods, 0::DECIMAL(38, 2) AS support_cost,
+           round(gross_sales * goods, 2) AS cost_of_goods, 0::DECIMAL(38, 2) AS support_cost,
            net_sales - cost_of_goods AS margin,
-           margin - (unpromoted - round(unpromoted * 0.12, 2) - round(unpromoted * 0.55, 2)) AS incremental_margin
+           margin - (unpromoted - round(unpromoted * trade, 2) - round(unpromoted * goods, 2)) AS incremental_margin,
+           known_price IS NULL AS price_missing
     FROM (SELECT *, round(baseline_qty * price, 2) AS unpromoted, unnest(['plan', 'actual']) AS basis,
-                 unnest([plan, actual]) AS qty FROM volumes)),
+                 unnest([plan, actual]) AS qty FROM rated)),
 supports AS (
     SELECT *, -support_cost AS margin, -support_cost AS incremental_margin
     FROM (SELECT promo_id, unnest(['plan', 'actual']) AS basis, unnest([plan_support, actual_support]) AS support_cost
           FROM ({PROMO_PARAMETERS_CALC})))
-SELECT *, CASE WHEN shopper_investment + support_cost > 0
+SELECT *, CASE WHEN level = 'promotion' AND shopper_investment + support_cost > 0
                THEN incremental_margin * 100 / (shopper_investment + support_cost) END::DOUBLE AS return_pct
 FROM (SELECT 'product' AS level, * FROM products
       UNION ALL BY NAME
-      SELECT 'promotion' AS level, promo_id, basis, coalesce(sum(COLUMNS(* EXCLUDE (promo_id, product_id, basis))), 0)
+      SELECT 'promotion' AS level, promo_id, basis,
+             coalesce(sum(COLUMNS(* EXCLUDE (promo_id, product_id, basis, price_missing))), 0),
+             coalesce(bool_or(price_missing), false) AS price_missing
       FROM (FROM products UNION ALL BY NAME FROM supports) GROUP BY promo_id, basis)"""
 
 PROMO_DAILY_DIFFERENCE = f"WITH {_LIVE}, {_PRODUCT_LINES}, final_lines AS (FROM product_lines) {_DIFFERENCES}"

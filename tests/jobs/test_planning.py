@@ -2,7 +2,7 @@
 
 from collections import ChainMap
 from dataclasses import replace
-from datetime import timedelta
+from datetime import date, timedelta
 from decimal import Decimal
 from pathlib import Path
 
@@ -10,11 +10,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.plans.audit.error_log import ERROR_LOG
+from lakeferry.plans.marts.publishing import load_table
 from lakeferry.plans.planning import baselines, difference, fan_out, feed, locks, queues, scenarios
+from lakeferry.plans.planning.carry import with_outside_changes
 from lakeferry.plans.planning.financials import Rates, product_financials
-from lakeferry.plans.planning.night import INPUT_TABLES, NightRun, recalculate_promotions
+from lakeferry.plans.planning.night import CARRIED_TABLES, NightRun, recalculate_promotions
 from lakeferry.plans.planning.queries import BUDGET_SCOPE, END_TIME, HANDLER_ID, RUN_TIME
 from lakeferry.plans.planning.sql import NIGHTLY_RECALCULATION
+from lakeferry.plans.planning.target import LOAD_ORDER, ScenarioPublication, target_table
+from lakeferry.sources.databases import scratch_database
 from lakeferry.sources.dated import read_days
 from lakeferry.sources.snapshots import SnapshotStore
 from lakeferry.sources.tables import TableFolder
@@ -98,11 +102,45 @@ def test_a_night_that_fails_after_calculating_resumes_to_the_same_result(spark,
     assert night.database.read("TEMP_PROMO_LINES").join(tables["promo_lines"], "line_id", "anti").count() == added_lines
     assert_matches_sql(night.run(), NIGHTLY_RECALCULATION, small_dir)
 
-    next_night = NightRun({name: store[name] for name in INPUT_TABLES}, store, RUN_TIME + timedelta(1), "night-0701")
-    assert_rows(next_night.run())
+    assert night.database.read("TEMP_QUEUE_ENTRIES").where("queue_name = 'file' AND success = 1").count() > 0
+
+    lasting = {name: rows_of(store[name]) for name in (*CARRIED_TABLES, baselines.QUARANTINE, "promo_results")}
+    assert_rows(NightRun(tables, store, RUN_TIME + timedelta(1), "night-0701").run())
+    assert {name: rows_of(store[name]) for name in lasting} == lasting
     assert len(rows_of(read_days(spark, f"{root}/archive/output/PromoProduct"), "run_date")) == 2
 
 
+def test_outside_changes_join_the_own_ones_and_displace_no_row(frame):
+    columns = "id bigint, name string, qty int"
+    before = frame(columns, (1, "same", 0), (2, "edited", 0), (3, "removed", 0))
+    own = frame(columns, (1, "same", 1), (2, "edited", 1), (3, "removed", 1), (4, "added", 1), (5, "handed back", 1))
+    now = frame(columns, (1, "same", 0), (2, "edited", 2), (4, "new", 2), (5, "handed back", 2))
+    merged = with_outside_changes(own, before, now, "id", ["name"])
+    assert_rows(merged, (1, "same", 1), (2, "edited", 2), (4, "new", 2), (5, "handed back", 2), (6, "added", 1))
+    assert with_outside_changes(own, before, before, "id", ["name"]) is None
+
+
+def test_a_database_receives_the_promotion_although_a_step_is_repeated(spark, store, monkeypatch):
+    def entity_rows(entity: str):
+        return store["promos"] if entity == "promo" else store["promo_lines"].where(F.col("line_kind") == entity)
+
+    database = scratch_database(spark)
+    for entity in LOAD_ORDER:
+        load_table(database, target_table(entity), entity_rows(entity))
+    insert, publication = database.insert_accepted, ScenarioPublication(store, BUDGET_SCOPE, RUN_TIME, database)
+
+    def insert_then_stop(*arguments):
+        insert(*arguments)
+        raise ConnectionError("stopped")
+
+    with monkeypatch.context() as patched, pytest.raises(ConnectionError):
+        patched.setattr(database, "insert_accepted", insert_then_stop)
+        publication.run()
+    publication.run()
+    for entity in LOAD_ORDER:
+        assert rows_of(database.read(target_table(entity), ranges=1)) == rows_of(entity_rows(entity))
+
+
 def test_promotion_reports_rejections_and_happens_once(spark, awkward_dir, root):
     store = SnapshotStore(spark, root, TableFolder(spark, awkward_dir))
     scenarios.promote(store, BUDGET_SCOPE, RUN_TIME)
@@ -148,9 +186,15 @@ def test_nothing_is_written_without_copy_tasks(spark, tables, root):
 def test_financials_of_a_worked_example(frame):
     columns = "promo_id int, product_id int, client_id int, discount_pct int, baseline_qty int, plan_qty int"
     volumes = frame(f"{columns}, actual_qty int, price decimal(10,2)", (1, 2, 3, 20, 100, 300, 150, Decimal(2)))
-    rates = Rates(Decimal(99), Decimal(10), by_product=frame("product_id int, goods_pct int", (2, 50)))
+    volumes = volumes.withColumns({"start_date": F.lit(date(2024, 6, 5)), "price_missing": F.lit(False)})
+    rates = [(1, 1, None, 40), (2, 2, date(2024, 6, 5), 50), (3, 3, date(2024, 6, 4), 60), (4, 4, None, 101)]
+    dated = frame(
+        "rate_kind string, node_id int, disabled int, rate_id int, valid_from date, valid_to date, rate_pct int",
+        *(("cogs", 2, 0, rate_id, date(2024, 6, day), end, rate) for rate_id, day, end, rate in rates),
+    )
+    rates = Rates(Decimal(99), Decimal(10), dated)
     assert_rows(
         product_financials(volumes, rates).drop("promo_id", "product_id", "baseline_qty", "support_cost"),
-        ("plan", 300, 600, 60, 120, 420, 300, 120, 40),
-        ("actual", 150, 300, 30, 60, 210, 150, 60, -20),
+        ("plan", 300, 600, 60, 120, 420, 300, 120, 40, False),
+        ("actual", 150, 300, 30, 60, 210, 150, 60, -20, False),
     )
