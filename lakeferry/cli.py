@@ -13,33 +13,40 @@ from lakeferry.plans.audit import reports
 from lakeferry.plans.audit.events import FAILURE
 from lakeferry.plans.audit.trail import read_trail
 from lakeferry.plans.exchange.export import export_outboxes
-from lakeferry.plans.ingest.catalog import catalogued_entities, list_columns, run_catalog
+from lakeferry.plans.ingest.catalog import list_columns, run_catalog
+from lakeferry.plans.ingest.cycle import upload_and_check
 from lakeferry.plans.ingest.database import land_query
 from lakeferry.plans.ingest.inspection import inspect_upload
 from lakeferry.plans.ingest.refresh import Mirror, mirror_datasets, refresh_snapshots
 from lakeferry.plans.ingest.upload import KEEP_DAYS, SourceSystem, upload
+from lakeferry.plans.lake.changes import fold_deltas
 from lakeferry.plans.lake.compaction import compact
-from lakeferry.plans.lake.intake import collect_inbound
-from lakeferry.plans.lake.layout import DELTA, extract_files
+from lakeferry.plans.lake.intake import LEDGER, collect_inbound
+from lakeferry.plans.lake.interface import run_interface
+from lakeferry.plans.lake.layout import DELTA, entity_files, extract_files
 from lakeferry.plans.lake.retention import expire_maintenance
+from lakeferry.plans.marts.chain import SUNDAY, RollingChain
 from lakeferry.plans.marts.definitions import MARTS
 from lakeferry.plans.marts.publishing import Publisher, StagingLoad, publish_staging
 from lakeferry.plans.planning.fan_out import serve_copy_tasks
 from lakeferry.plans.planning.night import NightRun
 from lakeferry.plans.planning.queues import take_in_new_entries
 from lakeferry.plans.planning.scenarios import ID_SHIFT, REJECTED, Scope, promote
+from lakeferry.plans.planning.target import ScenarioPublication
 from lakeferry.session import build_session
-from lakeferry.sources.databases import JDBC_SETTINGS, configured_database
+from lakeferry.sources.databases import JDBC_SETTINGS, Database, configured_database
 from lakeferry.sources.entities import DIALECTS, Source
-from lakeferry.sources.files import list_files, with_bodies
+from lakeferry.sources.files import list_files
 from lakeferry.sources.formats import FORMATS, PARQUET, read_dataset, write_dataset
 from lakeferry.sources.jdbc import JdbcDatabase
 from lakeferry.sources.snapshots import SnapshotStore
 from lakeferry.sources.tables import TableFolder
 from lakeferry.sources.topics import FolderTopic, KafkaTopic, Topic
+from lakeferry.sources.warehouse import Warehouse
 from lakeferry.streaming.manifests import ManifestConsumer
 
 Options = argparse.Namespace
+_SITE_FILE_DEPTH = 3
 
 
 def assignment(text: str) -> tuple[str, str]:
@@ -54,6 +61,13 @@ OPTIONS = {
     "--lake": {"required": True, "type": lambda path: path.rstrip("/"), "help": "the folder that holds all sites"},
     "--run-time": {"required": True, "type": datetime.fromisoformat, "help": "the run's logical time, in UTC"},
     "--handler": {"required": True, "help": "the id that the run's locks and ledger rows carry"},
+    "--run-id": {"required": True, "help": "the id that the run is audited under"},
+    "--parent-run-id": {"help": "the run that started this one, for the audit trail"},
+    "--warehouse": {"help": "a schema of the session's catalog, in place of the configured database"},
+    "--weekday": {"type": int, "default": SUNDAY, "help": "the day on which volumes roll, from Monday as 1"},
+    "--split-columns": {"nargs": "+", "type": assignment, "default": (), "metavar": "TABLE=COLUMN[,COLUMN]"},
+    "--schema": {"required": True},
+    "--fields": {"required": True, "nargs": "+", "help": "the columns to keep beside ID and STAMP"},
     "--system": {"required": True, "help": "a name for the source system"},
     "--dialect": {"required": True, "choices": DIALECTS},
     "--source": {"help": "a folder of tables with a column_catalog, in place of the configured database"},
@@ -63,7 +77,7 @@ OPTIONS = {
     "--first-mark": {"type": datetime.fromisoformat, "default": SourceSystem.first_mark},
     "--sql": {"required": True, "help": "a query with :name markers"},
     "--parameters": {"nargs": "+", "type": assignment, "default": (), "metavar": "NAME=VALUE"},
-    "--split-column": {"help": "a whole-number column of the result, to read it in parallel ranges"},
+    "--split-column": {"help": "a column of the result, to read it in parallel ranges"},
     "--target": {"required": True, "help": "the dataset to write"},
     "--loads": {"required": True, "nargs": "+", "type": assignment, "metavar": "TABLE=FOLDER"},
     "--then": {"nargs": "+", "default": (), "help": "statements to run in order once all tables are loaded"},
@@ -89,7 +103,7 @@ OPTIONS = {
 def run_upload(spark: SparkSession, options: Options) -> DataFrame:
     """Land the tables of a source database under the day of the run."""
     source, listing = _source(spark, options)
-    outcomes = upload(source, listing, _system(options), options.run_time, options.root)
+    outcomes = upload(source, listing, _system(options), options.run_time, options.root, options.parent_run_id)
     return outcomes.withColumn("passed", F.col("status") != FAILURE)
 
 
@@ -98,11 +112,17 @@ def run_inspect(spark: SparkSession, options: Options) -> DataFrame:
     return inspect_upload(spark, _system(options), options.run_time, options.root)
 
 
+def run_cycle(spark: SparkSession, options: Options) -> DataFrame:
+    """Upload a source database and check what landed, as two parts of one audited run."""
+    source, listing = _source(spark, options)
+    return upload_and_check(source, listing, _system(options), options.run_time, options.root, options.parent_run_id)
+
+
 def run_refresh(spark: SparkSession, options: Options) -> None:
     """Replace the one current copy of a source database's tables."""
     source, listing = _source(spark, options)
     system = _system(options)
-    entities = catalogued_entities(run_catalog(system.chosen_columns(listing)), system.dialect)
+    entities = [extraction.entity for extraction in system.extractions(run_catalog(system.chosen_columns(listing)))]
     refresh_snapshots(source, entities, SnapshotStore(spark, options.root))
 
 
@@ -134,16 +154,36 @@ def run_mirror(spark: SparkSession, options: Options) -> None:
 
 def run_collect(spark: SparkSession, options: Options) -> DataFrame:
     """Land and register the files in the sites' landing folders."""
-    store, listing = SnapshotStore(spark, options.root), _listing_with_text(spark, options.lake, "landing")
+    store, listing = SnapshotStore(spark, options.root), list_files(spark, options.lake, _SITE_FILE_DEPTH)
     return collect_inbound(listing, store, options.run_time, options.handler, options.lake)
 
 
+def run_load_inbound(spark: SparkSession, options: Options) -> DataFrame:
+    """Collect the baseline files in the sites' landing folders, load them, and show the ledger."""
+    store, listing = SnapshotStore(spark, options.root), list_files(spark, options.lake, _SITE_FILE_DEPTH)
+    run_interface(listing, store, options.run_time, options.handler, options.lake)
+    return store[LEDGER]
+
+
 def run_compact(spark: SparkSession, options: Options) -> None:
     """Concatenate the delta extracts of all sites and days into few large files at a new path."""
-    listing = with_bodies(list_files(spark, options.lake), options.lake, F.col("file_path").contains(f"/{DELTA}/"))
+    listing = list_files(spark, options.lake)
     compact(extract_files(listing, options.lake).where(F.col("load_method") == DELTA), options.target)
 
 
+def run_fold(spark: SparkSession, options: Options) -> None:
+    """Fold a table's delta extracts of all sites and days into its stored current rows."""
+    files = entity_files(list_files(spark, options.lake), options.schema, options.table, DELTA, options.lake)
+    current = fold_deltas(files, {name.lower(): name for name in options.fields})
+    SnapshotStore(spark, options.root).commit({options.table: current})
+
+
+def run_reconcile(spark: SparkSession, options: Options) -> DataFrame:
+    """Compare the audit trail of the uploads under a root with the extracts that lie there."""
+    trail, listing = read_trail(spark, options.root), list_files(spark, options.root)
+    return reports.reconcile_with_lake(trail, listing, options.lake).withColumn("passed", F.lit(False))
+
+
 def run_expire(spark: SparkSession, options: Options) -> DataFrame:
     """List the expired entries of all maintenance folders."""
     store = SnapshotStore(spark, options.root)
@@ -153,13 +193,18 @@ def run_expire(spark: SparkSession, options: Options) -> DataFrame:
 def run_night(spark: SparkSession, options: Options) -> DataFrame:
     """Run the nightly recalculation, or resume it after a failure."""
     inputs, store = TableFolder(spark, options.data), SnapshotStore(spark, options.root)
-    return NightRun(inputs, store, options.run_time, options.handler, database=configured_database(spark)).run()
+    settings = {"database": _target(spark, options), "parent_run_id": options.parent_run_id}
+    return NightRun(inputs, store, options.run_time, options.handler, **settings).run()
 
 
 def run_promote(spark: SparkSession, options: Options) -> DataFrame:
-    """Promote scenarios into the live plan, and report the rejected copies."""
+    """Promote scenarios into the live plan and into the target, if there is one, and report the rejected copies."""
     store = SnapshotStore(spark, options.root, TableFolder(spark, options.data))
-    promote(store, Scope(options.year, options.scenarios, options.clients, options.id_shift), options.run_time)
+    scope = Scope(options.year, options.scenarios, options.clients, options.id_shift)
+    if target := _target(spark, options):
+        ScenarioPublication(store, scope, options.run_time, target).run()
+    else:
+        promote(store, scope, options.run_time)
     return store[REJECTED]
 
 
@@ -173,14 +218,20 @@ def run_copy_tasks(spark: SparkSession, options: Options) -> DataFrame:
 
 def run_mart(spark: SparkSession, options: Options) -> DataFrame:
     """Build a mart, store it, and load it into the configured database."""
-    publisher = Publisher(spark, options.root, options.run_time, configured_database(spark))
+    publisher = Publisher(spark, options.root, options.run_time, _target(spark, options), options.parent_run_id)
     mart = next(mart for mart in MARTS if mart.name == options.mart)
     return mart.publish(TableFolder(spark, options.data), publisher)
 
 
+def run_rolling(spark: SparkSession, options: Options) -> None:
+    """Build the orders mart and, on the rolling weekday, build and publish the rolling volumes."""
+    chain = RollingChain(options.root, _target(spark, options) or _database(spark), options.weekday)
+    chain.run(TableFolder(spark, options.data), options.run_id, options.run_time.date())
+
+
 def run_export(spark: SparkSession, options: Options) -> DataFrame:
     """Export the sites' outboxes and announce each file on a topic."""
-    listing = _listing_with_text(spark, options.lake, "outbox")
+    listing = list_files(spark, options.lake, _SITE_FILE_DEPTH)
     return export_outboxes(listing, options.root, _topic(spark, options), options.run_time, options.lake)
 
 
@@ -202,10 +253,11 @@ def run_query(spark: SparkSession, options: Options) -> DataFrame:
     return getattr(importlib.import_module(f"{parent}.{package}.queries"), name)(spark, options.data)
 
 
-_SYSTEM_FLAGS = "--system --dialect --allow --deny --delta-tables --first-mark"
+_SYSTEM_FLAGS = "--system --dialect --allow --deny --delta-tables --first-mark --split-columns"
 
 COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None], str]] = {
-    "upload": (run_upload, f"--root --run-time --source {_SYSTEM_FLAGS}"),
+    "upload": (run_upload, f"--root --run-time --parent-run-id --source {_SYSTEM_FLAGS}"),
+    "cycle": (run_cycle, f"--root --run-time --parent-run-id --source {_SYSTEM_FLAGS}"),
     "inspect": (run_inspect, f"--root --run-time {_SYSTEM_FLAGS}"),
     "refresh": (run_refresh, f"--root --run-time --source {_SYSTEM_FLAGS}"),
     "land-query": (run_land_query, "--sql --parameters --split-column --target"),
@@ -213,12 +265,16 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, Options], DataFrame | None], s
     "upsert": (run_upsert, "--root --data --table --staged --keys --order"),
     "mirror": (run_mirror, "--root --datasets --format --one-per-line"),
     "collect": (run_collect, "--root --run-time --lake --handler"),
+    "load-inbound": (run_load_inbound, "--root --run-time --lake --handler"),
     "compact": (run_compact, "--lake --target"),
+    "fold": (run_fold, "--root --lake --schema --table --fields"),
+    "reconcile": (run_reconcile, "--root --lake"),
     "expire": (run_expire, "--root --run-time --lake"),
-    "night": (run_night, "--root --run-time --data --handler"),
-    "promote": (run_promote, "--root --run-time --data --year --scenarios --clients --id-shift"),
+    "night": (run_night, "--root --run-time --data --handler --warehouse --parent-run-id"),
+    "promote": (run_promote, "--root --run-time --data --year --scenarios --clients --id-shift --warehouse"),
     "copy-tasks": (run_copy_tasks, "--root --run-time --data"),
-    "mart": (run_mart, "--root --run-time --data --mart"),
+    "mart": (run_mart, "--root --run-time --data --mart --warehouse --parent-run-id"),
+    "rolling": (run_rolling, "--root --run-time --data --run-id --weekday --warehouse"),
     "export": (run_export, "--root --run-time --lake --broker --topic"),
     "consume": (run_consume, "--root --broker --topic --batch-limit"),
     "status": (run_status, "--root"),
@@ -252,7 +308,9 @@ def _parser() -> argparse.ArgumentParser:
 
 def _system(options: Options) -> SourceSystem:
     dialect, delta_tables = DIALECTS[options.dialect], tuple(options.delta_tables)
-    return SourceSystem(options.system, dialect, options.first_mark, options.allow, options.deny, delta_tables)
+    splits = {table: tuple(columns.split(",")) for table, columns in options.split_columns}
+    patterns = options.allow, options.deny
+    return SourceSystem(options.system, dialect, options.first_mark, *patterns, delta_tables, split_columns=splits)
 
 
 def _source(spark: SparkSession, options: Options) -> tuple[Source, DataFrame]:
@@ -271,8 +329,8 @@ def _database(spark: SparkSession) -> JdbcDatabase:
     return database
 
 
-def _listing_with_text(spark: SparkSession, lake: str, folder: str) -> DataFrame:
-    return with_bodies(list_files(spark, lake, max_depth=3), lake, F.col("file_path").contains(f"/{folder}/"))
+def _target(spark: SparkSession, options: Options) -> Database | None:
+    return Warehouse(spark, options.warehouse) if options.warehouse else configured_database(spark)
 
 
 def _topic(spark: SparkSession, options: Options) -> Topic:

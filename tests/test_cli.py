@@ -1,5 +1,7 @@
 """The command line, from arguments to stored results."""
 
+import json
+from datetime import datetime
 from pathlib import Path
 
 import pytest
@@ -7,9 +9,12 @@ import pytest
 from lakeferry.cli import COMMANDS, main
 from lakeferry.plans.ingest.refresh import Mirror
 from lakeferry.plans.lake.compaction import read_compacted
+from lakeferry.plans.lake.quality import check_extracts
 from lakeferry.sources.databases import configured_database
+from lakeferry.sources.files import list_files
 from lakeferry.sources.formats import read_dataset, write_dataset
 from lakeferry.sources.snapshots import SnapshotStore
+from lakeferry.sources.topics import FolderTopic
 from tests.comparing import assert_rows, rows_of
 
 
@@ -57,6 +62,43 @@ def test_files_go_from_a_real_lake_to_the_ledger_and_the_consumer(spark, run, ro
     assert_rows(store["messages"].select("filename", "dst_path"), ("20240629_out.csv", "exchange/in/a/"))
 
 
+def test_files_of_any_encoding_and_name_arrive_identical_where_they_are_said_to_be(spark, run, root, tmp_path):
+    contents = {"binary.csv": bytes(range(256)) * 5000, "n" * 246 + ".csv": "Привет".encode("cp1251")}
+    for folder in ("landing", "outbox"):
+        Path(tmp_path, "lake/a", folder).mkdir(parents=True)
+        for name, content in contents.items():
+            Path(tmp_path, "lake/a", folder, name).write_bytes(content)
+    lake, topic = ("--lake", f"{tmp_path}/lake"), ("--broker", f"{tmp_path}/topics", "--topic", "t")
+    assert run("collect", *lake, "--handler", "h") == run("export", *lake, *topic) == 0
+    ledger = SnapshotStore(spark, root)["file_ledger"].collect()
+    assert {row.file_name: Path(root, "landed", row.stored_path).read_bytes() for row in ledger} == contents
+    assert {len(row.file_name) for row in ledger if row.renamed} == {250}
+    sent = [json.loads(row.msg_value) for row in FolderTopic(spark, f"{tmp_path}/topics/t", "t").read().collect()]
+    exported = {Path(said["SrcPath"]).name: Path(root, said["DstPath"], said["Filename"]).read_bytes() for said in sent}
+    assert exported == contents
+
+
+def test_uploads_are_folded_checked_and_reconciled_from_their_part_files(spark, frame, tables, root, tmp_path):
+    first, second = datetime(2024, 6, 1, 0, 0, 0, 1), datetime(2024, 6, 3)
+    notes = [(1, "old", first), (1, 'a "b"\n\x01c\r\n', second), (-2, "", first), (3, None, second)]
+    write_dataset(frame("Id int, Note string, STAMP timestamp_ntz", *notes).coalesce(2), f"{tmp_path}/data/t.parquet")
+    columns = [(place, name, "text") for place, name in enumerate(["Id", "Note", "STAMP"])]
+    listed = frame("ordinal_position int, column_name string, data_type string", *columns).selectExpr(
+        "*", "DATE'2024-06-01' AS scan_date", "'postgres' AS dialect", "'s' AS table_schema", "'t' AS table_name"
+    )
+    catalog = write_dataset(listed.to(tables["column_catalog"].schema), f"{tmp_path}/data/column_catalog.parquet")
+    lake = f"{tmp_path}/lake"
+    source = ["--system", "x", "--dialect", "postgres", "--source", f"{tmp_path}/data", "--root", f"{lake}/a/raw"]
+    for day in (2, 4, 4):
+        assert main(["cycle", *source, "--run-time", f"2024-06-0{day}"]) == 0
+
+    assert main(["fold", "--root", root, "--lake", lake, "--schema", "s", "--table", "t", "--fields", "Note"]) == 0
+    assert_rows(SnapshotStore(spark, root)["t"].select("id", "note", "stamp"), *notes[1:])
+    checked = check_extracts(list_files(spark, f"{lake}/a/raw/2024/06"), catalog, lake)
+    assert_rows(checked.select("good_rows", "passed"), (2, True), (2, True))
+    assert main(["reconcile", "--root", f"{lake}/a/raw", "--lake", lake]) == 0
+
+
 def test_polling_serves_new_copy_tasks_and_no_old_ones(spark, run, tables, tmp_path):
     data, report = f"{tmp_path}/data", f"{tmp_path}/report"
     for name in ("promos", "promo_lines"):
