@@ -35,6 +35,7 @@ GUARANTEES = {
     "baselines": (["baseline_id"], [], False),
     "promos": (["promo_id"], ["scenario_name"], False),
     "promo_lines": (["line_id"], ["line_kind"], False),
+    "cost_rates": (["rate_id"], ["rate_kind"], False),
     "customer": (["c_custkey"], [], False),
     "orders": (["o_orderkey"], [], False),
     "nation": (["n_nationkey"], ["n_name", "n_regionkey"], False),
