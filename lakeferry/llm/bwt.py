@@ -5,7 +5,7 @@ and the skipping of settled blocks from Egidi and Manzini, "Lightweight BWT and
 algorithm" (2017). Every string ends in the symbol END; ends differ from each other and sort by position.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,9 +13,10 @@ import numpy as np
 from lakeferry.llm.arrays import offsets_of, run_starts
 
 END = 0
-_POSITION_BITS = 20
-MAX_SHARD_SYMBOLS = 1 << _POSITION_BITS
-_HEAD_SYMBOLS = 5
+# A position and two ranks, or a position and a few symbols, are sorted as one 63-bit number.
+_POSITION_BITS = 21
+MAX_SYMBOLS = 1 << _POSITION_BITS
+MAX_STRIDE = 5
 
 
 class Shard(NamedTuple):
@@ -37,14 +38,11 @@ class Merged(NamedTuple):
 def transform(symbols: np.ndarray) -> Shard:
     """Sort the suffixes of one shard by prefix doubling, each time only those that are still tied."""
     size = len(symbols)
-    if size > MAX_SHARD_SYMBOLS:
-        raise ValueError(f"a shard holds at most {MAX_SHARD_SYMBOLS} symbols")
-    padded, heads, running = np.pad(symbols, (0, _HEAD_SYMBOLS)), np.zeros(size, np.int64), np.ones(size, bool)
-    for skip in range(_HEAD_SYMBOLS):
-        symbol = padded[skip : skip + size] * running
-        heads, running = heads << 8 | symbol, symbol != END
-
-    places, rank, depth = np.arange(size), np.empty(size, np.int64), _HEAD_SYMBOLS
+    if size > MAX_SYMBOLS:
+        raise ValueError(f"a shard holds at most {MAX_SYMBOLS} symbols")
+    padded = np.append(symbols, np.zeros(MAX_STRIDE, np.uint8))
+    heads, running = _packed(padded[skip : skip + size] for skip in range(MAX_STRIDE))
+    places, rank, depth = np.arange(size), np.empty(size, np.int64), MAX_STRIDE
     suffixes, opens = _sorted_by(heads, places)
     opens |= ~running[suffixes]
     tied = suffixes
@@ -59,44 +57,59 @@ def transform(symbols: np.ndarray) -> Shard:
         depth *= 2
 
 
-def merge(transforms: Sequence[np.ndarray], depth: int) -> Merged:
+def merge(transforms: Sequence[np.ndarray], depth: int, stride: int = 1) -> Merged:
     """Order the shards' suffixes by their first `depth` symbols, from the transforms alone.
 
-    Before pass h, the interleave is right for h symbols, and suffixes that agree that far form a block. The pass
-    reads the transforms in that order and deals each row to the bucket of its symbol, which orders by one more.
-    Where neighbours come from different blocks for the first time, they share exactly h symbols. A block of
-    one row has nothing more to tell and is skipped from then on. Common prefixes are counted up to `depth`.
+    Before a pass, the interleave is right for h symbols, and suffixes that agree that far form a block. The pass
+    reads the transforms in that order and deals each row to the bucket of the `stride` symbols before it, which
+    orders by that many more. Neighbours that come from different blocks for the first time share h symbols and
+    less than another stride. A block of one row has nothing more to tell and is skipped from then on.
+    So common prefixes are counted in whole strides, up to `depth`, which must be a multiple of the stride.
     """
     bwt = np.concatenate(transforms)
-    starts = offsets_of([len(shard) for shard in transforms])
+    if len(bwt) > MAX_SYMBOLS or stride > MAX_STRIDE or depth % stride:
+        raise ValueError(f"cannot merge {len(bwt)} symbols to depth {depth} in strides of {stride}")
+    places, starts = np.arange(len(bwt)), offsets_of([len(shard) for shard in transforms])
     # For each row, the rows of the same shard whose suffixes are one symbol shorter and one longer.
     shorter = np.concatenate([np.argsort(shard, kind="stable") + start for shard, start in zip(transforms, starts)])
     longer = np.empty_like(shorter)
-    longer[shorter] = np.arange(len(bwt))
-
-    first_symbols = bwt[shorter]
-    interleave = np.argsort(first_symbols, kind="stable")
-    first_symbols = first_symbols[interleave]
-    opens_block = run_starts(first_symbols) | (first_symbols == END)
+    longer[shorter] = places
+    ahead, behind = [places], [places]
+    for _ in range(stride):
+        ahead.append(shorter[ahead[-1]])
+        behind.append(longer[behind[-1]])
+    heads, running = _packed(bwt[rows] for rows in ahead[1:])
+    preceding, extensible = _packed(bwt[rows] for rows in reversed(behind[:-1]))
+    preceding, extended = preceding * extensible, behind[-1]
+
+    interleave, opens_block = _sorted_by(heads, places)
+    opens_block |= ~running[interleave]
     common_prefixes = np.where(opens_block, 0, depth)
-    sources, targets = np.arange(len(bwt)), np.flatnonzero(first_symbols != END)
-    for shared in range(1, depth):
-        if not len(targets):
-            break
+    sources, targets = places, np.flatnonzero(running[interleave])
+    for shared in range(stride, depth, stride):
         rows, opens = interleave[sources], opens_block[sources]
-        dealt = np.argsort(bwt[rows], kind="stable")[len(sources) - len(targets) :]
-        interleave[targets] = longer[rows[dealt]]
+        dealt = _sorted_by(preceding[rows], places[: len(rows)])[0][len(sources) - len(targets) :]
+        interleave[targets] = extended[rows[dealt]]
         parted = targets[run_starts(np.cumsum(opens, dtype=np.int32)[dealt]) & ~opens_block[targets]]
         opens_block[parted], common_prefixes[parted] = True, shared
         unsettled = _in_company(opens)
-        sources, targets = sources[unsettled], targets[unsettled[dealt]]
+        sources, targets = sources.compress(unsettled), targets.compress(unsettled[dealt])
     return Merged(interleave, common_prefixes)
 
 
+def _packed(columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """A few successive symbols as one number, blank from the first END on, and whether they are without an END."""
+    packed, running = np.int64(0), True
+    for symbols in columns:
+        symbols = symbols * running
+        packed, running = packed << 8 | symbols, symbols != END
+    return packed, running
+
+
 def _sorted_by(keys: np.ndarray, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The positions in the order of their keys, and which of them opens a run of equal keys."""
     packed = np.sort(keys << _POSITION_BITS | positions)
-    return packed & (MAX_SHARD_SYMBOLS - 1), run_starts(packed >> _POSITION_BITS)
+    return packed & (MAX_SYMBOLS - 1), run_starts(packed >> _POSITION_BITS)
 
 
 def _in_company(opens: np.ndarray) -> np.ndarray:

@@ -21,12 +21,12 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.llm.arrays import binary_array, bytes_of, offsets_of, portions, run_starts
 from lakeferry.llm.batches import map_groups, map_texts, whole_text
-from lakeferry.llm.bwt import END, merge, transform
+from lakeferry.llm.bwt import END, MAX_STRIDE, merge, transform
 from lakeferry.operators.joins import having_match, lacking_match, lookup
 from lakeferry.workspace import session_setting, stored
 
@@ -42,7 +42,9 @@ _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # Each step stores its result, after which its shuffle files only take up disk.
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _DOCUMENT = ["doc", "variant"]
-_PLACE = [*_DOCUMENT, "start"]
+_PASSAGE = [*_DOCUMENT, "start"]
+# A span of a text is one number, start * _SPAN_BASE + end, since there are billions of them to shuffle.
+_SPAN_BASE = 1 << 32
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, anchor_limit: int = ANCHOR_LIMIT) -> DataFrame:
@@ -64,7 +66,7 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, anchor_limit:
     )
     with session_setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
         found = reduce(DataFrame.unionByName, _repeated_spans(_passages(texts, min_length), min_length, anchor_limit))
-    found = found.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "end")).alias("found"))
+    found = found.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("spans")).alias("found"))
     result_type = "struct<n_bytes:bigint, spans:array<struct<start:bigint, end:bigint>>, kept:binary>"
     result = map_texts(_cut_out, result_type, "text", F.col("found"))
     return lookup(texts, found, _DOCUMENT).select("doc_id", result.alias("result")).select("doc_id", "result.*")
@@ -75,55 +77,65 @@ def _passages(texts: DataFrame, length: int) -> DataFrame:
     whole = texts.select(*_DOCUMENT, whole_text("text").cast("binary").alias("content"))
     starts = F.sequence(F.lit(0), F.greatest(F.length("content") - length, F.lit(0)), F.lit(_PASSAGE_WINDOWS))
     passages = whole.withColumn("start", F.explode_outer(starts))
-    return passages.select(*_PLACE, _windows_from(F.col("start"), F.lit(_PASSAGE_WINDOWS), length))
-
-
-def _windows_from(offset: Column, windows: Column, length: int) -> Column:
-    return F.substring("content", offset + 1, windows + (length - 1)).alias("content")
+    return passages.withColumn("content", F.substring("content", F.col("start") + 1, _PASSAGE_WINDOWS + length - 1))
 
 
 def _repeated_spans(passages: DataFrame, length: int, anchor_limit: int) -> Iterator[DataFrame]:
-    """Tables of byte ranges that together cover exactly the repeated windows of the passages."""
+    """Tables of documents with `spans` that together cover exactly the repeated windows of the passages."""
     for gram in sorted({(length * thirds + 2) // 3 for thirds in (1, 2, 3)}):
-        segments = _shared_segments(passages, length, gram)
-        firsts = segments.groupBy("anchor", "content").agg(F.min(F.struct(*_PLACE)).alias("first"))
-        firsts = stored(firsts.select("anchor", "first.*", "content"), "segments")
+        shared = stored(_shared_segments(passages, length, gram), "anchors")
+        firsts = stored(_first_segments(passages, shared), "segments")
         crowded = firsts.groupBy("anchor").count().where((F.col("count") > anchor_limit) & F.lit(gram < length))
         crowded = stored(crowded, "anchors")
 
-        copies = segments.join(firsts, _PLACE, "left_anti").select(*_PLACE, "end")
+        originals = firsts.groupBy(*_PASSAGE).agg(F.collect_list("span").alias("originals"))
+        copies = F.array_except("spans", F.coalesce("originals", F.array())).alias("spans")
         merged = map_groups(
-            lacking_match(firsts, crowded, ["anchor"], unique=True),
+            lacking_match(firsts.drop("start"), crowded, ["anchor"], unique=True),
             ["anchor"],
             partial(_merge_segments, length=length),
-            "doc bigint, variant int, start int, end int",
+            "doc bigint, variant int, span bigint",
         )
-        yield stored(merged.unionByName(copies), "repeats")
+        merged = merged.select(*_DOCUMENT, F.array("span").alias("spans"))
+        yield stored(merged.union(shared.join(originals, _PASSAGE, "left").select(*_DOCUMENT, copies)), "repeats")
         if crowded.isEmpty():
             return
-        passages = having_match(firsts, crowded, ["anchor"], unique=True).drop("anchor")
-        passages = stored(passages.repartition(*_PLACE), "segments")
+        passages = having_match(firsts, crowded, ["anchor"], unique=True)
+        passages = stored(passages.select(*_DOCUMENT, _span_start(), "content").repartition(*_PASSAGE), "segments")
+
+
+def _span_start() -> Column:
+    return F.expr(f"span div {_SPAN_BASE}").cast("int").alias("start")
 
 
 def _shared_segments(passages: DataFrame, length: int, gram: int) -> DataFrame:
-    """The segments whose anchor occurs more than once, with their place, end and content."""
-    columns = "doc bigint, variant int, start int, offset int, windows int, anchor bigint, salt int, shared boolean"
-    anchored = passages.mapInArrow(partial(_anchor_batches, length=length, gram=gram), columns)
-    met = F.count("*").over(Window.partitionBy("anchor", "salt")) > 1
-    shared = anchored.withColumn("shared", F.col("shared") | met).where("shared")
-    wanted = shared.groupBy(*_PLACE).agg(F.collect_list(F.struct("offset", "windows", "anchor")).alias("wanted"))
-    wanted = stored(wanted.withColumn("wanted", F.sort_array("wanted")), "anchors")
-
-    segments = passages.join(wanted, _PLACE).select(*_PLACE, "content", F.inline("wanted"))
-    start, windows = F.col("start") + F.col("offset"), F.col("windows")
-    segments = segments.select(
-        "anchor",
-        *_DOCUMENT,
-        start.alias("start"),
-        (start + windows + (length - 1)).alias("end"),
-        _windows_from(F.col("offset"), windows, length),
-    )
-    return stored(segments, "segments")
+    """For each passage, the `spans` and `anchors` of its segments whose anchor occurs more than once."""
+
+    def shared_ones(segments: pa.Table, sizes: np.ndarray) -> pa.Table:
+        shared = segments["shared"].to_numpy() | np.repeat(sizes > 1, sizes)
+        return segments.drop_columns(["salt", "shared"]).filter(shared)
+
+    def listed(segments: pa.Table, sizes: np.ndarray) -> pa.Table:
+        offsets = offsets_of(sizes)
+        lists = [pa.ListArray.from_arrays(offsets, segments[name].combine_chunks()) for name in ("span", "anchor")]
+        return pa.table([*segments.select(_PASSAGE).take(offsets[:-1]), *lists], [*_PASSAGE, "spans", "anchors"])
+
+    passage = "doc bigint, variant int, start int"
+    segment = f"{passage}, span bigint, anchor bigint"
+    anchor = partial(_anchor_batches, length=length, gram=gram)
+    anchored = passages.mapInArrow(anchor, f"{segment}, salt int, shared boolean")
+    shared = map_groups(anchored, ["anchor", "salt"], shared_ones, segment)
+    return map_groups(shared, _PASSAGE, listed, f"{passage}, spans array<bigint>, anchors array<bigint>")
+
+
+def _first_segments(passages: DataFrame, shared: DataFrame) -> DataFrame:
+    """Cut the shared segments out of their passages, and keep the earliest of those with equal content."""
+    zipped = F.inline(F.arrays_zip("spans", "anchors")).alias("span", "anchor")
+    segments = passages.join(shared, _PASSAGE).select(*_PASSAGE, "content", zipped)
+    size = (F.col("span") % _SPAN_BASE).cast("int") - _span_start()
+    segments = segments.withColumn("content", F.substring("content", _span_start() - F.col("start") + 1, size))
+    firsts = segments.groupBy("anchor", "content").agg(F.min(F.struct(*_PASSAGE, "span")).alias("first"))
+    return firsts.select("anchor", "first.*", "content")
 
 
 def _anchor_batches(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
@@ -140,9 +152,9 @@ def _anchor_batches(batches: Iterator[pa.RecordBatch], length: int, gram: int) -
         passage, offset, windows, anchor = map(np.concatenate, zip(*found))
         kind = pa.array(anchor).dictionary_encode().indices.to_numpy()
         is_first = run_starts(np.maximum.accumulate(kind))
-        columns = {name: batch[name].take(passage) for name in _PLACE} | {
-            "offset": offset.astype(np.int32),
-            "windows": windows.astype(np.int32),
+        start = batch["start"].to_numpy()[passage] + offset
+        columns = {name: batch[name].take(passage) for name in _PASSAGE} | {
+            "span": start * _SPAN_BASE + start + windows + length - 1,
             "anchor": anchor,
             "salt": np.arange(len(anchor), dtype=np.int32) * ~is_first,
             "shared": np.bincount(kind)[kind] > 1,
@@ -183,22 +195,23 @@ def _mixed(values: np.ndarray) -> np.ndarray:
 
 
 def _merge_segments(segments: pa.Table, anchor_sizes: np.ndarray, length: int) -> pa.Table:
-    """The ranges of repeated windows in the distinct segments of some anchors."""
+    """The spans of repeated windows in the distinct segments of some anchors."""
     # What is left alone with its anchor after folding has nothing to be compared with.
     segments = segments.filter(np.repeat(anchor_sizes > 1, anchor_sizes))
     bounds = offsets_of(anchor_sizes[anchor_sizes > 1])
     anchor_bytes = np.diff(offsets_of(pc.binary_length(segments["content"]).to_numpy())[bounds])
-    found = [_ranges_in(segments, *np.empty((3, 0), np.int64))]
+    found = [_spans_in(segments, *np.empty((3, 0), np.int64))]
     for portion in portions(anchor_bytes, _MERGED_BYTES):
-        some = segments[bounds[portion.start] : bounds[portion.stop]].sort_by([(name, "ascending") for name in _PLACE])
-        found.append(_ranges_in(some, *_repeated_runs(some["content"].combine_chunks(), length)))
+        some = segments[bounds[portion.start] : bounds[portion.stop]]
+        some = some.sort_by([(name, "ascending") for name in (*_DOCUMENT, "span")])
+        found.append(_spans_in(some, *_repeated_runs(some["content"].combine_chunks(), length)))
     return pa.concat_tables(found)
 
 
-def _ranges_in(segments: pa.Table, segment: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Table:
-    places = segments.select(_PLACE).take(segment)
-    start = places["start"].to_numpy()
-    return pa.table({name: places[name] for name in _DOCUMENT} | {"start": start + first, "end": start + end})
+def _spans_in(segments: pa.Table, segment: np.ndarray, first: np.ndarray, end: np.ndarray) -> pa.Table:
+    start = segments["span"].to_numpy()[segment] // _SPAN_BASE
+    spans = pa.array((start + first) * _SPAN_BASE + start + end)
+    return segments.select(_DOCUMENT).take(segment).append_column("span", spans)
 
 
 def _repeated_runs(strings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -209,7 +222,8 @@ def _repeated_runs(strings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarr
     offsets = offsets + np.arange(len(offsets))
     cuts = [offsets[[portion.start, portion.stop]] for portion in portions(np.diff(offsets), _SHARD_BYTES)]
     shards = [transform(symbols[start:end]) for start, end in cuts]
-    merged = merge([shard.bwt for shard in shards], length)
+    stride = max(stride for stride in range(1, MAX_STRIDE + 1) if length % stride == 0)
+    merged = merge([shard.bwt for shard in shards], length, stride)
 
     positions = np.concatenate([shard.suffixes + start for shard, (start, _) in zip(shards, cuts)])[merged.interleave]
     repeated = np.ones(len(symbols), bool)
@@ -220,10 +234,10 @@ def _repeated_runs(strings: pa.Array, length: int) -> tuple[np.ndarray, np.ndarr
 
 
 def _cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
-    """Join each text's ranges into maximal spans, and remove those."""
+    """Join each text's spans into maximal ones, and remove those."""
     data, offsets = bytes_of(texts)
-    owner, found = pc.list_parent_indices(found).to_numpy(), found.flatten()
-    starts, ends = (found.field(name).to_numpy() + offsets[owner] for name in ("start", "end"))
+    owner = pc.list_parent_indices(found).to_numpy()
+    starts, ends = np.divmod(found.flatten().to_numpy(), _SPAN_BASE) + offsets[owner]
     order = np.argsort(starts)
     starts, ends = starts[order], np.maximum.accumulate(ends[order])
     opens = run_starts(owner) | (starts > np.roll(ends, 1))

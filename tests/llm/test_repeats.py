@@ -41,8 +41,9 @@ def assert_removes_like_brute_force(result, rows: list[tuple], length: int) -> N
 
 
 @settings(deadline=None, max_examples=200)
-@given(st.lists(STRINGS, min_size=1, max_size=5), st.integers(1, 35))
-def test_merged_transforms_have_the_order_and_prefixes_of_sorted_suffixes(collections, depth):
+@given(st.lists(STRINGS, min_size=1, max_size=5), st.integers(1, 35), st.integers(1, 5))
+def test_merged_transforms_have_the_order_and_prefixes_of_sorted_suffixes(collections, strides, stride):
+    depth = strides * stride
     texts = ["".join(string + "\0" for string in strings) for strings in collections]
     shards = [transform(np.frombuffer(text.encode(), np.uint8)) for text in texts]
     rows = []
@@ -51,9 +52,10 @@ def test_merged_transforms_have_the_order_and_prefixes_of_sorted_suffixes(collec
         assert shard.suffixes.tolist() == sorted(range(len(text)), key=suffixes.__getitem__)
         rows += [suffixes[start][:depth] for start in shard.suffixes]
 
-    merged, ordered = merge([shard.bwt for shard in shards], depth), sorted(rows)
+    merged, ordered = merge([shard.bwt for shard in shards], depth, stride), sorted(rows)
     assert merged.interleave.tolist() == sorted(range(len(rows)), key=rows.__getitem__)
-    assert merged.common_prefixes.tolist() == [len(os.path.commonprefix(pair)) for pair in zip(["", *ordered], ordered)]
+    shared = [len(os.path.commonprefix(pair)) for pair in zip(["", *ordered], ordered)]
+    assert merged.common_prefixes.tolist() == [symbols // stride * stride for symbols in shared]
 
 
 def test_sample_documents_lose_exactly_their_repeats(spark, medium_dir):
