@@ -35,6 +35,7 @@ ANCHOR_LIMIT = 2048
 
 _PASSAGE_WINDOWS = 1 << 14
 _HASHED_BYTES = 1 << 15
+_BUNDLED_BYTES = 1 << 21
 _SHARD_BYTES = 1 << 14
 _MERGED_BYTES = 1 << 16
 _POSITION_BITS = 24
@@ -45,6 +46,11 @@ _DOCUMENT = ["doc", "variant"]
 _PASSAGE = [*_DOCUMENT, "start"]
 # A span of a text is one number, start * _SPAN_BASE + end, since there are billions of them to shuffle.
 _SPAN_BASE = 1 << 32
+# There is a segment for every few dozen bytes, so they are shuffled as packed records, many to a row.
+_SEGMENT = np.dtype(
+    [("doc", "i8"), ("variant", "i4"), ("start", "i4"), ("span", "i8"), ("anchor", "i8"), ("shared", "?")]
+)
+_SEGMENTS_PER_BUNDLE = 1 << 18
 
 
 def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, anchor_limit: int = ANCHOR_LIMIT) -> DataFrame:
@@ -110,22 +116,20 @@ def _span_start() -> Column:
 
 def _shared_segments(passages: DataFrame, length: int, gram: int) -> DataFrame:
     """For each passage, the `spans` and `anchors` of its segments whose anchor occurs more than once."""
+    size = passages.agg(F.sum(F.length("content"))).first()[0] or 0
+    expected = 2 * size // (length - gram + 2)
+    bundles = expected // _SEGMENTS_PER_BUNDLE + 8 * int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
-    def shared_ones(segments: pa.Table, sizes: np.ndarray) -> pa.Table:
-        shared = segments["shared"].to_numpy() | np.repeat(sizes > 1, sizes)
-        return segments.drop_columns(["salt", "shared"]).filter(shared)
+    def shared_ones(rows: pa.Table, _: np.ndarray) -> pa.Table:
+        segments = _unbundled(rows)
+        segments = segments.compress(segments["shared"] | _repeats_of(segments["anchor"])[0])
+        return _bundled(segments, segments["doc"] + segments["variant"] + segments["start"], bundles)
 
-    def listed(segments: pa.Table, sizes: np.ndarray) -> pa.Table:
-        offsets = offsets_of(sizes)
-        lists = [pa.ListArray.from_arrays(offsets, segments[name].combine_chunks()) for name in ("span", "anchor")]
-        return pa.table([*segments.select(_PASSAGE).take(offsets[:-1]), *lists], [*_PASSAGE, "spans", "anchors"])
-
-    passage = "doc bigint, variant int, start int"
-    segment = f"{passage}, span bigint, anchor bigint"
-    anchor = partial(_anchor_batches, length=length, gram=gram)
-    anchored = passages.mapInArrow(anchor, f"{segment}, salt int, shared boolean")
-    shared = map_groups(anchored, ["anchor", "salt"], shared_ones, segment)
-    return map_groups(shared, _PASSAGE, listed, f"{passage}, spans array<bigint>, anchors array<bigint>")
+    bundle = "bundle bigint, segments binary"
+    anchored = passages.mapInArrow(partial(_anchor_batches, length=length, gram=gram, bundles=bundles), bundle)
+    shared = map_groups(anchored, ["bundle"], shared_ones, bundle)
+    columns = "doc bigint, variant int, start int, spans array<bigint>, anchors array<bigint>"
+    return map_groups(shared, ["bundle"], _listed_by_passage, columns)
 
 
 def _first_segments(passages: DataFrame, shared: DataFrame) -> DataFrame:
@@ -138,28 +142,63 @@ def _first_segments(passages: DataFrame, shared: DataFrame) -> DataFrame:
     return firsts.select("anchor", "first.*", "content")
 
 
-def _anchor_batches(batches: Iterator[pa.RecordBatch], length: int, gram: int) -> Iterator[pa.RecordBatch]:
-    """List the segments of passages.
+def _anchor_batches(
+    batches: Iterator[pa.RecordBatch], length: int, gram: int, bundles: int
+) -> Iterator[pa.RecordBatch]:
+    """The segments of passages, bundled by anchor.
 
     An anchor that occurs twice in a batch is `shared` already. Only its first segment must still meet those of
-    other batches; the rest get a `salt`, which spreads a frequent anchor over all tasks.
+    other batches; the rest are salted, which spreads a frequent anchor over all bundles.
     """
-    for batch in batches:
-        content, found = batch["content"], []
-        for portion in portions(pc.binary_length(content).to_numpy(), _HASHED_BYTES):
-            passage, *others = _segments_of(content[portion], length, gram)
-            found.append((passage + portion.start, *others))
-        passage, offset, windows, anchor = map(np.concatenate, zip(*found))
-        kind = pa.array(anchor).dictionary_encode().indices.to_numpy()
-        is_first = run_starts(np.maximum.accumulate(kind))
-        start = batch["start"].to_numpy()[passage] + offset
-        columns = {name: batch[name].take(passage) for name in _PASSAGE} | {
-            "span": start * _SPAN_BASE + start + windows + length - 1,
-            "anchor": anchor,
-            "salt": np.arange(len(anchor), dtype=np.int32) * ~is_first,
-            "shared": np.bincount(kind)[kind] > 1,
-        }
-        yield from pa.table(columns).to_batches(1 << 16)
+    # Bounds the segments of a batch even for a text of one repeated byte, which has one for each window.
+    parts = (batch[part] for batch in batches for part in portions(_sizes(batch["content"]), _BUNDLED_BYTES))
+    for batch in parts:
+        places, rows = np.unique([batch[name].to_numpy() for name in _PASSAGE], axis=1, return_index=True)
+        content, found = batch["content"].take(rows), []
+        for portion in portions(_sizes(content), _HASHED_BYTES):
+            passage, offset, windows, anchor = _segments_of(content[portion], length, gram)
+            some = np.empty(len(passage), _SEGMENT)
+            some["doc"], some["variant"], some["start"] = places[:, passage + portion.start]
+            start = some["start"] + offset
+            some["span"], some["anchor"] = start * _SPAN_BASE + start + windows + length - 1, anchor
+            found.append(some.view(np.uint8))
+        segments = np.concatenate(found).view(_SEGMENT)
+        segments["shared"], is_later = _repeats_of(segments["anchor"])
+        yield from _bundled(segments, segments["anchor"] + np.arange(len(segments)) * is_later, bundles).to_batches()
+
+
+def _sizes(values: pa.Array) -> np.ndarray:
+    return pc.binary_length(values).to_numpy()
+
+
+def _repeats_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each value occurs more than once, and whether it has occurred before."""
+    number = pa.array(np.ascontiguousarray(values)).dictionary_encode().indices.to_numpy()
+    return np.bincount(number)[number] > 1, ~run_starts(np.maximum.accumulate(number))
+
+
+def _bundled(segments: np.ndarray, keys: np.ndarray, bundles: int) -> pa.Table:
+    """One row for each bundle that the keys' hashes deal some of the segments into."""
+    bundle = (_mixed(keys.view(np.uint64)) % bundles).astype(np.min_scalar_type(bundles))
+    order = np.argsort(bundle, kind="stable")
+    starts = np.flatnonzero(run_starts(bundle[order]))
+    packed = binary_array(segments.take(order).view(np.uint8), np.append(starts, len(order)) * _SEGMENT.itemsize)
+    return pa.table({"bundle": bundle[order[starts]].astype(np.int64), "segments": packed.cast(pa.binary())})
+
+
+def _unbundled(rows: pa.Table) -> np.ndarray:
+    return bytes_of(rows["segments"].combine_chunks())[0].view(_SEGMENT)
+
+
+def _listed_by_passage(rows: pa.Table, _: np.ndarray) -> pa.Table:
+    """One row per passage, with each of its segments once, even if the passage was repeated."""
+    segments = _unbundled(rows)
+    segments = segments.take(np.lexsort([segments[name] for name in ("span", "variant", "doc")]))
+    opens = np.any([run_starts(segments[name]) for name in _PASSAGE], axis=0)
+    distinct = opens | run_starts(segments["span"])
+    offsets = np.flatnonzero(np.append(opens[distinct], True))
+    lists = {f"{name}s": pa.ListArray.from_arrays(offsets, segments[name][distinct]) for name in ("span", "anchor")}
+    return pa.table({name: segments[name][opens] for name in _PASSAGE} | lists)
 
 
 def _segments_of(passages: pa.Array, length: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -199,7 +238,7 @@ def _merge_segments(segments: pa.Table, anchor_sizes: np.ndarray, length: int) -
     # What is left alone with its anchor after folding has nothing to be compared with.
     segments = segments.filter(np.repeat(anchor_sizes > 1, anchor_sizes))
     bounds = offsets_of(anchor_sizes[anchor_sizes > 1])
-    anchor_bytes = np.diff(offsets_of(pc.binary_length(segments["content"]).to_numpy())[bounds])
+    anchor_bytes = np.diff(offsets_of(_sizes(segments["content"]))[bounds])
     found = [_spans_in(segments, *np.empty((3, 0), np.int64))]
     for portion in portions(anchor_bytes, _MERGED_BYTES):
         some = segments[bounds[portion.start] : bounds[portion.stop]]
