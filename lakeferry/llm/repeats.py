@@ -118,7 +118,7 @@ def _shared_segments(passages: DataFrame, length: int, gram: int) -> DataFrame:
     """For each passage, the `spans` and `anchors` of its segments whose anchor occurs more than once."""
     size = passages.agg(F.sum(F.length("content"))).first()[0] or 0
     expected = 2 * size // (length - gram + 2)
-    bundles = expected // _SEGMENTS_PER_BUNDLE + 8 * int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bundles = expected // _SEGMENTS_PER_BUNDLE + 2 * int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def shared_ones(rows: pa.Table, _: np.ndarray) -> pa.Table:
         segments = _unbundled(rows)
