@@ -4,13 +4,15 @@ Once the markup is gone, an article is a long stretch of well-filled lines: the
 the page surges where the article begins, and dives to nothing where it ends.
 """
 
-from functools import partial
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
-from lakeferry.llm.batches import map_texts
+from lakeferry.llm.arrays import portions
+from lakeferry.llm.batches import PORTION_BYTES, whole_text
 from lakeferry.llm.html_lines import BOX_GAP, Line, page_lines
 
 WINDOW_LINES = BOX_GAP
@@ -19,18 +21,23 @@ SURGE_CHARS = 120
 MIN_SHARE = 0.3
 
 
-def main_text(page: Column | str, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> Column:
-    """The article of a whole HTML page, as its blocks in page order joined by LF.
+def extract_articles(pages: DataFrame, window_lines: int = WINDOW_LINES, surge_chars: int = SURGE_CHARS) -> DataFrame:
+    """page_id, url and `text` of each row: the article in its whole `html`, as blocks in page order joined by LF.
 
     The text is empty if the page is null or has nothing but markup, furniture and links. A page whose fullest
-    window stays under `surge_chars` surges there, so the shortest articles are found too.
+    window stays under `surge_chars` surges there, so the shortest articles are found too. Pages stream through
+    their task: nothing is shuffled, and Spark needn't hold them back until their articles return.
     """
-    return map_texts(partial(_extract_pages, window_lines=window_lines, surge_chars=surge_chars), "string", page)
 
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for portion in portions(pc.binary_length(batch["text"]).to_numpy(), PORTION_BYTES):
+                some = batch[portion]
+                articles = pa.array(_extract_pages(some["text"], window_lines, surge_chars), some["text"].type)
+                yield some.drop_columns("text").append_column("text", articles)
 
-def extract_articles(pages: DataFrame) -> DataFrame:
-    """page_id, url and the `main_text` of the `html`, as `text`, of each row. Nothing is shuffled."""
-    return pages.select("page_id", "url", main_text("html").alias("text"))
+    given = pages.select("page_id", "url", whole_text("html").alias("text"))
+    return given.mapInArrow(extract, given.schema)
 
 
 def _extract_pages(pages: pa.Array, window_lines: int, surge_chars: int) -> list[str]:
