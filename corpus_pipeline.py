@@ -8,20 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeferry.llm.digest_index import DigestIndex
-from lakeferry.llm.discriminant import QualityDiscriminant
+from lakeferry.llm.discriminant import drop_low_quality
 from lakeferry.llm.packing import cut_pieces, pack
 from lakeferry.llm.pii import mask_personal_data
 from lakeferry.llm.queries import END_ID, is_held_out, packing_tokenizer
 from lakeferry.llm.simhash import drop_near_duplicates
-from lakeferry.llm.text_statistics import document_counts, examples
 from lakeferry.sources.tables import read_table
 from lakeferry.workspace import scratch_path, stored
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality classifier rejects. It learns from these documents' labels; without any, all stay."""
-    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
-    return QualityDiscriminant.fit(examples(document_counts(docs), labels)).accepted(docs)
+    return drop_low_quality(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

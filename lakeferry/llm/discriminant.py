@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lakeferry.llm.batches import map_vectors
 from lakeferry.llm.documents import spare_name
-from lakeferry.llm.text_statistics import FEATURES, features, text_counts
+from lakeferry.llm.text_statistics import FEATURES, examples, features, text_counts
+from lakeferry.workspace import stored
 
 THRESHOLD = 0.5
 POOLING = 0.02
@@ -83,6 +84,18 @@ class QualityDiscriminant:
         return docs.withColumn(counts, text_counts("text")).where(self.score(F.col(counts)) >= threshold).drop(counts)
 
 
+def drop_low_quality(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Learn from the rows of `docs` that `labels` marks, and return all rows that the model then accepts.
+
+    The counts are stored beside the texts, so each text is counted once and none is shuffled. Null, empty and
+    repeated texts are scored like any other. Without labels of both classes, every text scores 0.5.
+    """
+    counts = spare_name(docs, "counts")
+    counted = stored(docs.withColumn(counts, text_counts("text")), "counts")
+    model = QualityDiscriminant.fit(examples(counted.select("doc_id", F.col(counts).alias("counts")), labels))
+    return counted.where(model.score(F.col(counts)) >= threshold).drop(counts)
+
+
 def _moments(examples: DataFrame, size: int) -> np.ndarray:
     """For each label, the sum of the outer products of (1, features): the count, the sums and the cross sums."""
     terms = ["1D", *(f"features[{index}]" for index in range(size))]
