@@ -53,14 +53,14 @@ def descendants(links: DataFrame, roots: DataFrame) -> DataFrame:
     pairs = roots.select("root", F.col("root").alias("node"), F.lit(0).alias("depth")).distinct()
     jumps, covered = links.select("node", F.col("parent").alias("next")), 1
     while True:
-        walks = _walk(jumps, jumps)
+        walks = materialize(_walk(jumps, jumps))
         below = lookup(_stops(walks, covered), pairs, {"stop": "node"}, "inner")
         depth = F.min(F.col("depth") + F.col("distance")).alias("depth")
         pairs = materialize(below.groupBy("root", "node").agg(depth))
         covered *= HOPS_PER_PASS
         if pairs.where(F.col("depth") == covered - 1).isEmpty():
             return pairs.drop("depth")
-        jumps = materialize(walks.select("node", "next"))
+        jumps = walks.select("node", "next")
 
 
 def subtree_totals(links: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -112,7 +112,7 @@ def _walk(rows: DataFrame, known: DataFrame) -> DataFrame:
     walks = rows.select("node", "next", F.struct("*").alias("hop0"))
     for hop in _HOPS[1:]:
         reached = known.select("node", F.struct("*").alias(hop))
-        walks = lookup(walks, reached, {"next": "node"}).withColumn("next", F.col(hop)["next"])
+        walks = lookup(walks, reached, {"next": "node"}, spread_nulls_by="node").withColumn("next", F.col(hop)["next"])
     return walks
 
 

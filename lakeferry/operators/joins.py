@@ -8,6 +8,8 @@ so a side is broadcast only if Spark finds it small enough.
 """
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +17,21 @@ from pyspark.sql import functions as F
 Keys = Sequence[str] | Mapping[str, str]
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", spread_nulls_by: str | None = None
+) -> DataFrame:
     """Give each row the other columns of its match, or matches, in `table`. Null keys match nothing.
 
-    `on` names the key columns, or maps their names in `rows` to those in `table`.
+    `on` names the key columns, or maps their names in `rows` to those in `table`. Rows with a null key would
+    all be shuffled to one partition; `spread_nulls_by` names a column of `rows` that deals them out instead.
     """
     pairs = _pairs(on)
     hidden = {name: f"_lookup_{name}" for name in pairs.values()}
     condition = [F.col(own) == F.col(hidden[other]) for own, other in pairs.items()]
-    condition.append(F.hash(*pairs) == F.hash(*_typed_like(rows, pairs, hidden)))
+    own_hash = F.hash(*pairs)
+    if spread_nulls_by:
+        own_hash = F.when(reduce(or_, map(F.isnull, pairs)), F.hash(spread_nulls_by)).otherwise(own_hash)
+    condition.append(own_hash == F.hash(*_typed_like(rows, pairs, hidden)))
     return rows.join(table.withColumnsRenamed(hidden), condition, how).drop(*hidden.values())
 
 

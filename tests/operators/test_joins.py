@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeferry.operators.joins import flag_match, having_match, lacking_match, lookup
-from tests.comparing import assert_rows, final_plan
+from tests.comparing import assert_rows, final_plan, rows_of
 
 SMALL_CLUSTER = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -28,3 +28,11 @@ def test_hot_key_is_split_between_aggregations_on_that_key(spark, configure, how
     table = rows.where("id < 80000").groupBy("key").count()
     result = lookup(rows, table, ["key"], how).groupBy("key").agg(F.max(F.hash("*")))
     assert "skew=true" in final_plan(result)
+
+
+def test_null_keys_are_spread_over_the_partitions_and_still_match_nothing(spark, configure):
+    configure(SMALL_CLUSTER | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "8"})
+    rows = spark.range(8000).select("id", F.expr("if(id < 800, id, null)").alias("key"))
+    joined = lookup(rows, rows.withColumnRenamed("id", "match"), ["key"], spread_nulls_by="id")
+    assert_rows(joined.select("id", "match"), *((number, number if number < 800 else None) for number in range(8000)))
+    assert max(rows_of(joined.select(F.spark_partition_id())).values()) < 1200
