@@ -2,11 +2,13 @@
 
 from collections.abc import Callable
 from datetime import timedelta
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeferry.functions.values import timestamp
+from lakeferry.functions.values import seconds_between, timestamp
 from lakeferry.plans.exchange.manifests import (
     INCOMING,
     MESSAGE_ID,
@@ -49,7 +51,7 @@ class ReplyMatcher(StreamJob):
 
     A stream-stream join would have to choose between dropping late messages and searching ever more
     state, and would give all messages of a file name to one task. Here past manifests lie in a stored
-    table, of which each batch reads only the stretch of time that it touches.
+    table, of which each batch reads only the stretches of time that it touches.
     """
 
     input_columns = MESSAGE_COLUMNS
@@ -66,16 +68,24 @@ class ReplyMatcher(StreamJob):
     def store_batch(self, batch: DataFrame, batch_id: int) -> None:
         """A pair belongs to the batch that brings the later of its two messages."""
         arrived = self._manifests.add(batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
-        nearby = self._sent_around(arrived)
+        nearby = self._manifests.read().where(sent_around(arrived, self._within))
         outgoing, incoming = F.col("topic") == OUTGOING, F.col("topic") == INCOMING
         earlier = nearby.where(F.col("batch_id") < batch_id)
         of_new_manifests = pair_with_replies(arrived.where(outgoing), nearby.where(incoming), self._within)
         of_new_replies = pair_with_replies(earlier.where(outgoing), arrived.where(incoming), self._within)
         self.table.add(of_new_manifests.union(of_new_replies), batch_id)
 
-    def _sent_around(self, arrived: DataFrame) -> DataFrame:
-        first, last = arrived.agg(F.min("sent_at"), F.max("sent_at")).first()
-        if first is None:
-            return arrived
-        reach = F.lit(self._within)
-        return self._manifests.read().where(F.col("sent_at").between(timestamp(first) - reach, timestamp(last) + reach))
+
+def sent_around(messages: DataFrame, within: timedelta) -> Column:
+    """A filter, which a scan can use, that holds for every `sent_at` up to `within` from that of a message.
+
+    The messages are grouped by the binary logarithm of their age, which gives at most a few dozen stretches of
+    time. So a straggler adds its own surroundings, and not all that was sent since.
+    """
+    dated = messages.select("sent_at").dropna()
+    newest = dated.agg(F.max("sent_at")).scalar()
+    aged = dated.withColumn("age", seconds_between("sent_at", newest) / within.total_seconds())
+    stretches = aged.groupBy(F.floor(F.log2(F.col("age") + 1))).agg(F.min("sent_at"), F.max("sent_at")).collect()
+    reach = F.lit(within)
+    near = (F.col("sent_at").between(timestamp(first) - reach, timestamp(last) + reach) for _, first, last in stretches)
+    return reduce(or_, near, F.lit(False))

@@ -1,14 +1,15 @@
 """Streams across failures, long runs and late rows."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from lakeferry.sources.topics import FolderTopic
+from lakeferry.plans.exchange.manifests import INCOMING, OUTGOING
+from lakeferry.sources.topics import MESSAGE_COLUMNS, FolderTopic
 from lakeferry.streaming.batches import BatchTable, KeyedTable
-from lakeferry.streaming.manifests import ManifestConsumer
+from lakeferry.streaming.manifests import REPLY_WINDOW, ManifestConsumer, ReplyMatcher, sent_around
 from lakeferry.streaming.operations import HourlyControlCounts
 from lakeferry.streaming.replay import replay
 from tests.comparing import assert_rows
@@ -75,3 +76,28 @@ def test_parts_are_folded_without_counting_a_replayed_batch_twice(frame, store):
 
 def test_replaying_no_rows(frame, store):
     assert_rows(replay(HourlyControlCounts(store), frame(HourlyControlCounts.input_columns), batches_per_start=(1,)))
+
+
+def test_replies_are_paired_once_whichever_message_arrives_first(spark, frame, store, root):
+    noon, hour, tick = datetime(2024, 6, 20, 12), timedelta(hours=1), timedelta(microseconds=1)
+    job = ReplyMatcher(store)
+
+    def deliver(*messages: tuple) -> None:
+        rows = [(to, 0, offset, noon + late, None, f'{{"Filename":"{name}"}}') for to, offset, late, name in messages]
+        frame(MESSAGE_COLUMNS, *rows).coalesce(1).write.parquet(f"{root}-messages", mode="append")
+        streams = [spark.readStream.schema(MESSAGE_COLUMNS).parquet(f"{root}-messages") for _ in range(2)]
+        job.start(*streams).awaitTermination()
+
+    deliver((INCOMING, 1, 6 * hour, "a"), (INCOMING, 2, 6 * hour + tick, "a"), (OUTGOING, 1, -400 * hour, "b"))
+    deliver((OUTGOING, 2, 0 * hour, "a"), (INCOMING, 3, -tick, "a"), (INCOMING, 4, -399 * hour, "b"))
+    deliver((INCOMING, 1, 6 * hour, "a"), (INCOMING, 5, 0 * hour, "a"), (INCOMING, 6, hour, "A"))
+    assert_rows(job.result().select("filename", "out_offset", "in_offset"), ("a", 2, 1), ("a", 2, 5), ("b", 1, 4))
+
+
+@pytest.mark.parametrize(("arrived", "read"), [([2, 29, 30, None], [2, 29, 30]), ([None], []), ([], [])])
+def test_a_straggler_does_not_widen_the_history_that_is_read(frame, arrived, read):
+    def sent_on(days):
+        return frame("sent_at timestamp_ntz", *((day and datetime(2024, 6, day),) for day in days))
+
+    nearby = sent_on(range(1, 31)).where(sent_around(sent_on(arrived), REPLY_WINDOW))
+    assert_rows(nearby.select(F.day("sent_at")), *zip(read))
