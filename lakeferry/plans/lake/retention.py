@@ -6,7 +6,7 @@ is on the list is left to the storage's own lifecycle tooling.
 
 import json
 import time
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,21 +58,23 @@ def expire_maintenance(listing: DataFrame, store: SnapshotStore, today: date, ke
 
 
 def expire_children(folder: Folder, today: date, keep_days: int) -> list[str]:
-    """Expire the old children of one job's maintenance folder, in a list that is kept there too."""
-    expired = sorted(
-        name for name, changed in folder.modification_times().items() if (today - changed.date()).days > keep_days
-    )
+    """Expire the children of one job's maintenance folder that have newly grown old, in a list kept there too."""
+    expired = sorted(name for name, changed in _in_use(folder).items() if (today - changed.date()).days > keep_days)
     if expired:
         folder.create_text(f"{_EXPIRY_LIST}{time.time_ns()}.json", json.dumps(expired))
     return expired
 
 
 def unexpired_children(folder: Folder) -> list[str]:
-    """The children that the folder's latest expiry list doesn't name."""
-    names = folder.names()
-    lists = [name for name in names if name.startswith(_EXPIRY_LIST)]
-    gone = {*lists, *json.loads(folder.read_text(lists[-1]))} if lists else set()
-    return [name for name in names if name not in gone]
+    """The children that no expiry list names, and those that were written again after it."""
+    return sorted(_in_use(folder))
+
+
+def _in_use(folder: Folder) -> dict[str, datetime]:
+    changed = folder.modification_times()
+    lists = sorted(name for name in changed if name.startswith(_EXPIRY_LIST))
+    expired_at = {name: changed[own] for own in lists for name in (own, *json.loads(folder.read_text(own)))}
+    return {name: last for name, last in changed.items() if name not in expired_at or last > expired_at[name]}
 
 
 def _under_entries(listing: DataFrame) -> DataFrame:

@@ -141,3 +141,9 @@ def test_expired_children_go_out_of_use_but_are_not_deleted(spark, tmp_path):
     assert expire_children(folder, NOON.date(), keep_days=2) == ["day27"]
     assert unexpired_children(folder) == ["day28", "day29"]
     assert "day27" in folder
+
+    assert expire_children(folder, NOON.date(), keep_days=2) == []
+    assert expire_children(folder, NOON.date(), keep_days=1) == ["day28"]
+    assert unexpired_children(folder) == ["day29"]
+    os.utime(tmp_path / "day27", (0, datetime.now(UTC).timestamp() + 1))
+    assert unexpired_children(folder) == ["day27", "day29"]
