@@ -1,5 +1,6 @@
 """Uploads, incremental loads, snapshots and mirrors."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from decimal import Decimal
@@ -15,6 +16,7 @@ from lakeferry.plans.ingest.catalog import build_manifest, describe_table, list_
 from lakeferry.plans.ingest.extract import Extraction, clean_columns
 from lakeferry.plans.ingest.incremental import load_increment
 from lakeferry.plans.ingest.inspection import inspect_upload
+from lakeferry.plans.ingest.lateness import missed_versions
 from lakeferry.plans.ingest.marks import LoadWindow
 from lakeferry.plans.ingest.queries import extract_delta
 from lakeferry.plans.ingest.refresh import Mirror, mirror_datasets, refresh_snapshots
@@ -191,3 +193,27 @@ def test_one_failed_mirror_disturbs_no_copy(spark, frame, root):
     assert list(Path(root, "local/y/DATA").rglob("*.csv"))
     with pytest.raises(ValueError, match="same place"):
         mirror_datasets(spark, [replace(mirror, kept_segments=1) for mirror in (sound, lost)])
+
+
+@pytest.mark.parametrize(("day", "runs"), [(5, 2), (6, 1)])
+def test_an_upload_expires_control_files_after_two_days(spark, shop, root, day, runs):
+    upload_shop(shop, root, 3, deny="%.tmp;%.gone;%.names")
+    entries = list(Path(root, "#MAINTENANCE").iterdir())
+    for entry in entries:
+        os.utime(entry, (0, JUNE[3].replace(hour=12).timestamp()))
+    upload_shop(shop, root, day, deny="%.tmp;%.gone;%.names")
+    assert audit_runs(read_trail(spark, root)).count() == runs
+    assert all(entry.exists() for entry in entries)
+
+
+def test_versions_committed_after_their_last_midnight_are_missed(frame):
+    noon, just_late = JUNE[1].replace(hour=12), JUNE[2].replace(microsecond=1)
+    on_time = [(1, JUNE[2], noon), (2, JUNE[2], JUNE[1]), (4, JUNE[5], JUNE[5]), (5, JUNE[1], JUNE[1])]
+    missed = [(3, just_late, noon), (3, just_late, noon), (4, JUNE[4], noon), (5, JUNE[2], None), (5, JUNE[3], noon)]
+    assert_rows(
+        missed_versions(frame("id bigint, committed_at timestamp_ntz, stamp timestamp_ntz", *on_time, *missed)),
+        (3, just_late, noon, "late", 1, False),
+        (4, JUNE[4], noon, "late", 2, True),
+        (5, JUNE[2], None, "no_stamp", None, False),
+        (5, JUNE[3], noon, "late", 1, False),
+    )

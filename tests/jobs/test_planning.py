@@ -198,3 +198,21 @@ def test_financials_of_a_worked_example(frame):
         ("plan", 300, 600, 60, 120, 420, 300, 120, 40, False),
         ("actual", 150, 300, 30, 60, 210, 150, 60, -20, False),
     )
+
+
+def test_a_scenario_differs_from_the_live_plan_by_terms_before_volume(frame):
+    live = [(1, "main", 1, "x", 0), (2, "main", 2, "x", 0), (3, "main", 3, None, 0), (4, "main", 4, "x", 1)]
+    drafts = [(11, "b", 1, "X", 0), (12, "b", 2, "x", 0), (13, "b", 3, None, 0), (14, "b", 4, "x", 0)]
+    ignored = [(10, "b", 3, "older", 0), (15, "b", 3, "x", None), (16, "b", None, "x", 0)]
+    columns = "promo_id bigint, scenario_name string, promo_number bigint, mechanic string, disabled int"
+    same_terms = {name: F.lit("1") for name in scenarios.COMPARED_TERMS if name != "mechanic"}
+    counted = [(1, "product", 5, 0), (2, "product", 5, 0), (12, "product", 5, 0), (12, "product", 1, 0)]
+    uncounted = [(13, "product", None, 0), (13, "product", 9, 1), (13, "support", 9, 0)]
+    lines = frame("promo_id bigint, line_kind string, plan_qty int, disabled int", *counted, *uncounted)
+    assert_rows(
+        scenarios.compare_with_live(frame(columns, *live, *drafts, *ignored).withColumns(same_terms), lines),
+        ("b", 1, 11, 1, 0, 5, "terms"),
+        ("b", 2, 12, 2, 6, 5, "volume"),
+        ("b", 3, 13, 3, 0, 0, "same"),
+        ("b", 4, 14, None, 0, None, "new"),
+    )

@@ -5,6 +5,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from tests.comparing import assert_matches_sql
 
@@ -30,8 +31,25 @@ def stated_queries() -> dict[str, tuple]:
 QUERIES = stated_queries()
 
 
+def scalable(rows: DataFrame) -> DataFrame:
+    """The same rows, once their plan is seen to have no unscalable step."""
+    step = UNSCALABLE_STEP.search(rows._jdf.queryExecution().executedPlan().toString())
+    assert not step, f"unscalable step: {step.string[step.start() :].splitlines()[0]}"
+    return rows
+
+
+@pytest.fixture(scope="module")
+def checked_writes():
+    """Checks the plan of whatever a query stores, since its result shows only how that is read back."""
+    write, checkpoint = DataFrame.write.fget, DataFrame.checkpoint
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrame, "write", property(lambda rows: write(scalable(rows))))
+        patch.setattr(DataFrame, "checkpoint", lambda rows: checkpoint(scalable(rows)))
+        yield
+
+
 @pytest.fixture(scope="module")
-def comparisons(request, spark, awkward_dir):
+def comparisons(request, spark, awkward_dir, checked_writes):
     """Runs the selected comparisons side by side, since on small tables each leaves most cores idle."""
 
     def compare(query, sql: str) -> None:
