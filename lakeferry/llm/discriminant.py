@@ -18,7 +18,11 @@ from lakeferry.workspace import stored
 THRESHOLD = 0.5
 POOLING = 0.02
 SHRINKAGE = 0.05
+NOISY_WORDS = 100
 _LEAST_VARIANCE = 1e-4
+_LENGTH = list(FEATURES).index("length")
+# The least number of words in each band of lengths. Texts without words join the first band.
+_BAND_WORDS = 2 ** np.arange(13)
 
 
 @dataclass(frozen=True)
@@ -45,16 +49,21 @@ class Gaussian:
 class QualityDiscriminant:
     """Scores a text by how much likelier its statistics are among good documents than among bad ones."""
 
-    bad: Gaussian
-    good: Gaussian
+    # The bad and the good class, for each band of lengths.
+    bands: tuple[tuple[Gaussian, Gaussian], ...]
 
     @classmethod
-    def fit(cls, examples: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE) -> "QualityDiscriminant":
+    def fit(
+        cls, examples: DataFrame, pooling: float = POOLING, shrinkage: float = SHRINKAGE, noisy_words: int = NOISY_WORDS
+    ) -> "QualityDiscriminant":
         """Learn from all `text_statistics.examples`; Spark sums their moments, and only two rows come back.
 
         A class's covariance moves by `pooling` towards that of all examples, and then by `shrinkage` towards
         their variances alone. Each class also counts one example of the overall kind per feature, which steadies
         a small class. Unless there are examples of both classes, every text scores 0.5.
+
+        The statistics of a few words scatter by chance, which would put clean short texts outside the good cloud.
+        So for texts of n words both classes widen by `noisy_words` / n times the good examples' covariance.
         """
         size = len(FEATURES)
         moments = _moments(examples, size)
@@ -62,17 +71,24 @@ class QualityDiscriminant:
             moments[:] = 0
         count, _, overall = _summary(moments.sum(axis=0))
         variances = np.diag(np.maximum(np.diag(overall), _LEAST_VARIANCE))
+        _, _, scatter = _summary(moments[1])
 
-        def gaussian(own_count: float, mean: np.ndarray, covariance: np.ndarray) -> Gaussian:
+        def gaussian(label: int, words: int) -> Gaussian:
+            own_count, mean, covariance = _summary(moments[label])
             pooled = pooling + (1 - pooling) * size / (own_count + size)
             covariance = (1 - shrinkage) * ((1 - pooled) * covariance + pooled * overall) + shrinkage * variances
-            return Gaussian.of(mean, covariance, (own_count + 1) / (count + 2))
+            return Gaussian.of(mean, covariance + scatter * noisy_words / words, (own_count + 1) / (count + 2))
 
-        return cls(*(gaussian(*_summary(own)) for own in moments))
+        return cls(tuple((gaussian(0, words), gaussian(1, words)) for words in _BAND_WORDS))
 
     def probability(self, points: np.ndarray) -> np.ndarray:
         """For each row of features, the probability that its document is good."""
-        return (1 + np.tanh((self.good.log_density(points) - self.bad.log_density(points)) / 2)) / 2
+        band = np.searchsorted(_BAND_WORDS[1:], np.expm1(points[:, _LENGTH]).round(), "right")
+        log_odds = np.empty(len(points))
+        for number, (bad, good) in enumerate(self.bands):
+            own = band == number
+            log_odds[own] = good.log_density(points[own]) - bad.log_density(points[own])
+        return (1 + np.tanh(log_odds / 2)) / 2
 
     def score(self, counts: Column) -> Column:
         """A number from 0 to 1 for `text_counts`, also for those of a null or empty text."""

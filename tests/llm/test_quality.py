@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from lakeferry.llm.boosting import Boosting, fit_forest
-from lakeferry.llm.discriminant import Gaussian, QualityDiscriminant
+from lakeferry.llm.discriminant import Gaussian, QualityDiscriminant, drop_low_quality
 from lakeferry.llm.quality_rules import QualityRules
 from lakeferry.llm.queries import is_held_out, quality_scores, quality_verdicts
 from lakeferry.llm.text_statistics import _count, document_counts, examples
@@ -88,6 +88,24 @@ def test_discriminant_scores_odd_rows_and_filters_junk(taught, odd_docs, no_docs
     assert model.accepted(no_docs).isEmpty()
 
 
+def test_discriminant_keeps_clean_short_texts_and_still_drops_short_junk(spark, medium_dir, documents):
+    counted = document_counts(read_table(spark, medium_dir, "documents"))
+    model = QualityDiscriminant.fit(examples(counted, read_table(spark, medium_dir, "labels")))
+    good = {doc_id for doc_id, quality in sample_rows(medium_dir, "labels", "doc_id", "quality") if quality}
+    rows = sample_rows(medium_dir, "documents", "doc_id", "text")
+    openings = [text.split(" ")[: 3 + doc_id % 25] for doc_id, text in rows if doc_id in good and len(text) > 500]
+    # The junk is made up for the test, by littering the same openings with symbols.
+    docs = documents((label, gap.join(words)) for words in openings for label, gap in enumerate([" $$$ ", " "]))
+    kept = rows_of(model.accepted(docs), "doc_id")
+    assert kept[(1,)] >= 0.97 * len(openings) and kept[(0,)] <= 0.03 * len(openings)
+
+
+def test_dropping_in_one_pass_equals_fitting_and_then_filtering(odd_docs, frame):
+    labels = frame(LABELS, (1, 0), (3, 0), (4, 0), (5, 1), (7, 1))
+    expected = rows_of(QualityDiscriminant.fit(examples(document_counts(odd_docs), labels)).accepted(odd_docs))
+    assert rows_of(drop_low_quality(odd_docs, labels)) == expected and 0 < expected.total() < len(ODD_ROWS)
+
+
 @pytest.mark.parametrize("labels", [[], [(6, 1)], [(4, 0)]])
 def test_discriminant_keeps_everything_unless_it_has_seen_both_classes(odd_docs, frame, labels):
     model = QualityDiscriminant.fit(examples(document_counts(odd_docs), frame(LABELS, *labels)))
