@@ -71,7 +71,7 @@ def page_lines(page: str) -> list[Line]:
     the page declares an article or main part that holds its title or a fair share of its text, so does what lies
     outside. Missing and stray end tags are forgiven, and the time taken is linear in the page.
     """
-    blocks = _Stripper().read(page)
+    blocks = _visible_blocks(page)
     weights = Counter()
     for line, element in blocks:
         weights[element.scope] += line.weight
@@ -108,8 +108,22 @@ class _Element:
         return {self.box, (self.parent or self).box}
 
 
+def _visible_blocks(page: str) -> list[tuple[Line, _Element]]:
+    """A wrapper's name, such as "content-sidebar-wrap", can bury the article along with the furniture.
+
+    So if no title is left, and a declared article with one was dropped, the reading with more text counts.
+    """
+    strict = _Stripper()
+    blocks = strict.read(page)
+    if not strict.met_buried_title or any(element.name == "h1" for _, element in blocks):
+        return blocks
+    return max(blocks, _Stripper(unbury=True).read(page), key=lambda some: sum(line.weight for line, _ in some))
+
+
 class _Stripper:
-    def __init__(self):
+    def __init__(self, unbury: bool = False):
+        self.met_buried_title = False
+        self._unbury = unbury
         self._open = [_Element("body")]
         self._depths: dict[str, list[int]] = {}
         self._parts: list[tuple[str, bool]] = []
@@ -144,6 +158,10 @@ class _Stripper:
                 self._close_from(depth)
         if name == "main":
             self._pardon_wrappers()
+        elif name == "h1" and not self.met_buried_title and self._in_buried_article():
+            self.met_buried_title = True
+            if self._unbury:
+                self._pardon_wrappers()
         if name not in _VOID and not attributes.endswith((" /", '"/', "'/")) and attributes != "/":
             self._depths.setdefault(name, []).append(len(self._open))
             self._open.append(_Element(name, self._open[-1], attributes))
@@ -166,6 +184,11 @@ class _Stripper:
         while 0 < depth < len(self._open):
             self._depths[self._open.pop().name].pop()
 
+    def _in_buried_article(self) -> bool:
+        """Whether a declared article is open that only attributes, or a form around it, make furniture."""
+        inner = self._open[-1]
+        return inner.furniture and inner.scope == _ARTICLE and not any(map(self._depth_of, _FURNITURE - {"form"}))
+
     def _pardon_wrappers(self) -> None:
         """What wraps the page's main part is no furniture, whatever it is called."""
         element = self._open[-1]

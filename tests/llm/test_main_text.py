@@ -32,6 +32,10 @@ LAYOUTS = {
     f"<div class=ad>{OTHER}</div><p>Short.<form><p>{OTHER}<input></form><p hidden>x<p>{SECOND}"
     "<script>a='</p>'</script><div><p>End.</div></article>",
     "wrapped in a form": f"<FORM><div class=menu>{LINKS}</div><MAIN>\n  {BODY}\n</MAIN></FORM>",
+    "misnamed wrapper": f"<div>(c)</div><div class=content-sidebar-wrap><article>{BODY}</article>"
+    f"<div class=sidebar><article><h1>Next</h1><p>{OTHER}</article></div></div>",
+    "misnamed article": f"<form><article class='post comments-open'>{BODY}<div id=comments>{OTHER}</div></article>",
+    "titled teaser": f"<div class=related><article><h1>Next</h1><p>{FIRST * 3}</article></div><div>{BODY}</div>",
 }
 
 
@@ -56,8 +60,9 @@ def test_the_article_is_found_whole_and_alone(layout):
         (f"&#{'9' * 5000};", "�"),
         (LINKS, ""),
         ("<nav>menu</nav><footer>(c)</footer>", ""),
+        (f"<aside><article>{BODY}</article></aside>", ""),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_references_white_space_and_broken_markup(page, text):
     assert extracted(page) == text
