@@ -7,13 +7,14 @@ covered, so the number of passes grows with the logarithm of the depth. They tak
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import or_zero
-from lakeferry.operators.joins import lookup
-from lakeferry.workspace import materialize
+from lakeferry.operators.joins import having_match, lookup
+from lakeferry.workspace import materialize, stored
 
 # More hops per pass mean fewer checkpoints, and more joins between them.
 HOPS_PER_PASS = 5
@@ -48,19 +49,18 @@ def find_tops(links: DataFrame) -> DataFrame:
 def descendants(links: DataFrame, roots: DataFrame) -> DataFrame:
     """The distinct pairs of a known `root` from `roots` and a `node` at or below it.
 
-    Only pairs of the answer are ever kept; the ancestors of other nodes aren't listed.
+    The pairs grow downward from the roots, so only those of the answer are ever made. Longer jumps, which take a
+    walk over all links, are prepared only once a pass has shown that some root has more levels below it.
     """
-    pairs = roots.select("root", F.col("root").alias("node"), F.lit(0).alias("depth")).distinct()
+    known = having_match(links, roots, {"node": "root"})
+    pairs = known.select(F.col("node").alias("root"), "node", F.lit(0).cast("bigint").alias("depth"))
     jumps, covered = links.select("node", F.col("parent").alias("next")), 1
     while True:
-        walks = materialize(_walk(jumps, jumps))
-        below = lookup(_stops(walks, covered), pairs, {"stop": "node"}, "inner")
-        depth = F.min(F.col("depth") + F.col("distance")).alias("depth")
-        pairs = materialize(below.groupBy("root", "node").agg(depth))
+        pairs = stored(_descend(pairs, jumps, covered), "descendants")
         covered *= HOPS_PER_PASS
         if pairs.where(F.col("depth") == covered - 1).isEmpty():
             return pairs.drop("depth")
-        jumps = walks.select("node", "next")
+        jumps = materialize(_walk(jumps, jumps).select("node", "next"))
 
 
 def subtree_totals(links: DataFrame, measures: Sequence[str]) -> DataFrame:
@@ -89,6 +89,15 @@ def subtree_totals(links: DataFrame, measures: Sequence[str]) -> DataFrame:
     return trees.unionByName(lookup(loops, loop_totals, ["loop"]).drop("loop"))
 
 
+def _descend(pairs: DataFrame, jumps: DataFrame, covered: int) -> DataFrame:
+    """One pass of `descendants`: add the nodes whose jumps, of `covered` levels each, lead to a known pair."""
+    reached = [pairs]
+    for _ in range(HOPS_PER_PASS - 1):
+        below = lookup(jumps, reached[-1], {"next": "node"}, "inner")
+        reached.append(below.select("root", "node", (F.col("depth") + covered).alias("depth")))
+    return reduce(DataFrame.unionByName, reached).groupBy("root", "node").agg(F.min("depth").alias("depth"))
+
+
 def _hand_up(state: DataFrame, covered: int, measures: Sequence[str], sums: Sequence[Column]) -> DataFrame:
     """One pass of `subtree_totals`: totals and `height` come from below a node, `least` from above it."""
     least = F.least(*_along("least"))

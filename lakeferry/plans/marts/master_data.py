@@ -72,7 +72,7 @@ def map_delivery_points(nodes: DataFrame) -> DataFrame:
 def products_under(nodes: DataFrame, selections: DataFrame) -> DataFrame:
     """The active products at or below each `product_node_id` of `selections`."""
     below = descendants(as_links(nodes), selections.select(F.col("product_node_id").alias("root")))
-    products = having_match(below, nodes.where(is_kind("product") & is_active()), {"node": "node_id"})
+    products = having_match(below, nodes.where(is_kind("product") & is_active()), {"node": "node_id"}, unique=True)
     return products.select(F.col("root").alias("product_node_id"), F.col("node").alias("product_id"))
 
 

@@ -58,6 +58,12 @@ def test_descendants(frame, links, parents):
     assert_rows(descendants(links, frame("root int", *zip(roots))), *expected)
 
 
+def test_a_deep_tree_without_a_root_is_not_walked(frame, monkeypatch):
+    monkeypatch.setattr("lakeferry.operators.hierarchy._walk", lambda *_: pytest.fail("all links were walked"))
+    links = frame("node int, parent int", *chain(40, None).items(), (100, None), (101, 100), (102, 101))
+    assert_rows(descendants(links, frame("root int", (100,))), (100, 100), (100, 101), (100, 102))
+
+
 def test_subtree_totals(links, parents):
     expected = [(node, sum(low**2 + 1 for low in parents if node in path_up(parents, low))) for node in parents]
     assert_rows(subtree_totals(links, ["weight"]), *expected)
