@@ -13,6 +13,7 @@ from lakeferry.operators.ordering import with_fresh_ids
 from lakeferry.plans.planning.feed import ARRIVAL_ORDER, BASELINE_KEY, rejected_lines, valid_lines
 from lakeferry.plans.planning.queues import is_pending_file
 from lakeferry.sources.snapshots import SnapshotStore
+from lakeferry.workspace import stored
 
 INCOMING = "baseline_incoming"
 UPDATES = "baseline_updates"
@@ -70,15 +71,19 @@ def _recalculated(baselines: DataFrame, nodes: DataFrame) -> DataFrame:
 
 
 def _changes(winners: DataFrame, baselines: DataFrame, run_time: datetime) -> dict[str, DataFrame]:
-    """What the winning lines change in active rows, and the rows that they add for keys without one."""
-    active = baselines.where(is_active())
+    """What the winning lines change in active rows, and the rows that they add for keys without one.
+
+    One join with the baselines serves both, so all that follows it is as small as the files are.
+    """
+    active = baselines.where(is_active()).select("baseline_id", *BASELINE_KEY, "input_qty")
+    matched = stored(lookup(active, winners, BASELINE_KEY, "inner"), "matched")
     touched = [
         F.col("qty").alias("input_qty"),
         F.lit(1).alias("need_processing"),
         timestamp(run_time).alias("last_modified_date"),
     ]
-    changed = lookup(active, winners, BASELINE_KEY, "inner").where(~F.col("input_qty").eqNullSafe(F.col("qty")))
-    new = with_fresh_ids(lacking_match(winners, active, BASELINE_KEY), baselines, "baseline_id")
+    changed = matched.where(~F.col("input_qty").eqNullSafe(F.col("qty")))
+    new = with_fresh_ids(lacking_match(winners, matched, BASELINE_KEY), baselines, "baseline_id")
     return {
         UPDATES: changed.select("baseline_id", *touched),
         INSERTS: new.select("baseline_id", *BASELINE_KEY, *touched, F.lit(0).alias("disabled")),

@@ -34,9 +34,10 @@ def missing_product_lines(promos: DataFrame, lines: DataFrame, nodes: DataFrame)
     """A new, empty line for each product under a promotion's tree node that it has no active line for."""
     key = ["promo_id", "product_id"]
     ranges = lookup(promos, products_under(nodes, promos), ["product_node_id"], "inner").select(*key)
+    present = having_match(active_lines(lines, PRODUCT), promos, ["promo_id"], unique=True)
     # An id that an orphaned correction points to would bring that correction to life.
     taken = lines.select(F.greatest("line_id", "parent_line_id").alias("line_id"))
-    missing = with_fresh_ids(lacking_match(ranges, active_lines(lines, PRODUCT), key), taken, "line_id")
+    missing = with_fresh_ids(lacking_match(ranges, present, key), taken, "line_id")
     return missing.withColumns({"line_kind": F.lit(PRODUCT), "disabled": F.lit(0)})
 
 
