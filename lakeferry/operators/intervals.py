@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.values import or_zero
 from lakeferry.operators.joins import having_match, lookup
+from lakeferry.workspace import stored
 
 
 def validity_ranges(changes: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
@@ -52,7 +53,7 @@ def range_totals(
     )
     asked = bounded.select(*keys, F.explode(F.array("_opens", "_closes")).alias("_day"))
     facts = having_match(facts, ranges, keys)
-    accrued = _accrued(_rate_changes(facts, keys, day, measures, span_days), asked, keys, measures)
+    accrued = stored(_accrued(_rate_changes(facts, keys, day, measures, span_days), asked, keys, measures), "accrued")
     for edge in ("_opens", "_closes"):
         at_edge = accrued.withColumnsRenamed({"_day": edge, "_accrued": f"_at{edge}"})
         bounded = lookup(bounded, at_edge, [*keys, edge])

@@ -50,14 +50,18 @@ def in_sequence(
 def with_fresh_ids(rows: DataFrame, existing: DataFrame, id_column: str) -> DataFrame:
     """Give new rows consecutive ids above all those of `existing`, without shuffling them."""
     stored = materialize(rows.withColumns({"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}))
+    # The existing ids count as the slice null, so that one aggregate also finds their greatest.
+    taken = existing.select(F.lit(None).cast("int"), F.col(id_column).cast("bigint"))
+    slices = stored.select("_slice", "_row").union(taken).groupBy("_slice").agg(F.min("_row"), F.max("_row"))
+    spans = {number: (first, last) for number, first, last in slices.collect()}
+    _, greatest = spans.pop(None, (None, None))
     # Rows are numbered consecutively within their partition, so one shift per partition closes the gaps.
-    shifts, given = [], 0
-    for number, first_row, size in stored.groupBy("_slice").agg(F.min("_row"), F.count("*")).collect():
-        shifts.append({"_slice": number, "_shift": given + 1 - first_row})
-        given += size
+    shifts, given = [], greatest or 0
+    for number, (first, last) in sorted(spans.items()):
+        shifts.append({"_slice": number, "_shift": given + 1 - first})
+        given += last + 1 - first
     shifted = stored.join(F.broadcast(report_frame(rows.sparkSession, shifts, "_slice int, _shift bigint")), "_slice")
-    greatest = existing.agg(or_zero(F.max(id_column))).scalar()
-    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift") + greatest).alias(id_column))
+    return shifted.select(*rows.columns, (F.col("_row") + F.col("_shift")).alias(id_column))
 
 
 def _seams(numbered: DataFrame, place: str) -> DataFrame:
