@@ -62,22 +62,39 @@ def remove_repeats(docs: DataFrame, min_length: int = MIN_LENGTH, anchor_limit:
     same answer; different texts under one id are ordered by their hashes. `anchor_limit` bounds what one merge
     holds and never changes the result.
     """
-    if min_length < 1:
-        raise ValueError("min_length must be positive")
-    texts = docs.select(
-        "doc_id",
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1)).alias("doc"),
-        F.hash("text").alias("variant"),
-        "text",
-    )
-    with session_setting(docs.sparkSession, _FREE_SHUFFLES, "true"):
-        found = reduce(DataFrame.unionByName, _repeated_spans(_passages(texts, min_length), min_length, anchor_limit))
-    found = found.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("spans")).alias("found"))
+    texts = _identified(docs)
+    found = _found_spans(texts, min_length, anchor_limit)
     result_type = "struct<n_bytes:bigint, spans:array<struct<start:bigint, end:bigint>>, kept:binary>"
     result = map_texts(_cut_out, result_type, "text", F.col("found"))
     return lookup(texts, found, _DOCUMENT).select("doc_id", result.alias("result")).select("doc_id", "result.*")
 
 
+def drop_repeated_passages(docs: DataFrame, min_length: int = MIN_LENGTH) -> DataFrame:
+    """All rows with all their columns, and as `text` what `remove_repeats` keeps of it.
+
+    A character that a cut divides goes whole, so the result is valid UTF-8. Null texts stay null.
+    """
+    texts = _identified(docs, F.struct("*").withField("text", F.lit("")).alias("row"))
+    joined = lookup(texts, _found_spans(texts, min_length, ANCHOR_LIMIT), _DOCUMENT)
+    left = F.when(F.isnotnull("text"), map_texts(_remaining_texts, "string", "text", F.col("found")))
+    return joined.select(F.col("row").withField("text", left).alias("row")).select("row.*")
+
+
+def _identified(docs: DataFrame, *others: Column) -> DataFrame:
+    """The ids and texts, with the `_DOCUMENT` columns that tell them apart and put them in order."""
+    doc = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(2**63 - 1))
+    return docs.select("doc_id", doc.alias("doc"), F.hash("text").alias("variant"), "text", *others)
+
+
+def _found_spans(texts: DataFrame, min_length: int, anchor_limit: int) -> DataFrame:
+    """For each document with repeated windows, the spans `found` to cover them, in any order."""
+    if min_length < 1:
+        raise ValueError("min_length must be positive")
+    with session_setting(texts.sparkSession, _FREE_SHUFFLES, "true"):
+        found = reduce(DataFrame.unionByName, _repeated_spans(_passages(texts, min_length), min_length, anchor_limit))
+    return found.groupBy(*_DOCUMENT).agg(F.flatten(F.collect_list("spans")).alias("found"))
+
+
 def _passages(texts: DataFrame, length: int) -> DataFrame:
     """Cut texts into passages of bounded size that overlap so that each window lies in exactly one."""
     whole = texts.select(*_DOCUMENT, whole_text("text").cast("binary").alias("content"))
@@ -294,3 +311,13 @@ def _cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
         ],
         ["n_bytes", "spans", "kept"],
     )
+
+
+def _remaining_texts(texts: pa.Array, found: pa.Array) -> list[str]:
+    """The stretches between cuts are decoded apart, lest the remains of two characters join into a third."""
+
+    def remaining(data: bytes, spans: list[dict]) -> str:
+        starts, ends = [0, *(span["end"] for span in spans)], [*(span["start"] for span in spans), len(data)]
+        return "".join(data[start:end].decode(errors="ignore") for start, end in zip(starts, ends))
+
+    return list(map(remaining, texts.cast(pa.binary()).to_pylist(), _cut_out(texts, found).field("spans").to_pylist()))

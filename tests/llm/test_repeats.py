@@ -12,9 +12,9 @@ from hypothesis import strategies as st
 
 from lakeferry.llm.bwt import merge, transform
 from lakeferry.llm.queries import repeated_passages
-from lakeferry.llm.repeats import remove_repeats
+from lakeferry.llm.repeats import drop_repeated_passages, remove_repeats
 from tests.comparing import assert_rows
-from tests.llm.corpus import ODD_ROWS, prose, sample_rows
+from tests.llm.corpus import CLASHING, ODD_ROWS, prose, sample_rows
 
 STRINGS = st.lists(st.text("ab", max_size=30), min_size=1, max_size=4)
 
@@ -92,3 +92,10 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(documents, length):
 
 def test_no_documents_give_no_rows(no_docs):
     assert remove_repeats(no_docs).isEmpty()
+
+
+def test_documents_keep_their_columns_and_only_whole_characters(documents):
+    # In UTF-8, "ā" and "Ł" share their last byte, and "é" and "è" their first.
+    rows = [(1, "aā repeated éb"), (2, "xŁ repeated èy"), (2, "xŁ repeated èy"), (3, None), (None, " repeated ")]
+    left = [rows[0], (2, "xy"), (2, "xy"), (3, None), (None, "")]
+    assert_rows(drop_repeated_passages(documents(rows), 8), *((*row, *CLASHING) for row in left))
