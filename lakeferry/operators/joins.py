@@ -3,8 +3,8 @@
 Spark splits a skewed join partition only if both inputs come straight from a shuffle and no later
 step counts on the join's partitioning. Joining to an aggregate of the same key, or grouping by that
 key afterwards, silently switches this off. The joins here also match on the hash of the keys: it
-changes no result, but the join then shares its partitioning with no aggregate. Nothing is hinted,
-so a side is broadcast only if Spark finds it small enough.
+changes no result, but the join then shares its partitioning with no aggregate. They add no hint,
+so a side is broadcast if Spark finds it small enough, unless the caller marks it as `shuffled`.
 """
 
 from collections.abc import Mapping, Sequence
@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 Keys = Sequence[str] | Mapping[str, str]
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Have the next join sort and merge `table`, which can spill, and broadcast neither side.
+
+    Spark judges a side by the compressed files or the listing that it comes from. Millions of rows can pass for
+    a few MB that way, and would then be held whole in the memory of every process.
+    """
+    return table.hint("merge")
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", spread_nulls_by: str | None = None
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import is_active, quantity, timestamp
-from lakeferry.operators.joins import flag_match, having_match, lookup
+from lakeferry.operators.joins import Keys, flag_match, having_match, lookup, shuffled
 from lakeferry.operators.latest import latest_per_key
 from lakeferry.operators.merge import union_all, update_where
 from lakeferry.plans.planning.family import (
@@ -84,21 +84,25 @@ def stage_copies(store: SnapshotStore, scope: Scope) -> Tables:
     """Store one import dataset per entity: the rows in scope, with their ids and links shifted alike.
 
     Each row has all columns of its table, and `collides` if that table already has its new id.
+    Every list of ids grows with the tables, and the datasets are written side by side, so none is broadcast.
     """
     promos, lines = store["promos"], store["promo_lines"]
     chosen = promos.where(scope.contains())
-    products = having_match(active_lines(lines, PRODUCT), chosen, ["promo_id"], unique=True)
-    supports = having_match(active_lines(lines, SUPPORT), chosen, ["promo_id"], unique=True)
+
+    def linked(kind: str, selected: DataFrame, on: Keys, unique: bool = True) -> DataFrame:
+        return having_match(active_lines(lines, kind), shuffled(selected), on, unique)
+
+    products, supports = linked(PRODUCT, chosen, ["promo_id"]), linked(SUPPORT, chosen, ["promo_id"])
     children = {
-        BUDGET: having_match(active_lines(lines, BUDGET), supports, {"line_id": "parent_line_id"}),
+        BUDGET: linked(BUDGET, supports, {"line_id": "parent_line_id"}, unique=False),
         PRODUCT: products,
         SUPPORT: supports,
-        CORRECTION: having_match(active_lines(lines, CORRECTION), products, {"parent_line_id": "line_id"}, unique=True),
+        CORRECTION: linked(CORRECTION, products, {"parent_line_id": "line_id"}),
     }
 
     def shifted(rows: DataFrame, table: DataFrame, own_id: str, *links: str) -> DataFrame:
         moved = rows.withColumns({name: F.col(name) + scope.id_shift for name in (own_id, *links)})
-        return flag_match(moved, table, [own_id], "collides", unique=True)
+        return flag_match(moved, shuffled(table), [own_id], "collides", unique=True)
 
     copies = {PROMO: shifted(chosen, promos, "promo_id")}
     copies |= {kind: shifted(rows, lines, "line_id", "promo_id", "parent_line_id") for kind, rows in children.items()}

@@ -1,6 +1,7 @@
 """Comparing Spark's results with expected rows and with DuckDB's."""
 
 import math
+import re
 from collections import Counter
 from pathlib import Path
 
@@ -25,6 +26,12 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def broadcast_joins(result: DataFrame) -> list[str]:
+    """The joins for which a query means to broadcast a side before it has measured any."""
+    plan = result._jdf.queryExecution().sparkPlan().toString()
+    return re.findall(r"Broadcast\w+Join .*", plan)
+
+
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """The result of DuckDB SQL over a folder's tables."""
     with duckdb.connect() as connection:
