@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import or_zero
-from lakeferry.operators.joins import having_match, lookup
+from lakeferry.operators.joins import having_match, lookup, shuffled
 from lakeferry.workspace import materialize, stored
 
 # More hops per pass mean fewer checkpoints, and more joins between them.
@@ -120,7 +120,7 @@ def _walk(rows: DataFrame, known: DataFrame) -> DataFrame:
     """
     walks = rows.select("node", "next", F.struct("*").alias("hop0"))
     for hop in _HOPS[1:]:
-        reached = known.select("node", F.struct("*").alias(hop))
+        reached = shuffled(known.select("node", F.struct("*").alias(hop)))
         walks = lookup(walks, reached, {"next": "node"}, spread_nulls_by="node").withColumn("next", F.col(hop)["next"])
     return walks
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import or_zero
-from lakeferry.operators.joins import having_match, lookup
+from lakeferry.operators.joins import having_match, lookup, shuffled, shuffled_unless_few
 from lakeferry.workspace import stored
 
 
@@ -44,6 +44,7 @@ def range_totals(
     A fact lasts `span_days` from its `day` and counts once for each of those days in the range.
     Null keys, null dates and reversed ranges give 0. A total is the difference of two running sums,
     so a long range costs no more than a short one. Facts of keys that no row asks for are dropped first.
+    `ranges` is read several times, so it should be stored.
     """
     bounded = ranges.withColumns(
         {
@@ -52,11 +53,11 @@ def range_totals(
         }
     )
     asked = bounded.select(*keys, F.explode(F.array("_opens", "_closes")).alias("_day"))
-    facts = having_match(facts, ranges, keys)
+    facts = having_match(facts, shuffled_unless_few(ranges), keys)
     accrued = stored(_accrued(_rate_changes(facts, keys, day, measures, span_days), asked, keys, measures), "accrued")
     for edge in ("_opens", "_closes"):
         at_edge = accrued.withColumnsRenamed({"_day": edge, "_accrued": f"_at{edge}"})
-        bounded = lookup(bounded, at_edge, [*keys, edge])
+        bounded = lookup(bounded, shuffled(at_edge), [*keys, edge])
     totals = [or_zero(F.col("_at_closes")[name] - F.col("_at_opens")[name]).alias(name) for name in measures]
     return bounded.select(*ranges.columns, *totals)
 

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 Keys = Sequence[str] | Mapping[str, str]
 
+# As a hash table, this many keys stay within Spark's default broadcast threshold of 10 MB.
+FEW_ROWS = 50_000
+
 
 def shuffled(table: DataFrame) -> DataFrame:
     """Have the next join sort and merge `table`, which can spill, and broadcast neither side.
@@ -26,6 +29,11 @@ def shuffled(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def shuffled_unless_few(table: DataFrame) -> DataFrame:
+    """Count `table`, which should be stored, and leave it free to be broadcast only if it has `FEW_ROWS` at most."""
+    return table if table.count() <= FEW_ROWS else shuffled(table)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", spread_nulls_by: str | None = None
 ) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.values import money, quantity
 from lakeferry.operators.intervals import validity_ranges, value_as_of
-from lakeferry.operators.joins import lookup
+from lakeferry.operators.joins import lookup, shuffled
 from lakeferry.plans.marts.master_data import nearest_clients
 from lakeferry.workspace import materialize
 
@@ -37,7 +37,7 @@ def current_items(erp_items: DataFrame) -> DataFrame:
 def client_deliveries(items: DataFrame, nodes: DataFrame) -> DataFrame:
     """The deliveries among `items`, each with the `client_id` of its customer, if that has a client."""
     clients = nearest_clients(nodes).select("node_id", "client_id")
-    return lookup(items.where(is_type(DELIVERY)), clients, {"customer_id": "node_id"})
+    return lookup(items.where(is_type(DELIVERY)), shuffled(clients), {"customer_id": "node_id"})
 
 
 def price_changes(items: DataFrame) -> DataFrame:

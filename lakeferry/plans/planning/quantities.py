@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeferry.functions.values import is_active, or_zero, quantity
 from lakeferry.operators.intervals import range_totals
-from lakeferry.operators.joins import lookup
+from lakeferry.operators.joins import lookup, shuffled
 from lakeferry.plans.marts.volumes import DAYS_PER_WEEK
 from lakeferry.plans.planning.family import CORRECTION, PRODUCT, active_lines
 from lakeferry.workspace import stored
@@ -23,8 +23,7 @@ def plan_from_baselines(promos: DataFrame, lines: DataFrame, baselines: DataFram
     the promotion's uplift.
     """
     products = active_lines(lines, PRODUCT).select("line_id", "promo_id", "product_id")
-    # Stored, their size is known, so a small night's keys are broadcast and prune the baselines where they are read.
-    promoted = stored(lookup(products, promos.select(*_PERIOD, "uplift_pct"), ["promo_id"], "inner"), "promoted")
+    promoted = _promoted(products, promos.select(*_PERIOD, "uplift_pct"))
     weeks = baselines.where(is_active())
     covered = range_totals(promoted, weeks, _MARKET, "week_start", ["sell_in_qty"], span_days=DAYS_PER_WEEK)
     corrections = (
@@ -53,8 +52,16 @@ def actuals_from_deliveries(promos: DataFrame, lines: DataFrame, deliveries: Dat
     A delivery counts in each of several overlapping promotions.
     """
     products = active_lines(lines, PRODUCT).select("promo_id", "product_id").dropna().distinct()
-    promoted = lookup(products, promos.select(*_PERIOD), ["promo_id"], "inner")
+    promoted = _promoted(products, promos.select(*_PERIOD))
     facts = deliveries.withColumn("deliveries", F.lit(1).cast("bigint"))
     return range_totals(promoted, facts, _MARKET, "doc_date", ["deliveries", "qty"]).select(
         "promo_id", "product_id", "deliveries", quantity("qty").alias("delivered_qty")
     )
+
+
+def _promoted(products: DataFrame, terms: DataFrame) -> DataFrame:
+    """The products with their promotion's terms.
+
+    Stored, their number is known, so a small night's keys are broadcast and prune the facts where they are read.
+    """
+    return stored(lookup(products, shuffled(terms), ["promo_id"], "inner"), "promoted")

@@ -23,6 +23,14 @@ def compressed_dir(spark, tmp_path_factory) -> str:
                 bigint(null) parent_line_id, 1.000 plan_qty, 2.00 unit_price, 0.00 uplift_pct, 0.00 plan_cost,
                 0.00 actual_cost, 0 disabled
             FROM range({count + 10})""",
+        "master_nodes": f"""
+            SELECT id node_id, if(id < {count}, 'client', 'shipto') node_kind, id - {count} parent_id,
+                string(id) node_code, 0 disabled
+            FROM range({2 * count})""",
+        "erp_items": f"""
+            SELECT id record_id, 'delivery' doc_type, id item_id, id order_item_id, id + {count} customer_id,
+                id product_id, date'2024-01-03' doc_date, 5.000 qty, 2.00 unit_price, false cancelled
+            FROM range({count})""",
     }
     for name, sql in tables.items():
         spark.sql(sql).write.parquet(str(folder / f"{name}.parquet"))
@@ -47,3 +55,9 @@ def test_staging_scenarios_broadcasts_no_ids(spark, compressed_dir, broadcasts):
     copies = rows_of(queries.scenario_merge_prepare(spark, compressed_dir), "entity", "collides")
     assert copies == {("promo", False): 10, ("product", False): 9, ("product", True): 1}
     assert not broadcasts
+
+
+def test_actuals_broadcast_no_tree_promotions_or_running_totals(spark, compressed_dir, broadcasts):
+    actuals = queries.promo_actuals_from_deliveries(spark, compressed_dir)
+    assert rows_of(actuals, "deliveries", "delivered_qty") == {(1, 5): PROMOTIONS}
+    assert not broadcasts + broadcast_joins(actuals)
