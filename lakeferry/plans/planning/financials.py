@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeferry.functions.values import is_active, money, or_zero, percent_of, quantity
-from lakeferry.operators.joins import lookup
+from lakeferry.operators.joins import lookup, shuffled
 from lakeferry.operators.latest import last_by
 from lakeferry.plans.marts.erp import client_deliveries, with_list_price
 from lakeferry.plans.planning.family import SUPPORT, active_lines
@@ -61,7 +61,7 @@ class Rates:
         """A node has at most one row per day in `days`, so the calendar bounds what any rate is paired with."""
         rates = self.dated.where(is_active() & (F.col("rate_kind") == kind) & F.col("rate_pct").between(0, 100))
         holds = F.col("start_date").between(F.col("valid_from"), F.coalesce("valid_to", "start_date"))
-        by_day = lookup(days, rates, {key: "node_id"}, "inner").where(holds).groupBy(key, "start_date")
+        by_day = lookup(days, shuffled(rates), {key: "node_id"}, "inner").where(holds).groupBy(key, "start_date")
         return by_day.agg(last_by("rate_pct", ["valid_from", "rate_id"]).alias("rate_pct"))
 
 
@@ -77,13 +77,14 @@ def promoted_volumes(
 
     def planned() -> DataFrame:
         entered = lines.select("line_id", F.col("plan_qty").alias("entered_qty"), "unit_price")
-        plans = plan_from_baselines(promos, lines, baselines).join(entered, "line_id").dropna(subset=_KEY)
+        plans = plan_from_baselines(promos, lines, baselines).join(shuffled(entered), "line_id").dropna(subset=_KEY)
         last_lines = plans.groupBy(*_KEY).agg(
             *(F.max_by(name, "line_id").alias(name) for name in ("baseline_qty", "plan_qty")),
             F.sum("entered_qty").alias("entered_qty"),
             F.max_by("unit_price", F.when(F.isnotnull("unit_price"), F.col("line_id"))).alias("unit_price"),
         )
-        return lookup(last_lines, promos.select("promo_id", "client_id", "start_date", "discount_pct"), ["promo_id"])
+        terms = promos.select("promo_id", "client_id", "start_date", "discount_pct")
+        return lookup(last_lines, shuffled(terms), ["promo_id"])
 
     def delivered() -> DataFrame:
         return actuals_from_deliveries(promos, lines, client_deliveries(items, nodes))
@@ -159,7 +160,7 @@ def _support_costs(promos: DataFrame, lines: DataFrame) -> DataFrame:
     cost = money(or_zero("support_cost"))
     return (
         promos.select("promo_id")
-        .join(costs, "promo_id", "left")
+        .join(shuffled(costs), "promo_id", "left")
         .unpivot("promo_id", list(BASES), "basis", "support_cost")
         .withColumns({"support_cost": cost, "margin": -cost, "incremental_margin": -cost})
     )

@@ -36,7 +36,7 @@ def plan_from_baselines(promos: DataFrame, lines: DataFrame, baselines: DataFram
     # With under 38 digits in all, Spark keeps every decimal of the product below.
     baseline = F.round(F.col("sell_in_qty") / DAYS_PER_WEEK, 3).cast("decimal(26,3)")
     uplift = or_zero(F.coalesce("corrected_pct", "uplift_pct")).cast("decimal(5,2)")
-    return covered.join(corrections, "line_id", "left").select(
+    return covered.join(shuffled(corrections), "line_id", "left").select(
         "line_id",
         "promo_id",
         "product_id",

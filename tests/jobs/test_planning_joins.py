@@ -31,6 +31,13 @@ def compressed_dir(spark, tmp_path_factory) -> str:
             SELECT id record_id, 'delivery' doc_type, id item_id, id order_item_id, id + {count} customer_id,
                 id product_id, date'2024-01-03' doc_date, 5.000 qty, 2.00 unit_price, false cancelled
             FROM range({count})""",
+        "baselines": f"""
+            SELECT id client_id, id product_id, date'2024-01-01' week_start, 10.000 sell_in_qty, 0 disabled
+            FROM range({count})""",
+        "cost_rates": f"""
+            SELECT id rate_id, 'cogs' rate_kind, id node_id, date'2024-01-01' valid_from, date(null) valid_to,
+                40.00 rate_pct, 0 disabled
+            FROM range({count})""",
     }
     for name, sql in tables.items():
         spark.sql(sql).write.parquet(str(folder / f"{name}.parquet"))
@@ -61,3 +68,11 @@ def test_actuals_broadcast_no_tree_promotions_or_running_totals(spark, compresse
     actuals = queries.promo_actuals_from_deliveries(spark, compressed_dir)
     assert rows_of(actuals, "deliveries", "delivered_qty") == {(1, 5): PROMOTIONS}
     assert not broadcasts + broadcast_joins(actuals)
+
+
+def test_financials_broadcast_no_lines_promotions_or_rates(spark, compressed_dir, broadcasts):
+    financials = queries.promo_financials(spark, compressed_dir)
+    figures = [("plan", 15, 30, 12), ("actual", 5, 10, 4)]
+    expected = {(level, *row): PROMOTIONS for level in ("product", "promotion") for row in figures}
+    assert rows_of(financials, "level", "basis", "qty", "gross_sales", "cost_of_goods") == expected
+    assert not broadcasts + broadcast_joins(financials)
