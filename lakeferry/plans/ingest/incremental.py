incremental_ingest_resume: extract only from files in the window

Symptom: Every incremental load read all columns of the whole log, however short its window.
Evidence: Six loads of a million-row log read 14,216,058 rows. The filter on zone-less times skipped no file, so each extract scanned all rows after its control count had done so.
Fix: The control count also notes which files hold the window's rows, and the extract opens only those. Sources that aren't files are read as before.
Effect: at 1 GB of input CPU 637 -> 679 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 2.47 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1868 -> 1814 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 29.69 -> 14.82 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 612 -> 664 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.91 -> 2.46 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -30,7 +30,8 @@ def load_increment(
     last = last_window(store, first_mark)
     window = next_window(last, run_time, replaces_last=last.end == run_time)
     with AuditedRun(store.spark, store.root, name, run_time, KEEP_DAYS):
-        rows = extraction.apply(table, window).select(
+        located, count = extraction.locate(table, window)
+        rows = extraction.apply(located, window, count).select(
             timestamp(window.end).alias("run_time"), timestamp(window.start).alias("from_mark"), "*"
         )
         store.commit(append={name: rows}, part=f"{run_time:%Y/%m/%d/%H%M%S}", notes=window.as_notes(), check=check)

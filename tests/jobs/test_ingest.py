@@ -173,6 +173,23 @@ def test_a_stopped_increment_leaves_its_window_to_the_next(spark, frame, store):
     assert rows_of(audit_runs(read_trail(spark, store.root)), "status") == {("COMPLETE",): 2, ("FAILURE",): 1}
 
 
+def test_an_increment_opens_only_the_files_with_rows_in_its_window(spark, frame, store, tmp_path):
+    folder = str(tmp_path / "stock moves 100%")
+    for rows in ([(1, JUNE[1]), (2, None)], [(3, JUNE[3]), (3, JUNE[3]), (None, JUNE[4]), (5, JUNE[9])]):
+        frame("id int, STAMP timestamp_ntz", *rows).coalesce(1).write.parquet(folder, mode="append")
+    table = spark.read.parquet(folder)
+    extraction = Extraction.of(describe_table("s", "moves", table.schema))
+    for day in (4, 5, 6):
+        load_increment(table, extraction, store, JUNE[day], JUNE[2])
+    landed = store["moves"].select(F.day("run_time"), "id", "#QCCount")
+    assert_rows(landed, (4, 3, 3), (4, 3, 3), (4, None, 3), (5, None, 1))
+
+    located, count = extraction.locate(table, LoadWindow(JUNE[2], JUNE[4]))
+    located.collect()
+    scan = located._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert (scan.metrics().apply("numFiles").value(), count) == (1, 3)
+
+
 def test_a_stopped_refresh_leaves_the_last_copy_current(tables, store):
     entity = describe_table("core", "promos", tables["promos"].schema)
     refresh_snapshots(tables, [entity], store)
